@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
-    """Rows of ``df`` that rank first per non-null ``key`` under ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.where(F.col(key).isNotNull())
+def latest_per_key(df: DataFrame, key: str | list[str], order: list) -> DataFrame:
+    """Rows of ``df`` that rank first per ``key`` (rows with a NULL key part are dropped)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.where(present)
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
