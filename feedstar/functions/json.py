@@ -41,7 +41,8 @@ def kind(value: Column) -> Column:
             .otherwise("number"))
 
 
-def _integral(value: Column) -> Column:
+def integral(value: Column) -> Column:
+    """An integral JSON number (integer, or decimal/double with no fraction) as BIGINT, else NULL."""
     s = F.schema_of_variant(value)
     as_double = F.try_variant_get(value, "$", "double")
     return (F.when(s.isin(*_INTEGER_KINDS) | s.rlike(r"^DECIMAL\(\d+,0\)$"),
@@ -52,7 +53,7 @@ def _integral(value: Column) -> Column:
 
 def get_long(doc: Column, path: str = "$") -> Column:
     """An integral JSON number as BIGINT, else NULL."""
-    return _integral(at(doc, path))
+    return integral(at(doc, path))
 
 
 def get_double(doc: Column, path: str = "$") -> Column:
@@ -101,7 +102,7 @@ def get_long_array(doc: Column, path: str = "$") -> Column:
     Elements that are JSON null or not integral numbers become NULL elements;
     a value that is not an array gives NULL.
     """
-    return F.transform(get_array(doc, path), lambda e: _integral(e))
+    return F.transform(get_array(doc, path), lambda e: integral(e))
 
 
 def typed(value: Column, type_name: Column, kind_of: str) -> Column:
@@ -126,7 +127,7 @@ def typed(value: Column, type_name: Column, kind_of: str) -> Column:
         return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     if kind_of == "long_array":
         return F.when(type_name.startswith("ARRAY"),
-                      F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda e: _integral(e)))
+                      F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda e: integral(e)))
     raise ValueError(f"unknown kind {kind_of!r}")
 
 

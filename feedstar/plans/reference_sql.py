@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each text reads the raw tables as views named after them and computes the
+same result as the Spark job by a different route (DuckDB's JSON functions),
+so tests can compare the two. Only queries whose result SQL can state
+exactly are here.
+"""
+
+QUERIES: dict[str, str] = {}

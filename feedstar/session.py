@@ -62,3 +62,31 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "feedstar", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and mapInPandas).
+
+    The package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``; when it is already importable from
+    an installed location nothing needs shipping, but adding it is harmless.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(scratch_dir(spark, "pyfiles"), "feedstar.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("feedstar", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
