@@ -43,9 +43,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``path``; an empty frame of ``schema`` (or None) when missing."""
+    """The table at ``path``; an empty frame of ``schema`` (or None) when missing.
+
+    A committed table with no data files (an empty partitioned write leaves
+    only the commit marker) counts as missing, since it has no schema to read.
+    """
     if table_exists(spark, path):
-        return spark.read.parquet(path)
+        from pyspark.errors import AnalysisException
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as err:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
     if schema is None:
         return None
     return spark.createDataFrame([], schema)
