@@ -31,10 +31,30 @@ def explode_array(df: DataFrame, text_col: str, path: str, keep: list[str],
                          F.posexplode(J.get_array(F.col(DOC), path)).alias("pos", ELEMENT))
 
 
-def feed_entries(raw: DataFrame, text_col: str = "raw_movies") -> DataFrame:
-    """Entries of feed pages: lineage, the page key, ``pos`` and the raw element."""
+def feed_entries(raw: DataFrame, text_col: str = "raw_movies", prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
+    """Entries of feed pages: lineage, the page key, locale and date from the key, ``pos`` and the element.
+
+    Key parsing and the page number are evaluated once per page, before the
+    explode, rather than once per entry.
+    """
+    key = F.col("source_file")
     return explode_array(raw, text_col, "$.results", ["source_file", "ingestion_ts"],
-                         {"page": J.get_long(F.col(DOC), "$.page")})
+                         {"page": J.get_long(F.col(DOC), "$.page"),
+                          "file_locale": P.path_locale(key, prefix),
+                          "file_ranking_date": P.path_date(key)})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+
+    A few large files with few row groups would otherwise parse in a handful
+    of tasks; an input already split wider than the cluster is left alone, so
+    at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def flatten_feed_entries(raw: DataFrame) -> DataFrame:
@@ -60,16 +80,15 @@ ENTRY_FIELDS = {
 
 
 def typed_entries(entries: DataFrame, keep: list[str], prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
-    """Object entries typed as the staging model, with locale and date from the key.
+    """Object entries (from :func:`feed_entries`) typed as the staging model.
 
     Non-object elements are skipped. ``keep`` columns are carried before the
-    typed ones; ``source_file`` must be among them.
+    typed ones; locale and ranking date come from :func:`feed_entries`.
     """
     objects = entries.where(J.is_object(F.col(ELEMENT)))
-    out = J.read_fields(objects, ELEMENT, ENTRY_FIELDS, keep)
-    return out.select(*keep, *ENTRY_FIELDS,
-                      P.path_locale(F.col("source_file"), prefix).alias("file_locale"),
-                      P.path_date(F.col("source_file")).alias("file_ranking_date"))
+    carried = list(dict.fromkeys([*keep, "file_locale", "file_ranking_date"]))
+    out = J.read_fields(objects, ELEMENT, ENTRY_FIELDS, carried)
+    return out.select(*keep, *ENTRY_FIELDS, "file_locale", "file_ranking_date")
 
 
 def flatten_genre_list(raw: DataFrame, text_col: str = "raw_genres") -> DataFrame:

@@ -57,13 +57,33 @@ def high_water_marks(named: dict[str, DataFrame], ts: str = "ingestion_ts") -> D
     return out
 
 
+def mark_value(df: DataFrame, ts: str = "ingestion_ts"):
+    """The newest ``ts`` of ``df`` as a Python value (None when empty).
+
+    Used as a literal, the mark reaches the Parquet scan as a pushed filter,
+    so row groups whose newest load time is at or before it are skipped
+    from their statistics without being read.
+    """
+    return df.agg(F.max(ts)).collect()[0][0]
+
+
 def append_increment(spark: SparkSession, source: DataFrame, target_path: str,
                      transform: Callable[[DataFrame], DataFrame], ts: str = "ingestion_ts",
-                     partition_by: list[str] | None = None) -> None:
-    """Append ``transform`` of the source rows newer than the target's mark."""
+                     partition_by: list[str] | None = None) -> bool:
+    """Append ``transform`` of the source rows newer than the target's mark.
+
+    Returns False (and writes nothing) when there is nothing new.
+    """
     target = tables.read_table(spark, target_path)
-    batch = source if target is None else high_water_filter(source, mark_of(target, ts), ts)
+    batch = source
+    if target is not None:
+        mark = mark_value(target, ts)
+        if mark is not None:
+            batch = source.where(F.col(ts) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        if batch.select(ts).limit(1).count() == 0:
+            return False
     tables.append(transform(batch), target_path, partition_by)
+    return True
 
 
 def replace_window(spark: SparkSession, source: DataFrame, target_path: str,

@@ -62,13 +62,27 @@ def build_stg_languages(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> N
 
 def build_history(spark: SparkSession, wh: Warehouse, staged_name: str, history_name: str,
                   key: str, value: str) -> None:
-    """Continue a type-2 history with the staged batches not yet applied, then publish it."""
+    """Continue a type-2 history with the staged batches not yet applied, then publish it.
+
+    The newest applied batch time is kept beside the history (``{name}_runs``),
+    so a rerun with no newer staged batch does nothing. Replaying an already
+    applied batch would change nothing either; the log only saves the work.
+    """
     staged = wh.read(spark, staged_name)
     previous = wh.read(spark, history_name)
+    runs_path = wh.path(f"{history_name}_runs")
     if staged is None:
         return
+    newest = staged.agg(F.max("ingestion_ts")).collect()[0][0]
+    runs = tables.read_table(spark, runs_path)
+    if previous is not None and runs is not None:
+        applied = runs.agg(F.max("applied_ts")).collect()[0][0]
+        if applied is not None and newest is not None and newest <= applied:
+            return
     new_history = models.snapshot_history(previous, staged, key, value)
     tables.overwrite(new_history, wh.path(history_name), self_referencing=previous is not None)
+    if newest is not None:
+        tables.append(spark.createDataFrame([(newest,)], "applied_ts timestamp_ntz"), runs_path)
 
 
 def build_dims_and_fact(spark: SparkSession, wh: Warehouse) -> None:

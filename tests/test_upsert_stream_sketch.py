@@ -101,6 +101,7 @@ def A_with_genre(stg):
 def test_flatten_path_has_no_shuffle_and_no_python(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "feed_pages.parquet"))
     plan = models.fact_movies_genres(models.stg_movies(raw))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+    # Only a round-robin spread of an under-split input may precede the flatten; no keyed shuffle.
+    assert "hashpartitioning" not in plan and "Python" not in plan and "ArrowEval" not in plan
     latest = models.latest_feed_entries(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in latest and "WindowGroupLimit" in latest
