@@ -28,6 +28,10 @@ def feed_entry_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return A.feed_entry_ranks(entries(spark, folder))
 
 
+def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rank_movement(A.feed_entry_ranks(entries(spark, folder)))
+
+
 def daily_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_genre_counts(entries(spark, folder))
 

@@ -51,6 +51,16 @@ def feed_entry_ranks(entries: DataFrame) -> DataFrame:
                     ((F.col("page") - 1) * PAGE_SIZE + F.col("pos") + 1).cast("bigint").alias("feed_rank"))
 
 
+def rank_movement(ranks: DataFrame) -> DataFrame:
+    """Per (movie, locale, date): best rank, the previous listed date's best rank and the places climbed."""
+    best = (_not_null(ranks, "movie_id", "file_locale", "file_ranking_date")
+            .groupBy("movie_id", "file_locale", "file_ranking_date").agg(F.min("feed_rank").alias("best_rank")))
+    w = Window.partitionBy("movie_id", "file_locale").orderBy("file_ranking_date")
+    return (best.withColumn("prev_date", F.lag("file_ranking_date").over(w))
+            .withColumn("prev_rank", F.lag("best_rank").over(w))
+            .withColumn("places_climbed", F.col("prev_rank") - F.col("best_rank")))
+
+
 def daily_genre_counts(entries: DataFrame) -> DataFrame:
     """Per (date, locale, genre): entries and distinct movies carrying the genre."""
     e = with_genre(_not_null(entries, "file_ranking_date", "file_locale", "movie_id"))

@@ -183,3 +183,21 @@ def test_language_share_sums_to_one(spark, entries):
     sums = out.groupBy("file_ranking_date", "file_locale").agg({"share": "sum"}).collect()
     assert all(abs(r[2] - 1.0) < 1e-9 for r in sums)
     assert {r.language_name for r in out.where("language_code = 'EN'").collect()} == {None}
+
+
+def test_rank_movement(entries, rows):
+    ranks = A.feed_entry_ranks(entries)
+    got = {(r.movie_id, r.file_locale, r.file_ranking_date): (r.best_rank, r.prev_date, r.places_climbed)
+           for r in A.rank_movement(ranks).collect()}
+    v, i = _valid(rows, "movie_id", "file_locale", "file_ranking_date", "page")
+    best = {}
+    for r in v:
+        k = (r[i["movie_id"]], r[i["file_locale"]], r[i["file_ranking_date"]])
+        rank = (r[i["page"]] - 1) * 20 + r[i["pos"]] + 1
+        best[k] = min(best.get(k, rank), rank)
+    want = {}
+    for (m, loc, d), b in best.items():
+        earlier = [(d2, b2) for (m2, l2, d2), b2 in best.items() if (m2, l2) == (m, loc) and d2 < d]
+        prev = max(earlier) if earlier else (None, None)
+        want[(m, loc, d)] = (b, prev[0], prev[1] - b if prev[1] is not None else None)
+    assert got == want
