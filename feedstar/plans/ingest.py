@@ -33,8 +33,9 @@ class RawStore:
     def appended_path(self, name: str) -> str:
         return os.path.join(self.root, "raw", name)
 
-    def quarantine_path(self, name: str) -> str:
-        return os.path.join(self.root, "quarantine", name)
+    def quarantine_path(self, source: str = "loads") -> str:
+        """Rejected objects of batch loads (``loads``) or of the stream (``stream``)."""
+        return os.path.join(self.root, "quarantine", source)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Base rows and appended rows; ``content_sha`` is NULL where the base lacks it."""
@@ -56,22 +57,30 @@ class RawStore:
 
 def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Load new or changed landed files into all raw tables; returns the per-table report."""
+    """Load new or changed landed files into all raw tables; returns the per-table report.
+
+    All three tables are classified in one pass and the decision is
+    checkpointed before anything is appended (appending changes what
+    "already loaded" means). Rejected objects go to one quarantine table.
+    """
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    reports = []
+    parts = [landing.classify(listing, store.read(spark, name), name).withColumn("raw_table", F.lit(name))
+             for name in RAW_TABLES]
+    classified = parts[0]
+    for p in parts[1:]:
+        classified = classified.unionByName(p)
+    classified = classified.checkpoint(eager=True)
+    counts = landing.report(classified, RAW_TABLES).checkpoint(eager=True)
+    by_table = {r.raw_table: r for r in counts.collect()}
     for name in RAW_TABLES:
-        classified = landing.classify(listing, store.read(spark, name), name)
-        # Decide once, before appending changes what "already loaded" means.
-        classified = classified.checkpoint(eager=True)
-        tables.append(landing.rows_to_load(classified, name, ts), store.appended_path(name))
+        if by_table[name].loaded:
+            rows = landing.rows_to_load(classified.where(F.col("raw_table") == name), name, ts)
+            tables.append(rows, store.appended_path(name))
+    if any(r.rejected for r in by_table.values()):
         rejected = classified.where(F.col("status") == "rejected").select(
-            "object_key", "problem", "content_sha", ts.alias("run_ts"))
-        tables.append(rejected, store.quarantine_path(name))
-        reports.append(landing.report(classified, name))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.checkpoint(eager=True)
+            "raw_table", "object_key", "problem", "content_sha", ts.alias("run_ts"))
+        tables.append(rejected, store.quarantine_path())
+    return counts
 
 
 def loaded_rows(spark: SparkSession, store: RawStore, name: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:

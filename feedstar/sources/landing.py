@@ -82,13 +82,17 @@ def loaded_keys(raw: DataFrame, text_col: str) -> DataFrame:
 def classify(listing: DataFrame, raw: DataFrame, table: str, pattern: str | None = None) -> DataFrame:
     """Matching objects with ``status`` 'skipped', 'rejected' or 'load' and ``reason`` 'new'/'changed'.
 
-    Columns: object_key, body, content_sha, status, reason, problem.
+    Columns: object_key, body, content_sha, status, reason, problem. Only raw
+    rows whose key is among the matching objects are hashed (a semi-join on
+    the listing's keys comes first), so a daily run touches the history of
+    the keys it lands, not the whole raw table.
     """
     pat = pattern or LOAD_PATTERNS[table]
     text_col = TEXT_COLUMN[table]
     matched = (listing.where(whole_match(F.col("object_key"), pat))
                .select("object_key", "body", content_sha(F.col("body")).alias("content_sha")))
-    have = loaded_keys(raw, text_col)
+    keys = matched.select(F.col("object_key").alias("source_file"))
+    have = loaded_keys(raw.join(keys, "source_file", "left_semi"), text_col)
     same = have.distinct().withColumn("_same", F.lit(True))
     known = have.select("source_file").distinct().withColumn("_known", F.lit(True))
     joined = (matched
@@ -120,14 +124,18 @@ def rows_to_load(classified: DataFrame, table: str, run_ts: Column) -> DataFrame
                     "content_sha", run_ts.cast("timestamp_ntz").alias("ingestion_ts")))
 
 
-def report(classified: DataFrame, table: str) -> DataFrame:
-    """One row: matched, skipped, rejected and loaded counts of a load."""
-    return classified.agg(
+def report(classified: DataFrame, table_names: list[str]) -> DataFrame:
+    """Per raw table (every name listed, zeros included): matched, skipped, rejected, loaded."""
+    spark = classified.sparkSession
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(table_names)], "raw_table string, _order int")
+    counts = classified.groupBy("raw_table").agg(
         F.count(F.lit(1)).alias("matched"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
         F.count_if(F.col("status") == "rejected").alias("rejected"),
-        F.count_if(F.col("status") == "load").alias("loaded"),
-    ).select(F.lit(table).alias("raw_table"), "matched", "skipped", "rejected", "loaded")
+        F.count_if(F.col("status") == "load").alias("loaded"))
+    out = names.join(counts, "raw_table", "left").orderBy("_order")
+    return out.select("raw_table", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                     for c in ("matched", "skipped", "rejected", "loaded")])
 
 
 def document_scan(listing: DataFrame) -> DataFrame:
@@ -145,7 +153,10 @@ def malformed_files(listing: DataFrame) -> DataFrame:
 
 
 def reference_landing_keys(listing: DataFrame, prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
-    """Lookup objects by name: parsed list name and date, expected key, and whether it sits there."""
+    """Lookup objects by name: parsed list name and date, expected key, and whether it sits there.
+
+    ``well_placed`` is NULL when no expected key can be built.
+    """
     name = P.file_name(F.col("object_key"))
     lead = f"{prefix}_references_"
     pattern = f"^{lead}(.*?)_([0-9]{{8}})"
@@ -155,7 +166,7 @@ def reference_landing_keys(listing: DataFrame, prefix: str = P.DEFAULT_PREFIX) -
     return (listing.where(name.startswith(lead))
             .select("object_key", ref_name.alias("ref_name"), ref_date.alias("ref_date"),
                     expected.alias("expected_key"),
-                    F.coalesce(F.col("object_key") == expected, F.lit(False)).alias("well_placed")))
+                    (F.col("object_key") == expected).alias("well_placed")))
 
 
 @dataclass(frozen=True)

@@ -76,10 +76,11 @@ def load_feed_stream(spark: SparkSession, listing_folder: str, store, checkpoint
         rows = landing.rows_to_load(classified, "feed_pages", ts).withColumn("stream_batch", F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stream_batch").parquet(out_root))
-        rejected = classified.where(F.col("status") == "rejected").select("object_key", "problem", "content_sha")
+        rejected = classified.where(F.col("status") == "rejected").select(
+            F.lit("feed_pages").alias("raw_table"), "object_key", "problem", "content_sha")
         (rejected.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch")
-         .parquet(store.quarantine_path("feed_pages")))
+         .parquet(store.quarantine_path("stream")))
 
     query = (listing.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
