@@ -34,14 +34,22 @@ def explode_array(df: DataFrame, text_col: str, path: str, keep: list[str],
 def feed_entries(raw: DataFrame, text_col: str = "raw_movies", prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
     """Entries of feed pages: lineage, the page key, locale and date from the key, ``pos`` and the element.
 
-    Key parsing and the page number are evaluated once per page, before the
-    explode, rather than once per entry.
+    Key parsing is evaluated once per page, before the explode. The page
+    number travels through the generator, zipped with each element, so a
+    filter on it stays above the explode instead of being pushed beneath
+    it, where the optimizer would re-parse the document inside the filter.
     """
     key = F.col("source_file")
-    return explode_array(raw, text_col, "$.results", ["source_file", "ingestion_ts"],
-                         {"page": J.get_long(F.col(DOC), "$.page"),
-                          "file_locale": P.path_locale(key, prefix),
-                          "file_ranking_date": P.path_date(key)})
+    parsed = raw.select("source_file", "ingestion_ts", J.parse(text_col).alias(DOC),
+                        P.path_locale(key, prefix).alias("file_locale"), P.path_date(key).alias("file_ranking_date"))
+    results = J.get_array(F.col(DOC), "$.results")
+    page = J.get_long(F.col(DOC), "$.page")
+    zipped = F.arrays_zip(results, F.array_repeat(page, F.size(results)))
+    exploded = parsed.select("source_file", "ingestion_ts", "file_locale", "file_ranking_date",
+                             F.posexplode(zipped).alias("pos", "_pair"))
+    return exploded.select("source_file", "ingestion_ts", F.col("_pair").getField("1").alias("page"),
+                           "file_locale", "file_ranking_date", "pos",
+                           F.col("_pair").getField("0").alias(ELEMENT))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ fixed however many rows the group holds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +48,13 @@ def approx_popularity_quantiles(stg: DataFrame) -> DataFrame:
 def frequent_items(df: DataFrame, column: str, min_share: float, out: str = "share_est") -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the non-null rows, with their share.
 
-    Counts are exact (a partial aggregate per value); the total is a scalar
-    subquery, so no global window gathers the groups into one task.
+    Counts are exact (a partial aggregate per value). The total is a scalar
+    subquery over those counts, which are kept so the input is read once;
+    no global window gathers the groups into one task.
     """
     rows = df.where(F.col(column).isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.sum("_n")).scalar()
     return (counts.withColumn(out, F.col("_n") / total).where(F.col(out) >= min_share)
             .select(column, out))
 

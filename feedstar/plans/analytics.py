@@ -13,6 +13,7 @@ never by joining rows with themselves.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,16 +113,17 @@ def locale_overlap_by_day(entries: DataFrame) -> DataFrame:
 
     Movies are grouped by the set of locales listing them; pairs are expanded
     once per distinct set and weighted by its movie count, so the work grows
-    with the number of distinct locale sets, not with movies.
+    with the number of distinct locale sets, not with movies. Every branch
+    starts from the per-movie locale sets, so the entries are read once.
     """
-    listed = (_not_null(entries, "file_ranking_date", "file_locale", "movie_id")
-              .select("file_ranking_date", "file_locale", "movie_id").distinct())
-    per_locale = listed.groupBy("file_ranking_date", "file_locale").agg(F.count(F.lit(1)).alias("n"))
-    locale_sets = (listed.groupBy("file_ranking_date", "movie_id")
-                   .agg(F.array_sort(F.collect_set("file_locale")).alias("locales"))
-                   .groupBy("file_ranking_date", "locales").agg(F.count(F.lit(1)).alias("movies")))
-    both = (locale_sets.select("file_ranking_date", "movies",
-                               F.explode(ordered_pairs(F.col("locales"), "locale_a", "locale_b")).alias("p"))
+    sets = (_not_null(entries, "file_ranking_date", "file_locale", "movie_id")
+            .groupBy("file_ranking_date", "movie_id")
+            .agg(F.array_sort(F.collect_set("file_locale")).alias("locales")))
+    combos = sets.groupBy("file_ranking_date", "locales").agg(F.count(F.lit(1)).alias("movies"))
+    per_locale = (combos.select("file_ranking_date", "movies", F.explode("locales").alias("file_locale"))
+                  .groupBy("file_ranking_date", "file_locale").agg(F.sum("movies").alias("n")))
+    both = (combos.select("file_ranking_date", "movies",
+                          F.explode(ordered_pairs(F.col("locales"), "locale_a", "locale_b")).alias("p"))
             .groupBy("file_ranking_date", "p.locale_a", "p.locale_b").agg(F.sum("movies").alias("n_both")))
     present = (per_locale.groupBy("file_ranking_date")
                .agg(F.array_sort(F.collect_list("file_locale")).alias("locales"))
@@ -133,21 +135,29 @@ def locale_overlap_by_day(entries: DataFrame) -> DataFrame:
     keys = ["file_ranking_date", "locale_a", "locale_b"]
     out = (present.join(a, ["file_ranking_date", "locale_a"]).join(b, ["file_ranking_date", "locale_b"])
            .join(both, keys, "left"))
-    return out.select(*keys, "n_a", "n_b", F.coalesce("n_both", F.lit(0)).cast("bigint").alias("n_both"))
+    return out.select(*keys, F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"),
+                      F.coalesce("n_both", F.lit(0)).cast("bigint").alias("n_both"))
 
 
 def title_localization(entries: DataFrame, reference_locale: str = "en_us") -> DataFrame:
-    """Per locale: (date, movie) pairs shared with the reference locale and how many differ in titles."""
+    """Per locale: (date, movie) pairs shared with the reference locale and how many differ in titles.
+
+    Title sets per (date, locale, movie) are gathered per (date, movie), at
+    most one element per locale, and compared with the reference locale's
+    set inside that row, so the entries are read once and nothing is joined.
+    """
     e = _not_null(entries, "file_ranking_date", "file_locale", "movie_id", "title")
     titles = (e.groupBy("file_ranking_date", "file_locale", "movie_id")
               .agg(F.array_sort(F.collect_set("title")).alias("titles")))
-    ref = (titles.where(F.col("file_locale") == reference_locale)
-           .select("file_ranking_date", "movie_id", F.col("titles").alias("ref_titles")))
-    other = titles.where(F.col("file_locale") != reference_locale)
-    return (other.join(ref, ["file_ranking_date", "movie_id"])
-            .groupBy("file_locale")
+    per_movie = titles.groupBy("file_ranking_date", "movie_id").agg(
+        F.collect_list(F.struct("file_locale", "titles")).alias("lists"))
+    ref = F.filter("lists", lambda x: x["file_locale"] == reference_locale)
+    with_ref = per_movie.where(F.size(ref) > 0).select(
+        ref[0]["titles"].alias("ref_titles"),
+        F.explode(F.filter("lists", lambda x: x["file_locale"] != reference_locale)).alias("l"))
+    return (with_ref.groupBy(F.col("l.file_locale").alias("file_locale"))
             .agg(F.count(F.lit(1)).alias("n_shared"),
-                 F.count_if(F.col("titles") != F.col("ref_titles")).alias("n_differs")))
+                 F.count_if(F.col("l.titles") != F.col("ref_titles")).alias("n_differs")))
 
 
 def vote_count_growth(entries: DataFrame) -> DataFrame:
@@ -252,18 +262,32 @@ def movie_titles_by_locale(entries: DataFrame) -> DataFrame:
 
 
 def weekly_genre_share(entries: DataFrame) -> DataFrame:
-    """Per (locale, ISO week, genre): share of the week's entries and change from the week before."""
+    """Per (locale, ISO week, genre): share of the week's entries and change from the week before.
+
+    One aggregation counts entries per genre and, through a marker row per
+    entry, the week's total; the previous week is a join of that small
+    aggregate with itself shifted by seven days.
+    """
     e = (_not_null(entries, "file_ranking_date", "file_locale")
          .withColumn("week_start", F.date_trunc("week", "file_ranking_date").cast("date")))
-    totals = e.groupBy("file_locale", "week_start").agg(F.count(F.lit(1)).alias("total"))
-    counts = with_genre(e).groupBy("file_locale", "week_start", "genre_id").agg(
-        F.count(F.lit(1)).alias("n_entries"))
-    cur = counts.join(totals, ["file_locale", "week_start"]).withColumn(
-        "share", F.col("n_entries") / F.col("total"))
+    marker = F.array(F.struct(F.lit(True).alias("total"), F.lit(None).cast("bigint").alias("genre_id")))
+    genres = F.transform(F.coalesce(distinct_genres(F.col("genre_ids")), F.array().cast("array<bigint>")),
+                         lambda g: F.struct(F.lit(False).alias("total"), g.alias("genre_id")))
+    counted = (e.select("file_locale", "week_start", F.explode(F.concat(marker, genres)).alias("k"))
+               .groupBy("file_locale", "week_start", "k.total", "k.genre_id").agg(F.count(F.lit(1)).alias("n")))
+    week = Window.partitionBy("file_locale", "week_start")
+    # The branches below prune this aggregate differently, which defeats exchange reuse; keeping the
+    # small aggregate (one row per locale, week and genre) makes all of them read the entries once.
+    with_total = (counted.withColumn("week_total", F.max(F.when(F.col("total"), F.col("n"))).over(week))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    cur = (with_total.where(~F.col("total"))
+           .select("file_locale", "week_start", "genre_id", F.col("n").alias("n_entries"),
+                   (F.col("n") / F.col("week_total")).alias("share")))
     prev = cur.select("file_locale", F.date_add("week_start", 7).alias("week_start"), "genre_id",
                       F.col("share").alias("_prev"))
-    prev_weeks = totals.select("file_locale", F.date_add("week_start", 7).alias("week_start"),
-                               F.lit(True).alias("_had_entries"))
+    prev_weeks = (with_total.where(F.col("total"))
+                  .select("file_locale", F.date_add("week_start", 7).alias("week_start"),
+                          F.lit(True).alias("_had_entries")))
     out = (cur.join(prev, ["file_locale", "week_start", "genre_id"], "left")
            .join(prev_weeks, ["file_locale", "week_start"], "left"))
     prev_share = F.when(F.col("_had_entries"), F.coalesce(F.col("_prev"), F.lit(0.0)))

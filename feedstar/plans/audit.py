@@ -60,16 +60,25 @@ def feed_completeness(raw: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def feed_schema_drift(raw: DataFrame) -> DataFrame:
-    """Per (field, JSON type) of feed entries: entries holding it and entries lacking the field."""
+    """Per (field, JSON type) of feed entries: entries holding it and entries lacking the field.
+
+    Each object entry contributes one row per member plus one marker row, so
+    a single aggregation yields both the per-type counts and the number of
+    entries; the final window runs over that small result (one row per
+    field and type).
+    """
     e = flatten.feed_entries(raw)
-    objects = e.where(J.is_object(F.col(flatten.ELEMENT))).select(flatten.ELEMENT)
-    total = objects.agg(F.count(F.lit(1))).scalar()
-    members = objects.select(F.explode(F.try_variant_get(F.col(flatten.ELEMENT), "$", "map<string,variant>"))
-                             .alias("field", "value"))
-    typed = members.select("field", J.kind(F.col("value")).alias("json_type"))
+    members = F.try_variant_get(F.col(flatten.ELEMENT), "$", "map<string,variant>")
+    objects = e.where(J.is_object(F.col(flatten.ELEMENT))).select(members.alias("m"))
+    keys = F.concat(F.array(F.lit(None).cast("string")), F.map_keys("m"))
+    rows = objects.select("m", F.explode(keys).alias("field"))
+    typed = rows.select("field", F.when(F.col("field").isNotNull(), J.kind(F.col("m")[F.col("field")]))
+                        .alias("json_type"))
     counts = typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("n_entries"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("n_entries"))).over(Window.partitionBy())
     having = F.sum("n_entries").over(Window.partitionBy("field"))
-    return counts.withColumn("n_missing", (total - having).cast("bigint"))
+    return (counts.withColumn("n_missing", (total - having).cast("bigint"))
+            .where(F.col("field").isNotNull()))
 
 
 # Fields a strict typed read checks: key -> kind of value it must hold.
@@ -127,9 +136,9 @@ def normalize_locale(raw: DataFrame, prefix: str = P.DEFAULT_PREFIX) -> DataFram
 
 def landing_name(raw: DataFrame, prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
     """Per distinct (key, content): the key rebuilt from locale, date and the document's page."""
-    r = raw.where(F.col("source_file").isNotNull()).select(
-        "source_file", content_sha(F.col("raw_movies")).alias("_sha"),
-        J.get_long(J.parse(F.col("raw_movies")), "$.page").alias("page")).distinct()
+    parsed = raw.where(F.col("source_file").isNotNull()).select(
+        "source_file", content_sha(F.col("raw_movies")).alias("_sha"), J.parse(F.col("raw_movies")).alias("_doc"))
+    r = parsed.select("source_file", "_sha", J.get_long(F.col("_doc"), "$.page").alias("page")).distinct()
     key = F.col("source_file")
     expected = P.feed_key(P.path_locale(key, prefix), P.path_date(key), F.col("page"), prefix)
     return r.select("source_file", "page", expected.alias("expected_key"),
