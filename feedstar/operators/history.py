@@ -108,9 +108,12 @@ def as_of(facts: DataFrame, history: DataFrame, key: str, value: str, ts: str, o
     """Label each fact row with the value of the version covering its ``ts``.
 
     An equi-join on the key with a range condition; every fact row is kept.
-    The history side is one row per version (bounded by keys x changes).
+    The history side is one row per version (keys x changes, not data
+    volume), so it is broadcast once its size is checked: a key holding a
+    large share of the facts then never lands in a single join task.
     """
+    from feedstar.operators.lookup import lookup_join
     h = history.select(F.col(key).alias("_hk"), F.col(value).alias(out), "valid_from", "valid_to")
     cond = ((facts[key] == h["_hk"]) & (h["valid_from"] <= facts[ts])
             & (h["valid_to"].isNull() | (facts[ts] < h["valid_to"])))
-    return facts.join(h, cond, "left").drop("_hk", "valid_from", "valid_to")
+    return lookup_join(facts, h, cond, "left").drop("_hk", "valid_from", "valid_to")

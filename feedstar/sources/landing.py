@@ -92,7 +92,10 @@ def classify(listing: DataFrame, raw: DataFrame, table: str, pattern: str | None
     matched = (listing.where(whole_match(F.col("object_key"), pat))
                .select("object_key", "body", content_sha(F.col("body")).alias("content_sha")))
     keys = matched.select(F.col("object_key").alias("source_file"))
-    have = loaded_keys(raw.join(keys, "source_file", "left_semi"), text_col)
+    # The listing's keys are few next to the raw history: broadcast them (size checked) so the
+    # raw table is filtered in place, without shuffling it by key.
+    from feedstar.operators.lookup import lookup_join
+    have = loaded_keys(lookup_join(raw, keys, "source_file", "left_semi"), text_col)
     same = have.distinct().withColumn("_same", F.lit(True))
     known = have.select("source_file").distinct().withColumn("_known", F.lit(True))
     joined = (matched
