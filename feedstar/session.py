@@ -71,23 +71,32 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for pandas UDFs and mapInPandas).
 
-    The package is zipped once per application into the shared checkpoint
-    folder and added with ``addPyFile``; when it is already importable from
-    an installed location nothing needs shipping, but adding it is harmless.
+    The package is zipped in memory once per application, written into the
+    shared checkpoint folder through Hadoop's file system API (so any URI the
+    cluster uses works) and added with ``addPyFile``.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(scratch_dir(spark, "pyfiles"), "feedstar.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("feedstar", os.path.relpath(full, pkg_dir)))
+    target = scratch_dir(spark, "pyfiles") + "/feedstar.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

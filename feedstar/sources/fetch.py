@@ -67,11 +67,15 @@ class FolderTransport:
             key = f"movie/{self.day}/{self.prefix}_movie_{locale}_{self.day}_{params['page']}.json"
         else:
             key = f"references/{self.day}/{self.prefix}_references_{params['name']}_{self.day}.json"
-        path = os.path.join(self.root, key)
-        if not os.path.exists(path):
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root
+                                                    else "file://" + os.path.abspath(self.root))
+        path = f"{base.rstrip('/')}/{key}"
+        if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
             return 404, json.dumps({"status_message": "not found"})
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
+        with filesystem.open_input_stream(path) as f:
+            return 200, f.read().decode("utf-8")
 
 
 @dataclass(frozen=True)
