@@ -4,9 +4,10 @@ A target built from a raw table remembers how far it got through its newest
 ``ingestion_ts`` (the high-water mark). A run takes only raw rows strictly
 newer than the mark, transforms them and appends them in one job commit, so
 a failed run leaves the target as it was and the retry recomputes the same
-mark. A missing or empty target has no mark and takes everything. The mark is
-a scalar subquery, so no value passes through the driver and the filter sits
-directly above the raw scan.
+mark. A missing or empty target has no mark and takes everything. The mark
+(one value) is read first and applied as a literal, so the filter reaches
+the Parquet scan and row groups of older loads are skipped from their
+statistics. A run with nothing newer writes nothing.
 """
 
 from __future__ import annotations
