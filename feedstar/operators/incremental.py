@@ -68,6 +68,34 @@ def mark_value(df: DataFrame, ts: str = "ingestion_ts"):
     return df.agg(F.max(ts)).collect()[0][0]
 
 
+def newest_partition(spark: SparkSession, path: str, column: str) -> str | None:
+    """Greatest value of a ``column=value`` partition folder under ``path``, from the listing only."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    prefix = f"{column}="
+    values = [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
+              if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    values = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
+    return max(values) if values else None
+
+
+def table_mark(spark: SparkSession, target: DataFrame, path: str, ts: str = "ingestion_ts",
+               day_col: str | None = None):
+    """The target's newest ``ts``; with a day partition column only the newest day is read.
+
+    The day column is the calendar day of ``ts``, so the newest day's folder
+    holds the newest load time, and the scan is pruned to that folder.
+    """
+    if day_col:
+        day = newest_partition(spark, path, day_col)
+        if day is not None:
+            return mark_value(target.where(F.col(day_col) == F.lit(day).cast("date")), ts)
+    return mark_value(target, ts)
+
+
 def append_increment(spark: SparkSession, source: DataFrame, target_path: str,
                      transform: Callable[[DataFrame], DataFrame], ts: str = "ingestion_ts",
                      partition_by: list[str] | None = None) -> bool:
@@ -78,7 +106,8 @@ def append_increment(spark: SparkSession, source: DataFrame, target_path: str,
     target = tables.read_table(spark, target_path)
     batch = source
     if target is not None:
-        mark = mark_value(target, ts)
+        day_col = partition_by[0] if partition_by else None
+        mark = table_mark(spark, target, target_path, ts, day_col)
         if mark is not None:
             batch = source.where(F.col(ts) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
         if batch.select(ts).limit(1).count() == 0:

@@ -78,3 +78,23 @@ def test_as_of_labels_with_the_version_then(spark):
     got = sorted((str(r.ingestion_ts)[:10], r.genre_id, r.genre_name_then) for r in
                  history.as_of(facts, snap, "genre_id", "genre_name", "ingestion_ts", "genre_name_then").collect())
     assert got == [("2024-12-31", 1, None), ("2025-01-02", 1, "A"), ("2025-01-02", 7, None), ("2025-01-03", 1, "B")]
+
+
+def test_history_invariants_on_the_lookup_tables(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from feedstar.sources import tables
+    for table, key, value, stage in (("genre_lists", "genre_id", "genre_name", models.stg_genres),
+                                     ("language_lists", "language_iso_code", "language_name", models.stg_languages)):
+        staged = stage(tables.read_raw(spark, os.path.join(data_dir, "sf0.01"), table))
+        snap = models.snapshot_history(None, staged, key, value)
+        opens = snap.groupBy(key).agg(F.count_if(F.col("valid_to").isNull()).alias("n")).where("n <> 1").count()
+        w = Window.partitionBy(key).orderBy("valid_from")
+        gaps = (snap.withColumn("next_from", F.lead("valid_from").over(w))
+                .where(F.col("next_from").isNotNull() & (F.col("valid_to") != F.col("next_from"))).count())
+        backwards = snap.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).count()
+        assert (opens, gaps, backwards) == (0, 0, 0)
+        assert snap.select("scd_id").distinct().count() == snap.count()

@@ -95,3 +95,20 @@ def test_export_round_trips_bytes(spark, workdir):
     with open(os.path.join(workdir, rows[0].object_key), encoding="utf-8") as f:
         assert f.read() == text
     assert rows[0].size_bytes == len(text.encode()) and rows[0].content_sha == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_fetch_fails_on_an_error_answer(spark, workdir):
+    import pytest
+
+    from feedstar.sources import fetch
+    service = os.path.join(workdir, "service")
+    os.makedirs(os.path.join(service, "movie/20250129"))
+    with open(os.path.join(service, "movie/20250129/feed_movie_en_us_20250129_1.json"), "w", encoding="utf-8") as f:
+        f.write(PAGE)
+    transport = fetch.FolderTransport(service, "20250129")
+    ok = fetch.fetch(fetch.feed_requests(spark, ["en-US"], 1, "https://feed.invalid/x", "20250129"),
+                     transport, os.path.join(workdir, "landed"))
+    assert [r.key for r in ok.collect()] == ["movie/20250129/feed_movie_en_us_20250129_1.json"]
+    with pytest.raises(Exception, match="answered 404"):
+        fetch.fetch(fetch.feed_requests(spark, ["en-US"], 2, "https://feed.invalid/x", "20250129"),
+                    transport, os.path.join(workdir, "landed2"))
