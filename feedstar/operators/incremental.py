@@ -109,7 +109,11 @@ def append_increment(spark: SparkSession, source: DataFrame, target_path: str,
         day_col = partition_by[0] if partition_by else None
         mark = table_mark(spark, target, target_path, ts, day_col)
         if mark is not None:
-            batch = source.where(F.col(ts) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+            mark_lit = F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")
+            batch = source.where(F.col(ts) > mark_lit)
+            if "load_date" in source.columns:
+                # Day-partitioned sources: prune folders of days before the mark's day.
+                batch = batch.where(F.col("load_date").isNull() | (F.col("load_date") >= F.to_date(mark_lit)))
         if batch.select(ts).limit(1).count() == 0:
             return False
     tables.append(transform(batch), target_path, partition_by)

@@ -25,7 +25,11 @@ DEFAULT_RUN_TS = "2025-01-29 06:00:00"
 
 @dataclass(frozen=True)
 class RawStore:
-    """Raw tables: ``base`` folder of read-only Parquet tables plus appended loads under ``root``."""
+    """Raw tables: ``base`` folder of read-only Parquet tables plus appended loads under ``root``.
+
+    Appended loads are partitioned by ``load_date`` (the day of their load
+    time), so cursors on load time prune whole days of the raw history.
+    """
 
     root: str
     base: str | None = None
@@ -75,7 +79,7 @@ def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
     for name in RAW_TABLES:
         if by_table[name].loaded:
             rows = landing.rows_to_load(classified.where(F.col("raw_table") == name), name, ts)
-            tables.append(rows, store.appended_path(name))
+            tables.append(rows, store.appended_path(name), partition_by=["load_date"])
     if any(r.rejected for r in by_table.values()):
         rejected = classified.where(F.col("status") == "rejected").select(
             "raw_table", "object_key", "problem", "content_sha", ts.alias("run_ts"))
@@ -90,8 +94,10 @@ def loaded_rows(spark: SparkSession, store: RawStore, name: str, run_ts: str = D
     if appended is None:
         return spark.createDataFrame([], f"{text} string, source_file string, content_sha string, "
                                          "ingestion_ts timestamp_ntz")
-    return appended.where(F.col("ingestion_ts") == F.lit(run_ts).cast("timestamp_ntz")).select(
-        text, "source_file", "content_sha", "ingestion_ts")
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    if "load_date" in appended.columns:
+        appended = appended.where(F.col("load_date") == F.to_date(ts))
+    return appended.where(F.col("ingestion_ts") == ts).select(text, "source_file", "content_sha", "ingestion_ts")
 
 
 def model_tables(spark: SparkSession, store: RawStore, wh: build.Warehouse) -> dict[str, DataFrame]:

@@ -121,10 +121,11 @@ def load_once(listing: DataFrame, raws: dict[str, DataFrame]) -> DataFrame:
 
 
 def rows_to_load(classified: DataFrame, table: str, run_ts: Column) -> DataFrame:
-    """Raw-table rows for the objects a load takes."""
+    """Raw-table rows for the objects a load takes, with ``load_date`` to partition by."""
     return (classified.where(F.col("status") == "load")
             .select(F.col("body").alias(TEXT_COLUMN[table]), F.col("object_key").alias("source_file"),
-                    "content_sha", run_ts.cast("timestamp_ntz").alias("ingestion_ts")))
+                    "content_sha", run_ts.cast("timestamp_ntz").alias("ingestion_ts"),
+                    F.to_date(run_ts.cast("timestamp_ntz")).alias("load_date")))
 
 
 def report(classified: DataFrame, table_names: list[str]) -> DataFrame:
