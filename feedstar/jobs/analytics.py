@@ -32,6 +32,10 @@ def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     return A.rank_movement(A.feed_entry_ranks(entries(spark, folder)))
 
 
+def genre_rank_share(spark: SparkSession, folder: str) -> DataFrame:
+    return A.genre_rank_share(A.feed_entry_ranks(entries(spark, folder), extra=["genre_ids"]))
+
+
 def daily_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_genre_counts(entries(spark, folder))
 

@@ -45,11 +45,15 @@ def ordered_pairs(values: Column, left: str, right: str) -> Column:
         F.filter(values, lambda b: b > a), lambda b: F.struct(a.alias(left), b.alias(right)))))
 
 
-def feed_entry_ranks(entries: DataFrame) -> DataFrame:
-    """Each entry's rank in its day's locale feed: (page - 1) * page size + pos + 1."""
+def feed_entry_ranks(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each entry's rank in its day's locale feed: (page - 1) * page size + pos + 1.
+
+    ``extra`` entry columns are carried along (e.g. ``genre_ids``).
+    """
     e = _not_null(entries, "page", "file_locale", "file_ranking_date")
     return e.select("source_file", "pos", "movie_id", "file_locale", "file_ranking_date", "page",
-                    ((F.col("page") - 1) * PAGE_SIZE + F.col("pos") + 1).cast("bigint").alias("feed_rank"))
+                    ((F.col("page") - 1) * PAGE_SIZE + F.col("pos") + 1).cast("bigint").alias("feed_rank"),
+                    *(extra or []))
 
 
 def rank_movement(ranks: DataFrame) -> DataFrame:
@@ -62,6 +66,25 @@ def rank_movement(ranks: DataFrame) -> DataFrame:
             .withColumn("places_climbed", F.col("prev_rank") - F.col("best_rank")))
 
 
+def genre_rank_share(ranks: DataFrame, top: int = 20) -> DataFrame:
+    """Per (date, locale, genre): its share of the day's top ranks, weighted by position.
+
+    An entry ranked r <= top weighs top + 1 - r and counts once per distinct
+    genre it carries; the share is the genre's weight over the weight of all
+    top-ranked entries of that list (entries without genres included).
+    """
+    e = (_not_null(ranks, "file_ranking_date", "file_locale").where(F.col("feed_rank") <= top)
+         .withColumn("w", (F.lit(top + 1) - F.col("feed_rank")).cast("bigint")))
+    marker = F.array(F.lit(None).cast("bigint"))
+    keys = F.concat(marker, F.coalesce(distinct_genres(F.col("genre_ids")), F.array().cast("array<bigint>")))
+    weights = (e.select("file_ranking_date", "file_locale", "w", F.explode(keys).alias("genre_id"))
+               .groupBy("file_ranking_date", "file_locale", "genre_id").agg(F.sum("w").alias("weight")))
+    total = F.max(F.when(F.col("genre_id").isNull(), F.col("weight"))).over(
+        Window.partitionBy("file_ranking_date", "file_locale"))
+    return (weights.withColumn("share", F.col("weight") / total).where(F.col("genre_id").isNotNull())
+            .select("file_ranking_date", "file_locale", "genre_id", "weight", "share"))
+
+
 def daily_genre_counts(entries: DataFrame) -> DataFrame:
     """Per (date, locale, genre): entries and distinct movies carrying the genre."""
     e = with_genre(_not_null(entries, "file_ranking_date", "file_locale", "movie_id"))

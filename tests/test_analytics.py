@@ -201,3 +201,20 @@ def test_rank_movement(entries, rows):
         prev = max(earlier) if earlier else (None, None)
         want[(m, loc, d)] = (b, prev[0], prev[1] - b if prev[1] is not None else None)
     assert got == want
+
+
+def test_genre_rank_share(entries, rows):
+    ranks = A.feed_entry_ranks(entries, extra=["genre_ids"])
+    got = {(r.file_ranking_date, r.file_locale, r.genre_id): (r.weight, round(r.share, 9))
+           for r in A.genre_rank_share(ranks, top=5).collect()}
+    v, i = _valid(rows, "file_ranking_date", "file_locale", "page")
+    totals, weights = defaultdict(int), defaultdict(int)
+    for r in v:
+        rank = (r[i["page"]] - 1) * 20 + r[i["pos"]] + 1
+        if rank > 5:
+            continue
+        key = (r[i["file_ranking_date"]], r[i["file_locale"]])
+        totals[key] += 6 - rank
+        for g in {g for g in (r[i["genre_ids"]] or []) if g is not None}:
+            weights[key + (g,)] += 6 - rank
+    assert got == {k: (w, round(w / totals[k[:2]], 9)) for k, w in weights.items()}
