@@ -87,7 +87,7 @@ ENTRY_FIELDS = {
 }
 
 
-def typed_entries(entries: DataFrame, keep: list[str], prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
+def typed_entries(entries: DataFrame, keep: list[str]) -> DataFrame:
     """Object entries (from :func:`feed_entries`) typed as the staging model.
 
     Non-object elements are skipped. ``keep`` columns are carried before the

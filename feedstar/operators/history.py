@@ -30,16 +30,6 @@ def resolve_source(rows: DataFrame, key: str, value: str, ts: str) -> DataFrame:
     return rows.groupBy(key, ts).agg(F.min(value).alias(value))
 
 
-def source_as_of_runs(staged: DataFrame, runs: DataFrame, key: str, value: str, ts: str) -> DataFrame:
-    """Per run time ``t`` in ``runs`` and key: the value from the key's latest batch at or before ``t``.
-
-    Only runs where the key appears in a batch can change anything, so this is
-    ``resolve_source`` restricted to batches whose time is a run time.
-    """
-    batches = resolve_source(staged, key, value, ts)
-    return batches.join(runs.select(F.col(ts)).distinct(), ts, "left_semi")
-
-
 def check_source(source: DataFrame, key: str, ts: str) -> None:
     """Fail when the source has a NULL key or two rows for one key in one run."""
     bad = (source.groupBy(key, ts).agg(F.count(F.lit(1)).alias("n"))
@@ -92,11 +82,13 @@ def replay(history: DataFrame | None, source: DataFrame, key: str, value: str,
     return versions if closed is None else closed.unionByName(versions)
 
 
-def snapshot(history: DataFrame | None, source: DataFrame, key: str, value: str, run_ts) -> DataFrame:
-    """One snapshot run at ``run_ts`` (a timestamp text or Column) over a keyed source."""
-    t = F.lit(run_ts).cast("timestamp_ntz") if isinstance(run_ts, str) else run_ts
-    return replay(history, source.select(key, value).withColumn("_run", t).withColumnRenamed("_run", "ingestion_ts"),
-                  key, value, "ingestion_ts")
+def snapshot(history: DataFrame | None, source: DataFrame, key: str, value: str, run_ts: str) -> DataFrame:
+    """One snapshot run at ``run_ts`` (timestamp text) over a source with one row per key.
+
+    Fails on a NULL or repeated key; otherwise as :func:`replay` with a single run.
+    """
+    t = F.lit(run_ts).cast("timestamp_ntz")
+    return replay(history, source.select(key, value, t.alias("ingestion_ts")), key, value, "ingestion_ts")
 
 
 def current(history: DataFrame, key: str, value: str) -> DataFrame:

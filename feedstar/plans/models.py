@@ -32,7 +32,7 @@ def stg_movies(raw: DataFrame, prefix: str = P.DEFAULT_PREFIX, with_lineage: boo
     ``with_lineage`` adds the stored-only columns ``source_file`` and ``load_date``.
     """
     pages = flatten.feed_entries(flatten.spread(raw), prefix=prefix)
-    typed = flatten.typed_entries(pages, ["source_file", "ingestion_ts"], prefix)
+    typed = flatten.typed_entries(pages, ["source_file", "ingestion_ts"])
     cols = list(STG_MOVIES_COLUMNS)
     if with_lineage:
         typed = typed.withColumn("load_date", F.to_date("ingestion_ts"))
@@ -47,7 +47,7 @@ def latest_feed_entries(raw: DataFrame, prefix: str = P.DEFAULT_PREFIX) -> DataF
     """
     from feedstar.operators.reload import latest_documents
     entries = flatten.feed_entries(latest_documents(raw), prefix=prefix)
-    typed = flatten.typed_entries(entries, ["source_file", "page", "pos", "ingestion_ts"], prefix)
+    typed = flatten.typed_entries(entries, ["source_file", "page", "pos", "ingestion_ts"])
     return typed.select("source_file", "page", "pos", *[c for c in LATEST_ENTRY_COLUMNS[3:]], "overview")
 
 

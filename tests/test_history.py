@@ -98,3 +98,16 @@ def test_history_invariants_on_the_lookup_tables(spark, data_dir):
         backwards = snap.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).count()
         assert (opens, gaps, backwards) == (0, 0, 0)
         assert snap.select("scd_id").distinct().count() == snap.count()
+
+
+def test_single_snapshot_runs(spark):
+    src = spark.createDataFrame([(1, "A"), (2, "B")], "genre_id long, genre_name string")
+    first = history.snapshot(None, src, "genre_id", "genre_name", "2025-01-01 00:00:00")
+    changed = spark.createDataFrame([(1, "A"), (2, "C"), (3, None)], "genre_id long, genre_name string")
+    second = history.snapshot(first, changed, "genre_id", "genre_name", "2025-01-02 00:00:00")
+    rows = sorted((r.genre_id, r.genre_name, str(r.valid_from)[:10], str(r.valid_to)[:10] if r.valid_to else None)
+                  for r in second.collect())
+    assert rows == [(1, "A", "2025-01-01", None), (2, "B", "2025-01-01", "2025-01-02"),
+                    (2, "C", "2025-01-02", None), (3, None, "2025-01-02", None)]
+    again = history.snapshot(second, changed, "genre_id", "genre_name", "2025-01-02 00:00:00")
+    assert sorted(again.collect(), key=str) == sorted(second.collect(), key=str)
