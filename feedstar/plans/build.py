@@ -50,6 +50,33 @@ def build_stg_movies(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix:
         partition_by=["load_date"])
 
 
+def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = "feed") -> bool:
+    """Maintain ``latest_entries``: the entries of each file key's latest loaded document.
+
+    Only keys with loads newer than the table's mark are resolved again; their
+    new winner always beats the stored one (its load time is later), so their
+    old entries are replaced and every other key is left as it is. Returns
+    False when nothing newer was loaded.
+    """
+    path = wh.path("latest_entries")
+    current = wh.read(spark, "latest_entries")
+    new_rows = raw
+    if current is not None:
+        mark = incremental.mark_value(current)
+        if mark is not None:
+            new_rows = raw.where(F.col("ingestion_ts") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        if new_rows.select("ingestion_ts").limit(1).count() == 0:
+            return False
+    fresh = models.latest_feed_entries(new_rows, prefix)
+    if current is None:
+        tables.overwrite(fresh, path)
+        return True
+    touched = new_rows.where(F.col("source_file").isNotNull()).select("source_file").distinct()
+    kept = current.join(touched, "source_file", "left_anti")
+    tables.overwrite(kept.unionByName(fresh.select(*kept.columns)), path, self_referencing=True)
+    return True
+
+
 def build_stg_genres(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> None:
     """Append (id, name, load time) rows of genre lists loaded after the mark."""
     incremental.append_increment(spark, raw, wh.path("stg_genres"), models.stg_genres)

@@ -97,3 +97,17 @@ def test_backfill_replaces_only_the_window(spark, workdir):
     incremental.replace_window(spark, raw, wh.path("stg_movies"), lambda b: models.stg_movies(b, with_lineage=True),
                                "2025-01-02 00:00:00", "2025-01-03 00:00:00")
     assert sorted(build.read_stg_movies(spark, wh).collect(), key=str) == before
+
+
+def test_latest_entries_maintained_in_batches_equal_full_resolution(spark, workdir):
+    docs = [page_json([entry(i), entry(i + 1)]) for i in range(6)]
+    rows = [(docs[0], K1, "2025-01-01 06:00:00"), (docs[1], K2, "2025-01-01 06:00:00"),
+            (docs[2], K1, "2025-01-02 06:00:00"), (docs[3], K1, "2025-01-03 06:00:00"),
+            (docs[4], K1, "2025-01-03 06:00:00"), (docs[5], None, "2025-01-04 06:00:00")]
+    raw = raw_feed(spark, rows)
+    wh = build.Warehouse(workdir)
+    for cut in ["2025-01-01 12:00:00", "2025-01-02 12:00:00", "2025-01-05 00:00:00", "2025-01-05 00:00:00"]:
+        build.build_latest_entries(spark, raw.where(F.col("ingestion_ts") < F.lit(cut).cast("timestamp_ntz")), wh)
+    got = sorted(wh.read(spark, "latest_entries").select(*models.LATEST_ENTRY_COLUMNS).collect(), key=str)
+    want = sorted(models.latest_feed_entries(raw).select(*models.LATEST_ENTRY_COLUMNS).collect(), key=str)
+    assert got == want and len(got) == 4
