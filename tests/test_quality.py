@@ -47,3 +47,45 @@ def test_violations_one_row_per_reason(spark):
         "*", F.lit("en_us").alias("file_locale"), F.lit(None).cast("date").alias("file_ranking_date"),
         F.lit(None).cast("timestamp_ntz").alias("ingestion_ts"))
     assert sorted(r.reason for r in QP.violations(stg).collect()) == ["movie_id_null", "vote_average_range"]
+
+
+def test_report_counts_planted_faults_exactly(spark, workdir):
+    import os
+
+    from feedstar.plans import build, ingest
+    from tests.conftest import entry, feed_key, page_json, raw_feed, raw_lookup
+
+    feed = raw_feed(spark, [
+        (page_json([entry(1, vote=11.0), entry(None, lang=None), entry(2, genres=[1, None])]),
+         feed_key("en_us", "20250101"), "2025-01-01 06:00:00"),
+        (page_json([entry(3)]), feed_key("fr_fr", "20250101"), "2025-01-01 06:00:00"),
+        (page_json([entry(4)]), None, "2025-01-02 06:00:00"),                          # no file key
+    ])
+    genres = raw_lookup(spark, [
+        ('{"genres": [{"id": 1, "name": "Action"}, {"id": 1, "name": "Akshun"}, {"id": 2, "name": null}]}',
+         "references/20250101/feed_references_genres_20250101.json", "2025-01-01 06:00:00")], "raw_genres")
+    langs = raw_lookup(spark, [
+        ('[{"iso_639_1": "en", "english_name": "English"}, {"iso_639_1": "en", "english_name": "English"}]',
+         "references/20250101/feed_references_languages_20250101.json", "2025-01-01 06:00:00")], "raw_languages")
+    wh = build.Warehouse(os.path.join(workdir, "wh"))
+    build.star_schema_build(spark, feed, genres, langs, wh)
+    named = {"feed_pages": feed, "genre_lists": genres, "language_lists": langs}
+    for name in build.MODEL_TABLES:
+        named[name] = wh.read(spark, name)
+    report = {(r.table_name, r.column_name, r.check_name): r.failures
+              for r in QP.quality_report(spark, named).collect()}
+    assert len(report) == 27
+    failing = {k: v for k, v in report.items() if v}
+    assert failing == {
+        ("feed_pages", "source_file", "not_null"): 1,
+        ("stg_movies", "movie_id", "not_null"): 1,
+        ("stg_movies", "vote_average", "between"): 1,
+        ("stg_genres", "genre_name", "not_null"): 1,
+        ("stg_genres", "genre_id", "unique"): 1,           # id 1 under two names in one load
+        ("snap_genres", "genre_name", "not_null"): 1,
+        ("fact_movies_genres", "movie_id", "not_null"): 1,
+        ("fact_movies_genres", "language_code", "not_null"): 1,
+        ("fact_movies_genres", "file_locale", "not_null"): 1,
+        ("fact_movies_genres", "file_locale", "accepted_values"): 1,
+        ("fact_movies_genres", "genre_id", "not_null"): 1,
+    }
