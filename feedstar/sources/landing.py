@@ -43,7 +43,12 @@ def content_sha(text: Column) -> Column:
 
 
 def list_folder(spark: SparkSession, base: str) -> DataFrame:
-    """Listing of every file under ``base`` with keys relative to it."""
+    """Listing of every file under ``base`` with keys relative to it.
+
+    Spark's file sources treat names starting with ``_`` or ``.`` as hidden,
+    so commit markers such as ``_SUCCESS`` and in-flight ``.tmp`` files are
+    not listed; neither is data.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
              .select("path", "modificationTime", "length", "content"))
     prefix = base.rstrip("/") + "/"

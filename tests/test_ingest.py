@@ -112,3 +112,15 @@ def test_fetch_fails_on_an_error_answer(spark, workdir):
     with pytest.raises(Exception, match="answered 404"):
         fetch.fetch(fetch.feed_requests(spark, ["en-US"], 2, "https://feed.invalid/x", "20250129"),
                     transport, os.path.join(workdir, "landed2"))
+
+
+def test_list_folder_round_trips_written_files(spark, workdir):
+    files = {"movie/20250101/feed_movie_en_us_20250101_1.json": PAGE, "references/20250101/x.json": LANGS,
+             "movie/20250101/_SUCCESS": ""}
+    landing.write_files(spark.createDataFrame(list(files.items()), "key string, text string"), workdir)
+    got = {r.object_key: (r.body, r.size_bytes) for r in landing.list_folder(spark, workdir).collect()}
+    # Names starting with "_" are hidden from Spark's file sources: the marker is not listed.
+    assert got == {k: (v, len(v.encode())) for k, v in files.items() if not k.endswith("_SUCCESS")}
+    routed = landing.path_pattern_scan(landing.list_folder(spark, workdir)).collect()
+    assert [(r.raw_table, r.object_key) for r in routed] == [
+        ("feed_pages", "movie/20250101/feed_movie_en_us_20250101_1.json")]
