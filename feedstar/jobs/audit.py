@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstar.jobs.analytics import staged
-from feedstar.jobs.common import built_warehouse, feed, fresh_warehouse, raw
+from feedstar.jobs.common import built_warehouse, feed, fresh_warehouse
 from feedstar.operators import quality as Q
 from feedstar.plans import audit, build, ingest, models
 from feedstar.plans import quality as QP

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstar.jobs.common import feed, fresh_warehouse, raw
+from feedstar.jobs.common import feed, raw
 from feedstar.plans import build, ingest, publish
 from feedstar.session import scratch_dir
 from feedstar.sources import landing, tables

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.functions import json as J
 from feedstar.functions import paths as P
 from feedstar.operators import flatten, history
 

@@ -78,9 +78,10 @@ def path_pattern_scan(listing: DataFrame, patterns: dict[str, str] | None = None
 
 def loaded_keys(raw: DataFrame, text_col: str) -> DataFrame:
     """(source_file, content_sha) of a raw table's rows."""
-    sha = F.col("content_sha") if "content_sha" in raw.columns else content_sha(F.col(text_col))
+    # A stored hash is used when present; rows loaded without one are hashed here.
+    sha = content_sha(F.col(text_col))
     if "content_sha" in raw.columns:
-        sha = F.coalesce(F.col("content_sha"), content_sha(F.col(text_col)))
+        sha = F.coalesce(F.col("content_sha"), sha)
     return raw.where(F.col("source_file").isNotNull()).select("source_file", sha.alias("content_sha"))
 
 

@@ -9,8 +9,6 @@ replayed after a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -52,7 +52,7 @@ def test_violations_one_row_per_reason(spark):
 def test_report_counts_planted_faults_exactly(spark, workdir):
     import os
 
-    from feedstar.plans import build, ingest
+    from feedstar.plans import build
     from tests.conftest import entry, feed_key, page_json, raw_feed, raw_lookup
 
     feed = raw_feed(spark, [
