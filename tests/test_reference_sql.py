@@ -7,7 +7,6 @@ import decimal
 import importlib
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pytest
@@ -31,7 +30,7 @@ def _norm(v):
         return None
     if isinstance(v, float | decimal.Decimal):
         v = float(v)
-        return None if math.isnan(v) else float(f"{v:.10g}")
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -57,6 +56,29 @@ def test_job_matches_reference_sql(spark, duck, data_dir, name):
     spark_df = _job(name)(spark, os.path.join(data_dir, "sf0.01"))
     rel = duck.sql(sql)
     assert [c.lower() for c in rel.columns] == spark_df.columns
-    want = Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
-    got = Counter(tuple(_norm(v) for v in row) for row in spark_df.collect())
-    assert got == want
+    want = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
+    got = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        assert _same(g, w), (g, w)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return repr(tuple(_coarse(v) for v in row))
+
+
+def _same(a, b):
+    """Equal, with floats compared to a relative 1e-9 (summation order differs between engines)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
