@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,6 +67,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -75,12 +77,17 @@ def ship_package(spark: SparkSession) -> None:
     shared checkpoint folder through Hadoop's file system API (so any URI the
     cluster uses works) and added with ``addPyFile``.
     """
+    app = spark.sparkContext.applicationId
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(spark)
+            _SHIPPED.add(app)
+
+
+def _ship(spark: SparkSession) -> None:
     import io
     import zipfile
 
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -99,4 +106,3 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         out.close()
     spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
