@@ -111,3 +111,11 @@ def test_latest_entries_maintained_in_batches_equal_full_resolution(spark, workd
     got = sorted(wh.read(spark, "latest_entries").select(*models.LATEST_ENTRY_COLUMNS).collect(), key=str)
     want = sorted(models.latest_feed_entries(raw).select(*models.LATEST_ENTRY_COLUMNS).collect(), key=str)
     assert got == want and len(got) == 4
+
+
+def test_high_water_marks_of_empty_and_filled_tables(spark):
+    filled = raw_feed(spark, [("{}", "a", "2025-01-01 00:00:00"), ("{}", "b", "2025-01-02 00:00:00"),
+                              ("{}", "c", "2025-01-02 00:00:00")])
+    got = {r.table_name: (str(r.mark) if r.mark else None, r.n_rows, r.n_at_mark) for r in
+           incremental.high_water_marks({"filled": filled, "empty": filled.where("false")}).collect()}
+    assert got == {"filled": ("2025-01-02 00:00:00", 3, 2), "empty": (None, 0, 0)}
