@@ -8,7 +8,7 @@ flatten does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.functions import json as J
@@ -18,17 +18,13 @@ DOC = "_doc"
 ELEMENT = "_element"
 
 
-def explode_array(df: DataFrame, text_col: str, path: str, keep: list[str],
-                  doc_fields: dict[str, Column] | None = None) -> DataFrame:
+def explode_array(df: DataFrame, text_col: str, path: str, keep: list[str]) -> DataFrame:
     """One row per element of the array at ``path`` of each row's document.
 
-    Returns ``keep`` columns, any ``doc_fields`` (expressions over the parsed
-    document column ``_doc``), ``pos`` (0-based int) and ``_element`` (VARIANT).
+    Returns ``keep`` columns, ``pos`` (0-based int) and ``_element`` (VARIANT).
     """
     parsed = df.select(*keep, J.parse(text_col).alias(DOC))
-    extra = [expr.alias(name) for name, expr in (doc_fields or {}).items()]
-    return parsed.select(*keep, *extra,
-                         F.posexplode(J.get_array(F.col(DOC), path)).alias("pos", ELEMENT))
+    return parsed.select(*keep, F.posexplode(J.get_array(F.col(DOC), path)).alias("pos", ELEMENT))
 
 
 def feed_entries(raw: DataFrame, text_col: str = "raw_movies", prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
