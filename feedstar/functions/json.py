@@ -180,7 +180,9 @@ def document_problem(text: Column) -> Column:
     'multiple' means a valid leading value followed by more non-blank text.
     """
     t = _col(text)
-    leading_value = F.get_json_object(t, "$").isNotNull()
+    # Jackson's path reader finds a leading value even with repeated names; the
+    # variant parser also sees a leading JSON null, which the path reader returns as NULL.
+    leading_value = F.get_json_object(t, "$").isNotNull() | F.try_parse_json(t).isNotNull()
     return (F.when(t.isNull() | blank(t), "empty")
             .when(single_document(t), F.lit(None).cast("string"))
             .when(leading_value, "multiple")

@@ -51,7 +51,8 @@ def test_long_array_reads(spark):
 def test_document_problems(spark):
     cases = {
         "": "empty", "  \n": "empty", '{"a":': "invalid", '{"a":1}{"b":2}': "multiple",
-        '{"a":1} xyz': "multiple", '[1,2] [3]': "multiple", '"x"]': "multiple",
+        '{"a":1} xyz': "multiple", '[1,2] [3]': "multiple", '"x"]': "multiple", "null x": "multiple",
+        '{"a":1,"a":2} {': "multiple",
         '{"a":1}': None, "[1, 2]": None, ' {"a": 1, "a": 2} ': None, "null": None, "12": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
