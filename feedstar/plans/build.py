@@ -42,12 +42,28 @@ def _rebalanced_by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "load_date")
 
 
-def build_stg_movies(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = "feed") -> None:
-    """Append staged entries of feed pages loaded after the staging table's mark."""
-    incremental.append_increment(
-        spark, raw, wh.path("stg_movies"),
-        lambda batch: _rebalanced_by_day(models.stg_movies(batch, prefix, with_lineage=True)),
-        partition_by=["load_date"])
+class StrictCastError(ValueError):
+    """A strict staging run met a value of the wrong type."""
+
+
+def build_stg_movies(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = "feed",
+                     strict: bool = False) -> None:
+    """Append staged entries of feed pages loaded after the staging table's mark.
+
+    By default a value of the wrong JSON type is staged as NULL. With
+    ``strict`` the batch is refused (nothing is written) when any entry holds
+    such a value; the error names the first one found.
+    """
+    def transform(batch: DataFrame) -> DataFrame:
+        if strict:
+            from feedstar.plans.audit import strict_cast_failures
+            bad = strict_cast_failures(batch).limit(1).collect()
+            if bad:
+                b = bad[0]
+                raise StrictCastError(f"{b.source_file} entry {b.pos}: {b.field} = {b.raw_value!r}")
+        return _rebalanced_by_day(models.stg_movies(batch, prefix, with_lineage=True))
+
+    incremental.append_increment(spark, raw, wh.path("stg_movies"), transform, partition_by=["load_date"])
 
 
 def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = "feed") -> bool:

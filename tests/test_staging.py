@@ -119,3 +119,16 @@ def test_high_water_marks_of_empty_and_filled_tables(spark):
     got = {r.table_name: (str(r.mark) if r.mark else None, r.n_rows, r.n_at_mark) for r in
            incremental.high_water_marks({"filled": filled, "empty": filled.where("false")}).collect()}
     assert got == {"filled": ("2025-01-02 00:00:00", 3, 2), "empty": (None, 0, 0)}
+
+
+def test_strict_staging_refuses_a_bad_batch(spark, workdir):
+    import pytest
+    good = raw_feed(spark, [(page_json([entry(1)]), K1, "2025-01-01 06:00:00")])
+    bad = raw_feed(spark, [(page_json([entry(2, date="")]), K2, "2025-01-02 06:00:00")])
+    wh = build.Warehouse(workdir)
+    build.build_stg_movies(spark, good, wh, strict=True)
+    with pytest.raises(build.StrictCastError, match="release_date"):
+        build.build_stg_movies(spark, good.unionByName(bad), wh, strict=True)
+    assert build.read_stg_movies(spark, wh).count() == 1
+    build.build_stg_movies(spark, good.unionByName(bad), wh)          # lenient: the empty date is NULL
+    assert [r.release_date for r in build.read_stg_movies(spark, wh).where("movie_id = 2").collect()] == [None]
