@@ -111,3 +111,25 @@ def test_single_snapshot_runs(spark):
                     (2, "C", "2025-01-02", None), (3, None, "2025-01-02", None)]
     again = history.snapshot(second, changed, "genre_id", "genre_name", "2025-01-02 00:00:00")
     assert sorted(again.collect(), key=str) == sorted(second.collect(), key=str)
+
+
+def test_same_lists_twice_double_staging_not_dimensions(spark):
+    text = '[{"iso_639_1": "en", "english_name": "English"}, {"iso_639_1": "fr", "english_name": "French"}]'
+    key = "references/20250101/feed_references_languages_20250101.json"
+    once = raw_lookup(spark, [(text, key, "2025-01-01 00:00:00")], "raw_languages")
+    twice = raw_lookup(spark, [(text, key, "2025-01-01 00:00:00"), (text, key, "2025-01-02 00:00:00")], "raw_languages")
+    assert models.stg_languages(twice).count() == 2 * models.stg_languages(once).count()
+    assert sorted(models.dim_languages(models.stg_languages(twice)).collect()) == sorted(
+        models.dim_languages(models.stg_languages(once)).collect())
+
+
+def test_enrichment_keeps_unknown_keys(spark):
+    fact = spark.createDataFrame(
+        [(1, "t", None, "en", "en_us", 1.0, 5.0, 1, 1), (2, "u", None, "EN", "en_us", 1.0, 5.0, 1, 99),
+         (3, "v", None, None, "en_us", 1.0, 5.0, 1, None)],
+        "movie_id long, title string, release_date date, language_code string, file_locale string, "
+        "popularity double, vote_average double, vote_count long, genre_id long")
+    dim_g = spark.createDataFrame([(1, "Action")], "genre_id long, genre_name string")
+    dim_l = spark.createDataFrame([("en", "English")], "language_iso_code string, language_name string")
+    got = sorted((r.movie_id, r.genre_name, r.language_name) for r in models.star_enrich(fact, dim_g, dim_l).collect())
+    assert got == [(1, "Action", "English"), (2, None, None), (3, None, None)]
