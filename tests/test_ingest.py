@@ -62,6 +62,9 @@ def test_loads_once_and_quarantines(spark, workdir):
     pending = landing.load_once(changed, {"genre_lists": store.read(spark, "genre_lists")}).collect()
     assert [(r.object_key.split("/")[-1], r.reason) for r in pending] == [
         ("feed_references_genres_20250129.json", "changed")]
+    loaded = {r.raw_table: r.loaded for r in ingest.run_loads(spark, changed, store, "2025-01-31 06:00:00").collect()}
+    assert loaded == {"feed_pages": 0, "genre_lists": 1, "language_lists": 0}
+    assert store.read(spark, "genre_lists").count() == 2
 
 
 def test_document_scan_and_malformed(spark):
