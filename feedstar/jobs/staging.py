@@ -29,22 +29,27 @@ def fact_movies_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of each feed key's latest loaded document, typed, with page and position."""
     return entries(spark, folder).select(*models.LATEST_ENTRY_COLUMNS)
 
 
 def flatten_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every results element of every raw page row, with position, page and lineage."""
     return flatten.flatten_feed_entries(feed(spark, folder))
 
 
 def flatten_genre_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every loaded genre list, ungrouped."""
     return flatten.flatten_genre_list(raw(spark, folder, tables.RAW_GENRES))
 
 
 def flatten_language_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every loaded root-array language list, ungrouped."""
     return flatten.flatten_language_list(raw(spark, folder, tables.RAW_LANGUAGES))
 
 
 def path_locale_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Locale, ranking date and page number parsed from each distinct feed key."""
     keys = feed(spark, folder).select("source_file").where(F.col("source_file").isNotNull()).distinct()
     key = F.col("source_file")
     return keys.select("source_file", P.path_locale(key).alias("file_locale"),
@@ -52,18 +57,21 @@ def path_locale_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the genre lists incrementally into a fresh table and return it."""
     wh = fresh_warehouse(spark, "stg_genres")
     build.build_stg_genres(spark, raw(spark, folder, tables.RAW_GENRES), wh)
     return wh.read(spark, "stg_genres").select("genre_id", "genre_name", "ingestion_ts")
 
 
 def stg_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the language lists incrementally into a fresh table and return it."""
     wh = fresh_warehouse(spark, "stg_languages")
     build.build_stg_languages(spark, raw(spark, folder, tables.RAW_LANGUAGES), wh)
     return wh.read(spark, "stg_languages").select("language_iso_code", "language_name", "ingestion_ts")
 
 
 def latest_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last load time, and number of loads, per (genre id, name)."""
     return models.latest_seen(raw(spark, folder, tables.RAW_GENRES))
 
 
@@ -79,22 +87,26 @@ def _history(spark: SparkSession, folder: str, kind: str) -> tuple[build.Warehou
 
 
 def snap_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of genre names after one snapshot run per genre list load."""
     wh, name = _history(spark, folder, "genres")
     return wh.read(spark, name).select("genre_id", "genre_name", *models.SNAP_COLUMNS)
 
 
 def snap_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of language names after one snapshot run per language list load."""
     wh, name = _history(spark, folder, "languages")
     return wh.read(spark, name).select("language_iso_code", "language_name", *models.SNAP_COLUMNS)
 
 
 def dim_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Current genre names: the open versions of the genre history."""
     wh, name = _history(spark, folder, "genres")
     tables.overwrite(models.dim_from_history(wh.read(spark, name), "genre_id", "genre_name"), wh.path("dim_genres"))
     return wh.read(spark, "dim_genres")
 
 
 def dim_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest staged English name per language code."""
     wh = fresh_warehouse(spark, "dim_languages")
     build.build_stg_languages(spark, raw(spark, folder, tables.RAW_LANGUAGES), wh)
     tables.overwrite(models.dim_languages(wh.read(spark, "stg_languages")), wh.path("dim_languages"))
@@ -102,16 +114,19 @@ def dim_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre id: versions, changes, first start, current and distinct names."""
     wh, name = _history(spark, folder, "genres")
     return models.history_changes(wh.read(spark, name), "genre_id", "genre_name")
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest load time and row counts of each raw table."""
     return incremental.high_water_marks({name: raw(spark, folder, name)
                                          for name in (tables.RAW_FEED, tables.RAW_GENRES, tables.RAW_LANGUAGES)})
 
 
 def high_water_filter(spark: SparkSession, folder: str, mark: str | None = "2025-01-20 00:00:00") -> DataFrame:
+    """Raw feed rows loaded strictly after ``mark`` (all rows when it is None)."""
     return incremental.high_water_filter(feed(spark, folder), mark)
 
 
@@ -128,18 +143,21 @@ def stg_movies_backfill(spark: SparkSession, folder: str, from_ts: str = "2024-1
 
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model from empty in a fresh warehouse; returns row counts per table."""
     wh = fresh_warehouse(spark, "star")
     return build.star_schema_build(spark, feed(spark, folder), raw(spark, folder, tables.RAW_GENRES),
                                    raw(spark, folder, tables.RAW_LANGUAGES), wh)
 
 
 def star_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with genre and language names from the dimensions."""
     wh = built_warehouse(spark, folder, "enrich")
     return models.star_enrich(wh.read(spark, "fact_movies_genres").select(*models.FACT_COLUMNS),
                               wh.read(spark, "dim_genres"), wh.read(spark, "dim_languages"))
 
 
 def fact_genres_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged entries' genres labelled with the genre name current at load time."""
     wh = built_warehouse(spark, folder, "as_of")
     stg = wh.read(spark, "stg_movies")
     rows = stg.select("movie_id", "file_locale", "file_ranking_date", "ingestion_ts",
@@ -151,6 +169,7 @@ def fact_genres_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_list_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres added, removed or renamed at each genre list load."""
     lists = raw(spark, folder, tables.RAW_GENRES)
     return models.list_diff(flatten.flatten_genre_list(lists), lists, "genre_id", "genre_name")
 
