@@ -25,114 +25,140 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_entry_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry's position in its day's locale feed."""
     return A.feed_entry_ranks(entries(spark, folder))
 
 
 def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Best rank per movie, locale and date against the previous listed date."""
     return A.rank_movement(A.feed_entry_ranks(entries(spark, folder)))
 
 
 def genre_rank_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Position-weighted share of each genre in the top 20 of each list."""
     return A.genre_rank_share(A.feed_entry_ranks(entries(spark, folder), extra=["genre_ids"]))
 
 
 def daily_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and distinct movies per ranking date, locale and genre."""
     return A.daily_genre_counts(entries(spark, folder))
 
 
 def genre_popularity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries, popularity and vote statistics per locale and genre."""
     dim_g, _ = current_dims(spark, folder)
     return A.genre_popularity_stats(entries(spark, folder), dim_g)
 
 
 def movie_trend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Days, locales, lists, first/last date and best rank per movie."""
     return A.movie_trend_summary(A.feed_entry_ranks(entries(spark, folder)))
 
 
 def top_movies_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most popular distinct movies per ranking date and locale."""
     return A.top_movies_per_day(entries(spark, folder))
 
 
 def locale_overlap_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies in each and in both locales, per date and locale pair."""
     return A.locale_overlap_by_day(entries(spark, folder))
 
 
 def title_localization(spark: SparkSession, folder: str) -> DataFrame:
+    """Per locale: movies shared with en_us on a day and how many differ in title."""
     return A.title_localization(entries(spark, folder))
 
 
 def vote_count_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote count change between consecutive listed dates per movie and locale."""
     return A.vote_count_growth(entries(spark, folder))
 
 
 def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct movies per pair of genres listed together."""
     return A.genre_cooccurrence(entries(spark, folder))
 
 
 def language_genre_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct movies per original language and genre, with the language name."""
     _, dim_l = current_dims(spark, folder)
     return A.language_genre_matrix(entries(spark, folder), dim_l)
 
 
 def new_entrants(spark: SparkSession, folder: str) -> DataFrame:
+    """First listed date per locale and movie, and later listed dates."""
     return A.new_entrants(entries(spark, folder))
 
 
 def trend_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive listed dates per movie and locale."""
     return A.trend_streaks(entries(spark, folder))
 
 
 def release_to_trend_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per locale by days from release to first trending."""
     return A.release_to_trend_lag(entries(spark, folder))
 
 
 def popularity_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies whose popularity differs between locales on one date."""
     return A.popularity_disagreements(entries(spark, folder))
 
 
 def language_share_by_locale(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of listed movies per original language, per date and locale."""
     _, dim_l = current_dims(spark, folder)
     return A.language_share_by_locale(entries(spark, folder), dim_l)
 
 
 def movie_titles_by_locale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's latest title and overview presence per locale."""
     return A.movie_titles_by_locale(entries(spark, folder))
 
 
 def weekly_genre_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly genre share of entries per locale, with the change from the week before."""
     return A.weekly_genre_share(entries(spark, folder))
 
 
 def missing_overviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per locale: distinct movies lacking any non-empty overview."""
     return A.missing_overviews(entries(spark, folder))
 
 
 def duplicate_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies listed in two or more page files of one date and locale."""
     return A.duplicate_feed_entries(staged(spark, folder))
 
 
 def unused_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Current genres carried by no staged entry."""
     dim_g, _ = current_dims(spark, folder)
     return A.unused_genres(dim_g, staged(spark, folder))
 
 
 def orphan_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact genre ids no genre dimension row knows."""
     dim_g, _ = current_dims(spark, folder)
     return A.orphan_genre_ids(models.fact_movies_genres(staged(spark, folder)), dim_g)
 
 
 def orphan_language_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged language codes with no exactly equal dimension code."""
     _, dim_l = current_dims(spark, folder)
     return A.orphan_language_codes(staged(spark, folder), dim_l)
 
 
 def language_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """English language names held by two or more codes."""
     _, dim_l = current_dims(spark, folder)
     return A.language_name_collisions(dim_l)
 
 
 def locale_comparison(spark: SparkSession, folder: str, locale_a: str = "en_us",
                       locale_b: str = "pt_br") -> DataFrame:
+    """Per genre: distinct movies in each of two locales and in both."""
     dim_g, dim_l = current_dims(spark, folder)
     enriched = models.star_enrich(models.fact_movies_genres(staged(spark, folder)), dim_g, dim_l)
     return A.locale_comparison(enriched, locale_a, locale_b)

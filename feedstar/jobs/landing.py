@@ -13,26 +13,32 @@ from feedstar.sources import landing, tables
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing listing table."""
     return raw(spark, folder, tables.LANDING)
 
 
 def path_pattern_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed objects routed to raw tables by whole-key patterns."""
     return landing.path_pattern_scan(listing(spark, folder))
 
 
 def document_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed .json object: the type of its single document and its root items."""
     return landing.document_scan(listing(spark, folder))
 
 
 def malformed_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed .json objects that are not exactly one JSON document, with the problem."""
     return landing.malformed_files(listing(spark, folder))
 
 
 def reference_landing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup objects with their parsed name and date and the key the loads look for."""
     return landing.reference_landing_keys(listing(spark, folder))
 
 
 def load_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching landed objects still to load, new or changed."""
     return landing.load_once(listing(spark, folder), {name: raw(spark, folder, name) for name in ingest.RAW_TABLES})
 
 
@@ -47,23 +53,28 @@ def _load_one(spark: SparkSession, folder: str, name: str, run_ts: str) -> DataF
 
 
 def load_feed_pages(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Load landed feed pages into a raw table based on the given one; returns the rows loaded."""
     return _load_one(spark, folder, "feed_pages", run_ts)
 
 
 def load_genre_lists(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Load landed genre lists; returns the rows loaded."""
     return _load_one(spark, folder, "genre_lists", run_ts)
 
 
 def load_language_lists(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Load landed language lists; returns the rows loaded."""
     return _load_one(spark, folder, "language_lists", run_ts)
 
 
 def load_run_report(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Run the three loads once; returns matched, skipped, rejected and loaded per table."""
     store = _store(spark, folder, "load_run")
     return ingest.run_loads(spark, listing(spark, folder), store, run_ts)
 
 
 def daily_run(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Load, build and check in a fresh store; returns the check report."""
     root = scratch_dir(spark, "daily")
     store = ingest.RawStore(root, base=folder)
     wh = build.Warehouse(os.path.join(root, "models"))
