@@ -11,52 +11,91 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.llm.storage import Workspace
-from feedstar.llm.words import split_words
+from feedstar.llm.words import NOT_LETTERS, Words, gap_table, hash_ranges, split_words
 
 END_OF_TEXT = 1
 #: Lengths are rounded up to multiples of this many ids in the histogram.
 STEP = 8
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 600_000
 
 
 class WordTokens:
-    """Token ids of words, found once for each distinct word and kept for a bounded number of words."""
+    """Token ids of words, found once for each distinct word and kept for a bounded number of words.
+
+    If the tokenizer ignores case and splits punctuation off, words are looked up in lower case
+    and without a closing mark, so far fewer are distinct.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        whole, parts = self._encode(["Ab.", "ZEBRA,", "QuickLy!", "ab", ".", "zebra", ",", "quickly", "!"]), []
+        for i in (3, 5, 7):
+            parts.append(whole[i] + whole[i + 1])
+        self.plain = whole[:3] == parts
         self.forget()
 
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.ids, self.ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-
-    def of(self, words) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a slice of texts, and how many each word has."""
-        if len(self.place) > _KNOWN_WORDS:
-            self.forget()
-        hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        at = [self.place.get(h, -1) for h in hashes.tolist()]
-        new = [i for i, x in enumerate(at) if x < 0]
-        if new:
-            texts = [words.data[words.starts[i]:words.ends[i]].tobytes().decode() for i in first[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            for i in new:
-                at[i] = self.place[int(hashes[i])] = len(self.place)
-            self.ids = [np.concatenate([*self.ids, *(np.array(x, np.int32) for x in found)])]
-            self.ends = [np.r_[self.ends[0], self.ends[0][-1] + np.cumsum([len(x) for x in found])]]
-        word = np.array(at, np.int64)[inverse]
-        ids, ends = self.ids[0], self.ends[0]
-        count = ends[word + 1] - ends[word]
-        return ids[np.repeat(ends[word] - np.cumsum(count) + count, count) + np.arange(count.sum())], count
+        self.ids, self.ends, self.used = np.empty(1 << 20, np.int32), np.zeros(_KNOWN_WORDS * 2, np.int64), 0
+
+    def _add(self, hashes: list[int], texts: list[str]) -> None:
+        found = self._encode(texts)
+        known = len(self.place)
+        ends = self.used + np.cumsum([len(x) for x in found])
+        if known + len(found) >= len(self.ends):
+            self.ends = np.r_[self.ends, np.zeros(len(self.ends) + len(found), np.int64)]
+        if ends[-1] > len(self.ids):
+            self.ids = np.r_[self.ids, np.empty(max(len(self.ids), ends[-1]), np.int32)]
+        self.ids[self.used:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, ends[-1] - self.used)
+        self.ends[known + 1:known + 1 + len(found)] = ends
+        self.place.update(zip(hashes, range(known, known + len(found))))
+        self.used = int(ends[-1])
+
+    def of(self, column: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+        """Slices of texts, with all their ids and the range of ids of each text."""
+        marked = pc.any(pc.match_substring(column, "<|")).as_py()  # special tokens are case-sensitive
+        for words in split_words(column, fold=self.plain and not marked):
+            if len(self.place) > _KNOWN_WORDS:
+                self.forget()
+            starts, ends, all_hashes, bounds = words.starts, words.ends, words.hashes, words.bounds
+            if self.plain and len(ends):
+                closed = np.flatnonzero(_MARKS[words.data[ends - 1]] & _LETTERS[words.data[np.maximum(ends - 2, starts)]])
+                cut = ends[closed] - 1
+                ends = ends.copy()
+                ends[closed] = cut
+                starts, ends = np.insert(starts, closed + 1, cut), np.insert(ends, closed + 1, cut + 1)
+                all_hashes = hash_ranges(words.data, starts, ends)
+                bounds = bounds + np.searchsorted(closed, bounds)
+            hashes, first, inverse = np.unique(all_hashes, return_index=True, return_inverse=True)
+            names = hashes.tolist()
+            new = [i for i, h in enumerate(names) if h not in self.place]
+            if new:
+                data = words.data.tobytes()
+                self._add([names[i] for i in new], [data[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]])])
+            word = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))[inverse]
+            low = self.ends[word]
+            count = self.ends[word + 1] - low
+            after = np.cumsum(count)
+            ids = self.ids[np.repeat(low - after + count, count) + np.arange(count.sum())]
+            yield words, ids, np.r_[0, after][bounds]
+
+
+_MARKS, _LETTERS = gap_table(b".,!?;:"), ~NOT_LETTERS
+_LETTERS[128:] = False
 
 
 def _piece_rows(tokenizer: str, size: int):
@@ -64,9 +103,7 @@ def _piece_rows(tokenizer: str, size: int):
         known, part, number = WordTokens(tokenizer), TaskContext.get().partitionId(), 0
         ranks = np.zeros(-(-size // STEP) + 1, np.int64)
         for batch in batches:
-            for words in split_words(batch["text"]):
-                ids, count = known.of(words)
-                ends = np.r_[0, np.cumsum(count)][words.bounds]
+            for words, ids, ends in known.of(batch["text"]):
                 ids = np.insert(ids, ends[1:], END_OF_TEXT)
                 begins = ends + np.arange(len(ends))
                 total = np.diff(begins)
@@ -128,7 +165,7 @@ def plan_patterns(demand: np.ndarray, room: int, gap: float = 1e-3) -> list[tupl
     need = demand[sizes].astype(float)
     basis = np.diag(room // sizes).astype(float)
     inverse, changes = np.diag(1 / np.diag(basis)), 0
-    while True:
+    for _ in range(20 * len(sizes)):  # any basis gives valid patterns, so a stalled search may end here
         used = inverse @ need
         if used.sum() <= (1 + gap) * (need @ sizes) / room:
             break
@@ -136,7 +173,7 @@ def plan_patterns(demand: np.ndarray, room: int, gap: float = 1e-3) -> list[tupl
         if value <= 1 + gap:
             break
         step = inverse @ pattern
-        ratio = np.where(step > 1e-9, np.maximum(used, 0) / np.where(step > 1e-9, step, 1), np.inf)
+        ratio = np.where(step > 1e-7, np.maximum(used, 0) / np.where(step > 1e-7, step, 1), np.inf)
         out = int(ratio.argmin())
         basis[:, out] = pattern
         changes += 1

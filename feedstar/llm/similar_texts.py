@@ -26,7 +26,6 @@ from feedstar.llm.storage import Workspace
 from feedstar.llm.words import mix, ngram_hashes, split_words
 
 COUNT_BITS, COUNT_PARTS = 18, 1024
-_ORDERS = 4
 
 
 def text_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,6 +118,15 @@ def _linked(percent: int):
     return rows
 
 
+def _likely(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Positional filter over all prefix n-grams that two sets share: those found and all that may follow the last."""
+    a, b = (shared.select(F.col("node").alias(x), "gram", F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}")) for x in "ab")
+    common = pairs.join(a, "a").join(b, ["b", "gram"]).groupBy("a", "b").agg(
+        F.count("*").alias("found"), *[F.max(c).alias(c) for c in ("n_a", "n_b", "at_a", "at_b")])
+    most = F.col("found") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
+    return common.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _possible(percent: int, a: str, b: str) -> Column:
     """Length and positional filter for two sets with a common n-gram at known places in their order."""
     n_a, n_b, at_a, at_b = (F.col(x) for x in (f"{a}.n", f"{b}.n", f"{a}.at", f"{b}.at"))
@@ -150,24 +158,31 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     sets = work.save(texts.mapInArrow(_prefix_rows(n, percent, weight),
                                       f"id {id_type}, key bigint, n_shingles bigint, node bigint, prefix array<bigint>"), "sets")
     same = Window.partitionBy("gram")
-    leader = F.struct(F.xxhash64("node", F.col("gram") % _ORDERS).alias("draw"), "node", "n", "at")
+    leader = F.struct(F.xxhash64("node").alias("draw"), "node", "n", "at")
     shared = work.save(
         sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
         .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "leader": F.min(leader).over(same)})
         .where("low <> high").select("gram", "node", "n", "at", "leader").distinct(), "shared")
 
-    wanted = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
-    grams = work.save(texts.join(wanted, "key").select("node", "text").mapInArrow(
-        _set_rows(n), "node bigint, grams binary").dropDuplicates(["node"]), "grams")
+    labels = work.save(sets.select("id", "key", "n_shingles", "node"), "labels")
+    work.drop("sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Pairs that are linked. Sets are read again only for pairs that pass the positional filter."""
+        pairs = work.save(_likely(pairs, shared, percent), f"{name}-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = labels.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
+        grams = work.save(texts.join(wanted, "key").select("node", "text").mapInArrow(
+            _set_rows(n), "node bigint, grams binary").dropDuplicates(["node"]), f"{name}-grams")
         sides = [grams.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
-        return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
-            _linked(percent), "a bigint, b bigint")
+        links = work.save(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+            _linked(percent), "a bigint, b bigint"), f"{name}-links")
+        work.drop(f"{name}-grams")
+        return links
 
     met = work.save(_pairs(shared.select(F.struct("node", "n", "at").alias("x"), "leader")
                            .where("x.node <> leader.node").where(_possible(percent, "x", "leader")), "x", "leader"), "met")
-    links = work.save(verified(met), "links")
+    links = verified(met, "first")
     groups = connected_components(links, work)
     rows = work.save(shared.drop("leader").join(groups, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")), "rows")
@@ -178,10 +193,10 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     outside = rows.join(largest, "gram").where("component <> largest")
     apart = outside.alias("x").join(rows.alias("y"), "gram").where(
         (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y"))
-    more = work.save(verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti")), "more")
+    more = verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti"), "second")
     groups = connected_components(links.unionByName(more), work)
 
-    labels = sets.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    labels = labels.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = labels.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return labels.join(smallest, "component", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
