@@ -164,25 +164,25 @@ def plan_patterns(demand: np.ndarray, room: int, gap: float = 1e-3) -> list[tupl
         return []
     need = demand[sizes].astype(float)
     basis = np.diag(room // sizes).astype(float)
-    inverse, changes = np.diag(1 / np.diag(basis)), 0
+    inverse, used = np.diag(1 / np.diag(basis)), need / np.diag(basis)
     for _ in range(20 * len(sizes)):  # any basis gives valid patterns, so a stalled search may end here
-        used = inverse @ need
         if used.sum() <= (1 + gap) * (need @ sizes) / room:
             break
         value, pattern = _best_pattern(np.maximum(inverse.sum(axis=0), 0), sizes, room)
-        if value <= 1 + gap:
-            break
         step = inverse @ pattern
-        ratio = np.where(step > 1e-7, np.maximum(used, 0) / np.where(step > 1e-7, step, 1), np.inf)
+        useful = step > 1e-6
+        if value <= 1 + gap or not useful.any():
+            break
+        ratio = np.where(useful, np.maximum(used, 0) / np.where(useful, step, 1), np.inf)
         out = int(ratio.argmin())
-        basis[:, out] = pattern
-        changes += 1
-        if changes % 200:
-            row = inverse[out] / step[out]
-            inverse -= np.outer(step, row)
-            inverse[out] = row
-        else:  # start afresh before rounding errors add up
-            inverse = np.linalg.inv(basis)
+        row = inverse[out] / step[out]
+        changed = inverse - np.outer(step, row)
+        changed[out] = row
+        used = changed @ need
+        if not np.allclose(basis @ used + (pattern - basis[:, out]) * used[out], need, atol=0.5):
+            used = inverse @ need  # rounding errors have added up: keep the last sound basis
+            break
+        inverse, basis[:, out] = changed, pattern
     left, plan = demand[sizes].astype(np.int64), []
 
     def use(pattern: np.ndarray, times: int) -> None:
