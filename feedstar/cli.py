@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import os
+from datetime import datetime, timezone
 
 from feedstar.plans import build, ingest
 from feedstar.session import build_session
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--landing", required=True, help="landing folder (bucket root)")
     daily.add_argument("--store", required=True, help="folder holding the raw tables and models")
     daily.add_argument("--base", default=None, help="optional folder of earlier raw tables (Parquet)")
-    daily.add_argument("--run-ts", default=ingest.DEFAULT_RUN_TS, help="load time of this run")
+    daily.add_argument("--run-ts", default=None, help="load time of this run in UTC (default: now)")
     job = sub.add_parser("job", help="run one named job over a folder of raw tables")
     job.add_argument("name")
     job.add_argument("--raw", required=True, help="folder of raw tables as Parquet")
@@ -49,9 +50,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "daily-run":
+        run_ts = args.run_ts or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         store = ingest.RawStore(args.store, base=args.base)
         wh = build.Warehouse(os.path.join(args.store, "models"))
-        report = ingest.daily_run(spark, landing.list_folder(spark, args.landing), store, wh, args.run_ts)
+        report = ingest.daily_run(spark, landing.list_folder(spark, args.landing), store, wh, run_ts)
         report.show(30, truncate=False)
     else:
         find_job(args.name)(spark, args.raw).write.mode("overwrite").parquet(args.out)

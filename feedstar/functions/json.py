@@ -160,13 +160,16 @@ def single_document(text: Column) -> Column:
 
     Jackson's array reader is run on ``[text]`` and its object reader on
     ``{"k": text}``; each rejects trailing or missing content that the other
-    might let through, so both must see exactly one value. Repeated object
-    names are allowed, as in the JSON grammar.
+    might let through, so both must see exactly one value. Both also accept
+    single quotes and raw line breaks in strings, which the variant parser
+    rejects, as it does bytes that are not UTF-8 text. Repeated object names are
+    allowed, as in the JSON grammar, given ``spark.sql.variant.allowDuplicateKeys``.
     """
     t = _col(text)
     in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
     in_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), t, F.lit("}"))))
-    return F.coalesce((in_array == 1) & (in_object == 1), F.lit(False))
+    strict = F.is_valid_utf8(t) & F.try_parse_json(t).isNotNull()
+    return F.coalesce((in_array == 1) & (in_object == 1) & strict, F.lit(False))
 
 
 def blank(text: Column) -> Column:

@@ -48,7 +48,7 @@ def _store(spark: SparkSession, folder: str, name: str) -> ingest.RawStore:
 
 def _load_one(spark: SparkSession, folder: str, name: str, run_ts: str) -> DataFrame:
     store = _store(spark, folder, f"load_{name}")
-    ingest.run_loads(spark, listing(spark, folder), store, run_ts)
+    ingest.run_loads(spark, listing(spark, folder), store, run_ts, [name])
     return ingest.loaded_rows(spark, store, name, run_ts)
 
 

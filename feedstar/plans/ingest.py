@@ -60,23 +60,23 @@ class RawStore:
 
 
 def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
-              run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Load new or changed landed files into all raw tables; returns the per-table report.
+              run_ts: str = DEFAULT_RUN_TS, names: list[str] | None = None) -> DataFrame:
+    """Load new or changed landed files into the raw tables (or those named); returns the per-table report.
 
-    All three tables are classified in one pass and the decision is
+    All tables are classified in one pass and the decision is
     checkpointed before anything is appended (appending changes what
     "already loaded" means). Rejected objects go to one quarantine table.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     parts = [landing.classify(listing, store.read(spark, name), name).withColumn("raw_table", F.lit(name))
-             for name in RAW_TABLES]
+             for name in names or RAW_TABLES]
     classified = parts[0]
     for p in parts[1:]:
         classified = classified.unionByName(p)
     classified = classified.checkpoint(eager=True)
-    counts = landing.report(classified, RAW_TABLES).checkpoint(eager=True)
+    counts = landing.report(classified, names or RAW_TABLES).checkpoint(eager=True)
     by_table = {r.raw_table: r for r in counts.collect()}
-    for name in RAW_TABLES:
+    for name in names or RAW_TABLES:
         if by_table[name].loaded:
             rows = landing.rows_to_load(classified.where(F.col("raw_table") == name), name, ts)
             tables.append(rows, store.appended_path(name), partition_by=["load_date"])

@@ -10,9 +10,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so TIMESTAMP_NTZ round trips are exact,
+# documents that repeat a key name stay readable (the last value counts),
 # adaptive execution for runtime coalescing and skew handling, no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -105,10 +105,14 @@ def feed_requests(spark: SparkSession, locales: list[str], pages: int, url: str,
                   prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
     """One request row per (locale, page 1..pages) with its landing key; ``day`` is yyyyMMdd."""
     loc = spark.createDataFrame([(x,) for x in locales], "language string")
-    req = loc.select("language", F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page"))
+    return page_requests(loc.select("language", F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page")), url, day, prefix)
+
+
+def page_requests(pages: DataFrame, url: str, day: str, prefix: str = P.DEFAULT_PREFIX) -> DataFrame:
+    """One request row per (language, page) row, where locales differ in their number of pages."""
     locale = P.normalize_locale(F.col("language"))
     ranking_date = F.to_date(F.lit(day), "yyyyMMdd")
-    return req.select(F.lit(url).alias("url"),
+    return pages.select(F.lit(url).alias("url"),
                       F.to_json(F.create_map(F.lit("language"), F.col("language"), F.lit("page"),
                                              F.col("page").cast("string"))).alias("params"),
                       P.feed_key(locale, ranking_date, F.col("page"), prefix).alias("key"),

@@ -34,7 +34,7 @@ TEXT_COLUMN = {"feed_pages": "raw_movies", "genre_lists": "raw_genres", "languag
 
 def whole_match(key: Column, pattern: str) -> Column:
     """True when ``pattern`` matches the entire key (case-sensitive, dot-all)."""
-    return key.rlike(f"(?s)^(?:{pattern})$")
+    return key.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
 def content_sha(text: Column) -> Column:
@@ -57,7 +57,7 @@ def list_folder(spark: SparkSession, base: str) -> DataFrame:
                         F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
                         .alias("last_modified"),
                         F.col("length").alias("size_bytes"),
-                        F.decode("content", "UTF-8").alias("body"))
+                        F.col("content").cast("string").alias("body"))
 
 
 def _regex_escape(text: str) -> str:

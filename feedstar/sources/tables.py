@@ -22,7 +22,11 @@ RAW_TEXT_COLUMN = {RAW_FEED: "raw_movies", RAW_GENRES: "raw_genres", RAW_LANGUAG
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table stored as ``{folder}/{name}.parquet``."""
+    """A raw table stored as ``{folder}/{name}.parquet``.
+
+    Also lets the session parse documents that repeat a key name, since callers may bring their own session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
@@ -32,6 +36,14 @@ def _jvm_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name pattern that stream a raw table, be it one file or a folder of part files."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    path = os.path.join(folder, f"{name}.parquet")
+    p, fs = _jvm_path(spark, path)
+    return (path, None) if fs.getFileStatus(p).isDirectory() else (folder, f"{name}.parquet")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed Parquet table is at ``path``."""
     p, fs = _jvm_path(spark, path)

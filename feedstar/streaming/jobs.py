@@ -72,6 +72,7 @@ def load_feed_stream(spark: SparkSession, listing_folder: str, store, checkpoint
             current = current.where(F.col("stream_batch").isNull() | (F.col("stream_batch") != batch_id))
         classified = landing.classify(batch, current, "feed_pages")
         rows = (landing.rows_to_load(classified, "feed_pages", ts).drop("load_date")
+                .dropDuplicates(["source_file", "content_sha"])
                 .withColumn("stream_batch", F.lit(batch_id)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stream_batch").parquet(out_root))
