@@ -110,6 +110,8 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
     for _ in range(epochs):
         order = draw.permutation(len(texts))
         for some in np.split(order, range(batch, len(order), batch)):
+            if not len(some):
+                continue
             rows = np.concatenate([texts[i] for i in some])
             bounds = np.r_[0, np.cumsum([len(texts[i]) for i in some])]
             if not len(rows):
