@@ -7,12 +7,14 @@ suffix filters discard most pairs; each remaining pair is verified once, exactly
 
 Equal sets are one node. Links are found in two steps, so that a large group of
 alike texts costs in proportion to its size: each set first meets one leader per
-shared n-gram, which joins most groups. Then every pair that shares an n-gram but
-is not yet in one group is compared, so no link between groups is lost.
+shared n-gram and size class, which joins most groups. Then every pair that shares an n-gram but
+is not yet in one group is compared, so no link between groups is lost. Small
+signatures rule out most of these pairs before they leave the join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ from feedstar.llm.storage import Workspace
 from feedstar.llm.words import mix, ngram_hashes, split_words
 
 COUNT_BITS, COUNT_PARTS = 18, 1024
+#: 64-bit words in a set's signature, whose bits tell if an odd number of n-grams fall on them.
+SIGNATURE_WORDS = 8
 
 
 def text_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,19 +73,23 @@ def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
 def _prefix_rows(n: int, percent: int, weight: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, ids, prefixes = [], [], []
+            size, ids, prefixes, signatures = [], [], [], [np.empty(0, np.int64)]
             for _, grams in text_sets(batch["text"], n):
                 order = (weight[grams >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
                 m = len(grams)
                 length = m - -(-percent * m // 100) + 1 if m else 0
                 prefixes.append(grams[np.argsort(order, kind="stable")[:length]].view(np.int64))
+                bits = np.bincount((grams % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64), minlength=64 * SIGNATURE_WORDS)
+                signatures.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
                 size.append(m)
                 ids.append(mix(mix(grams + np.uint64(m)).sum(keepdims=True)).view(np.int64)[0] if m else None)
             ends = np.r_[0, np.cumsum([len(x) for x in prefixes])].astype(np.int32)
             grams = pa.array(np.concatenate(prefixes or [np.empty(0, np.int64)]))
+            places = pa.array(np.arange(len(size) + 1, dtype=np.int32) * SIGNATURE_WORDS)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["key"], pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), grams)],
-                ["id", "key", "n_shingles", "node", "prefix"])
+                [batch["id"], batch["key"], pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), grams),
+                 pa.ListArray.from_arrays(places, pa.array(np.concatenate(signatures)))],
+                ["id", "key", "n_shingles", "node", "prefix", "signature"])
     return rows
 
 
@@ -135,6 +143,12 @@ def _possible(percent: int, a: str, b: str) -> Column:
             & ((100 + percent) * most >= percent * (n_a + n_b)))
 
 
+def _close(percent: int, a: str, b: str) -> Column:
+    """Suffix filter on signatures: each differing bit stands for at least one n-gram that only one set has."""
+    differing = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(SIGNATURE_WORDS))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _pairs(joined: DataFrame, a: str, b: str) -> DataFrame:
     a, b = F.col(f"{a}.node"), F.col(f"{b}.node")
     return joined.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
@@ -156,15 +170,20 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     id_type = texts.schema["id"].dataType.simpleString()
     weight = count_ngrams(texts.select("text"), n)
     sets = work.save(texts.mapInArrow(_prefix_rows(n, percent, weight),
-                                      f"id {id_type}, key bigint, n_shingles bigint, node bigint, prefix array<bigint>"), "sets")
-    same = Window.partitionBy("gram")
-    leader = F.struct(F.xxhash64("node").alias("draw"), "node", "n", "at")
+                                      f"id {id_type}, key bigint, n_shingles bigint, node bigint, prefix array<bigint>, "
+                                      "signature array<bigint>"), "sets")
+    same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "size_class")
+    # The least altered copy of a group has the fewest rarer n-grams before a shared one, and links to most others.
+    leader = F.struct("at", F.xxhash64("node").alias("draw"), "node", "n")
     shared = work.save(
         sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
-        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "leader": F.min(leader).over(same)})
+        .withColumn("size_class", F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n"))
+        .withColumn("leader", F.min(leader).over(alike))
+        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
         .where("low <> high").select("gram", "node", "n", "at", "leader").distinct(), "shared")
 
     labels = work.save(sets.select("id", "key", "n_shingles", "node"), "labels")
+    signatures = work.save(sets.where("node is not null").select("node", "signature").distinct(), "signatures")
     work.drop("sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -184,7 +203,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
                            .where("x.node <> leader.node").where(_possible(percent, "x", "leader")), "x", "leader"), "met")
     links = verified(met, "first")
     groups = connected_components(links, work)
-    rows = work.save(shared.drop("leader").join(groups, "node", "left")
+    rows = work.save(shared.drop("leader").join(groups, "node", "left").join(signatures, "node")
                      .withColumn("component", F.coalesce("component", "node")), "rows")
     # Pairs within a group need no comparison, so one side is always outside the n-gram's largest group.
     largest = (rows.groupBy("gram", "component").count().groupBy("gram")
@@ -192,7 +211,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
                .where("groups > 1").select("gram", "largest"))
     outside = rows.join(largest, "gram").where("component <> largest")
     apart = outside.alias("x").join(rows.alias("y"), "gram").where(
-        (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y"))
+        (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y") & _close(percent, "x", "y"))
     more = verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti"), "second")
     groups = connected_components(links.unionByName(more), work)
 
