@@ -12,6 +12,7 @@ statistics. A run with nothing newer writes nothing.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,7 +129,8 @@ def replace_window(spark: SparkSession, source: DataFrame, target_path: str,
     The target is partitioned by ``day_col`` (the calendar day of ``ts``).
     Only the day partitions the window touches are rewritten (dynamic
     partition overwrite); rows of those days outside the window are carried
-    over unchanged, and other days are not touched. Returns the window's rows.
+    over unchanged, and other days are not touched. A day left without rows
+    is emptied. Returns the window's rows.
     """
     lo = F.lit(from_ts).cast("timestamp_ntz")
     hi = F.lit(to_ts).cast("timestamp_ntz")
@@ -141,6 +143,11 @@ def replace_window(spark: SparkSession, source: DataFrame, target_path: str,
         fresh = fresh.unionByName(kept.select(*fresh.columns))
     # Content depends on the table being rewritten: cut the lineage first.
     staged = fresh.checkpoint(eager=True)
+    if current is not None:
+        # A dynamic overwrite leaves a day without new rows as it was, so such days are emptied by themselves.
+        days = current.where((F.col(day_col) >= first_day) & (F.col(day_col) <= last_day)).select(day_col).distinct()
+        for row in days.join(staged.select(day_col).distinct(), day_col, "left_anti").collect():
+            tables.overwrite(current.where("false").drop(day_col), os.path.join(target_path, f"{day_col}={row[0]}"))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(target_path))
     result = spark.read.parquet(target_path)

@@ -4,7 +4,9 @@ A merge folds a batch of staged rows into a keyed table. The winner per key
 is the greatest row under a fixed ordering, which is associative and
 commutative, and the per-key load count is a sum over distinct load times;
 so merging batches in any order gives the table one merge of everything
-would. A log of merged load times makes a repeated batch a no-op.
+would. A log of merged load times makes a repeated batch a no-op. Rows and log
+are two partitions of one table and are written together, so no stop can
+leave rows without the log of what they hold.
 
 Within a batch the winner is taken with ``row_number() == 1`` (a window
 group limit: map tasks keep only their local winner, so a key present in
@@ -14,14 +16,14 @@ partial aggregate over (key, load time).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.operators.reload import latest_per_key
 from feedstar.sources import tables
 
+PART = "part"
+
 
 def merge(current: DataFrame | None, batch: DataFrame, key: str, order: list[Column],
           ts: str = "ingestion_ts", count_col: str = "n_loads") -> DataFrame:
@@ -40,17 +42,17 @@ def merge(current: DataFrame | None, batch: DataFrame, key: str, order: list[Col
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: list[Column],
            ts: str = "ingestion_ts", count_col: str = "n_loads") -> None:
     """Merge the load times of ``batch`` not merged before into the keyed table at ``path``."""
-    log_path = os.path.join(path, "_merged_loads")
-    data_path = os.path.join(path, "rows")
-    merged_log = tables.read_table(spark, log_path)
-    if merged_log is not None:
+    stored = tables.read_table(spark, path)
+    current = read(spark, path)
+    loads = batch.select(ts).distinct()
+    if stored is not None:
+        merged_log = stored.where(F.col(PART) == "loads").select(ts)
         batch = batch.join(F.broadcast(merged_log), ts, "left_anti") if _small(merged_log) else \
             batch.join(merged_log, ts, "left_anti")
-    current = tables.read_table(spark, data_path)
-    new_table = merge(current, batch, key, order, ts, count_col)
-    new_loads = batch.select(ts).distinct()
-    tables.overwrite(new_table, data_path, self_referencing=current is not None)
-    tables.append(new_loads, log_path)
+        loads = loads.union(merged_log).distinct()
+    rows = merge(current, batch, key, order, ts, count_col).withColumn(PART, F.lit("rows"))
+    both = rows.unionByName(loads.withColumn(PART, F.lit("loads")), allowMissingColumns=True)
+    tables.overwrite(both, path, self_referencing=current is not None, partition_by=[PART])
 
 
 def _small(df: DataFrame) -> bool:
@@ -59,4 +61,6 @@ def _small(df: DataFrame) -> bool:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:
-    return tables.read_table(spark, os.path.join(path, "rows"))
+    """The current row of each key, or None before the first merge."""
+    stored = tables.read_table(spark, path)
+    return None if stored is None else stored.where(F.col(PART) == "rows").drop(PART)

@@ -58,6 +58,16 @@ class RawStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def loaded(self, spark: SparkSession, name: str) -> DataFrame:
+        """Key and content hash of every loaded row; only base rows, which lack the hash, have their text read."""
+        parts = [landing.loaded_keys(tables.read_raw(spark, self.base, name), landing.TEXT_COLUMN[name])] if self.base else []
+        appended = tables.read_table(spark, self.appended_path(name))
+        if appended is not None:
+            parts.append(appended.select("source_file", "content_sha"))
+        if not parts:
+            return spark.createDataFrame([], "source_file string, content_sha string")
+        return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+
 
 def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
               run_ts: str = DEFAULT_RUN_TS, names: list[str] | None = None) -> DataFrame:
@@ -68,7 +78,7 @@ def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
     "already loaded" means). Rejected objects go to one quarantine table.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    parts = [landing.classify(listing, store.read(spark, name), name).withColumn("raw_table", F.lit(name))
+    parts = [landing.classify(listing, store.loaded(spark, name), name).withColumn("raw_table", F.lit(name))
              for name in names or RAW_TABLES]
     classified = parts[0]
     for p in parts[1:]:

@@ -16,12 +16,13 @@ import json
 import os
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.functions import paths as P
+from feedstar.sources import tables
 
 
 class FetchError(RuntimeError):
@@ -69,8 +70,7 @@ class FolderTransport:
             key = f"references/{self.day}/{self.prefix}_references_{params['name']}_{self.day}.json"
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root
-                                                    else "file://" + os.path.abspath(self.root))
+        filesystem, base = pafs.FileSystem.from_uri(self.root)
         path = f"{base.rstrip('/')}/{key}"
         if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
             return 404, json.dumps({"status_message": "not found"})
@@ -132,7 +132,10 @@ def fetch(requests: DataFrame, transport, landing_root: str, parallelism: int =
     """Run every request and land each response at its key; returns (key, size_bytes, content_sha)."""
     from feedstar.session import ship_package
     ship_package(requests.sparkSession)
-    task = _FetchTask(transport, landing_root)
+    spark = requests.sparkSession
+    if isinstance(transport, FolderTransport):
+        transport = replace(transport, root=tables.qualified(spark, transport.root))
+    task = _FetchTask(transport, tables.qualified(spark, landing_root))
     out = (requests.select("url", "params", "key").repartition(parallelism)
            .mapInPandas(task, "key string, text string, written_bytes bigint"))
     # Responses are landed before anything reuses them: materialize once.

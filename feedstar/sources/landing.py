@@ -14,7 +14,6 @@ stored ``content_sha`` column on the raw table is used when present.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedstar.functions import json as J
 from feedstar.functions import paths as P
+from feedstar.sources import tables
 
 # Whole-key patterns routing landed files to raw tables ('.' also matches '/').
 LOAD_PATTERNS = {
@@ -77,8 +77,10 @@ def path_pattern_scan(listing: DataFrame, patterns: dict[str, str] | None = None
 
 
 def loaded_keys(raw: DataFrame, text_col: str) -> DataFrame:
-    """(source_file, content_sha) of a raw table's rows."""
+    """(source_file, content_sha) of a raw table's rows; without a text column every hash must be stored."""
     # A stored hash is used when present; rows loaded without one are hashed here.
+    if text_col not in raw.columns:
+        return raw.where(F.col("source_file").isNotNull()).select("source_file", "content_sha")
     sha = content_sha(F.col(text_col))
     if "content_sha" in raw.columns:
         sha = F.coalesce(F.col("content_sha"), sha)
@@ -185,8 +187,8 @@ class FileWriter:
 
     Each file is written to a temporary name beside its target and moved into
     place, so readers never see half a file and a retried task simply writes
-    the same bytes again. ``root`` may be a local path or any URI that
-    ``pyarrow.fs`` resolves (object stores included).
+    the same bytes again. ``root`` is a full URI that ``pyarrow.fs`` resolves
+    (object stores included).
     """
 
     root: str
@@ -197,8 +199,7 @@ class FileWriter:
         import pandas as pd
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root
-                                                    else "file://" + os.path.abspath(self.root))
+        filesystem, base = pafs.FileSystem.from_uri(self.root)
         for batch in batches:
             sizes = []
             for key, text in zip(batch["key"], batch["text"]):
@@ -224,5 +225,5 @@ def write_files(files: DataFrame, root: str, key: str = "key", text: str = "text
     from feedstar.session import ship_package
     ship_package(files.sparkSession)
     rows = files.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    written = rows.mapInPandas(FileWriter(root), "key string, written_bytes bigint")
+    written = rows.mapInPandas(FileWriter(tables.qualified(files.sparkSession, root)), "key string, written_bytes bigint")
     return written.checkpoint(eager=True)

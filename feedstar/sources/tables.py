@@ -10,6 +10,7 @@ and the new version is complete before publication starts.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,13 @@ RAW_TEXT_COLUMN = {RAW_FEED: "raw_movies", RAW_GENRES: "raw_genres", RAW_LANGUAG
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table stored as ``{folder}/{name}.parquet``.
+    """A raw table stored as ``{folder}/{name}.parquet``, or as ``{folder}/{name}`` as the daily run keeps it.
 
     Also lets the session parse documents that repeat a key name, since callers may bring their own session.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    path, fs = _jvm_path(spark, os.path.join(folder, name))
+    return spark.read.parquet(os.path.join(folder, name if fs.exists(path) else f"{name}.parquet"))
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -36,6 +38,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI; without a scheme it lies on the cluster's default file system, as for Spark's readers."""
+    p, fs = _jvm_path(spark, path)
+    return re.sub(r"^file:/(?!/)", "file:///", fs.makeQualified(p).toString())
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
     """Folder and file name pattern that stream a raw table, be it one file or a folder of part files."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

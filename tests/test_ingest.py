@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from feedstar.plans import ingest, publish
-from feedstar.sources import landing
+from feedstar.sources import landing, tables
+from tests.conftest import entry, feed_key, page_json
 
 GENRES = '{"genres": [{"id": 1, "name": "Action"}]}'
 LANGS = '[{"iso_639_1": "en", "english_name": "English", "name": "English"}]'
@@ -127,3 +128,26 @@ def test_list_folder_round_trips_written_files(spark, workdir):
     routed = landing.path_pattern_scan(landing.list_folder(spark, workdir)).collect()
     assert [(r.raw_table, r.object_key) for r in routed] == [
         ("feed_pages", "movie/20250101/feed_movie_en_us_20250101_1.json")]
+
+
+def test_a_path_without_scheme_lies_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert tables.qualified(spark, "/data/x") == "file:///data/x"
+    conf.set("fs.defaultFS", "viewfs://lake/")
+    conf.set("fs.viewfs.mounttable.lake.link./data", "file:///tmp")
+    try:
+        assert tables.qualified(spark, "/data/x") == "viewfs://lake/data/x"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_loads_compare_stored_hashes_and_jobs_read_the_store(spark, workdir):
+    key = feed_key("en_us", "20250128")
+    listing = spark.createDataFrame([(key, page_json([entry(1)]))], "object_key string, body string")
+    store = ingest.RawStore(workdir)
+    assert [r.loaded for r in ingest.run_loads(spark, listing, store).collect()] == [1, 0, 0]
+    assert [r.skipped for r in ingest.run_loads(spark, listing, store).collect()] == [1, 0, 0]
+    assert store.loaded(spark, "feed_pages").columns == ["source_file", "content_sha"]
+    assert "raw_movies" not in store.loaded(spark, "feed_pages")._jdf.queryExecution().executedPlan().toString()
+    assert tables.read_raw(spark, f"{workdir}/raw", "feed_pages").count() == 1

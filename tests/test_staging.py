@@ -99,6 +99,19 @@ def test_backfill_replaces_only_the_window(spark, workdir):
     assert sorted(build.read_stg_movies(spark, wh).collect(), key=str) == before
 
 
+def test_backfill_empties_a_day_without_rows(spark, workdir):
+    raw = _sample(spark)
+    wh = build.Warehouse(workdir)
+    build.build_stg_movies(spark, raw, wh)
+    day = F.col("ingestion_ts").between("2025-01-02 00:00:00", "2025-01-02 23:59:59")
+    others = build.read_stg_movies(spark, wh).where(~day).count()
+    window = incremental.replace_window(spark, raw, wh.path("stg_movies"),
+                                        lambda b: models.stg_movies(b, with_lineage=True).where("false"),
+                                        "2025-01-02 00:00:00", "2025-01-03 00:00:00")
+    assert window.count() == 0
+    assert build.read_stg_movies(spark, wh).count() == others > 0
+
+
 def test_latest_entries_maintained_in_batches_equal_full_resolution(spark, workdir):
     docs = [page_json([entry(i), entry(i + 1)]) for i in range(6)]
     rows = [(docs[0], K1, "2025-01-01 06:00:00"), (docs[1], K2, "2025-01-01 06:00:00"),
