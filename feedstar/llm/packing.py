@@ -9,8 +9,10 @@ pieces by their rank within their length class.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,17 +34,18 @@ _KNOWN_WORDS = 600_000
 class WordTokens:
     """Token ids of words, found once for each distinct word and kept for a bounded number of words.
 
-    If the tokenizer ignores case and splits punctuation off, words are looked up in lower case
-    and without a closing mark, so far fewer are distinct.
+    If the tokenizer ignores case and always splits between a letter and a mark after it, words are
+    looked up in lower case and in these parts, so far fewer are distinct.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        whole, parts = self._encode(["Ab.", "ZEBRA,", "QuickLy!", "ab", ".", "zebra", ",", "quickly", "!"]), []
-        for i in (3, 5, 7):
-            parts.append(whole[i] + whole[i + 1])
-        self.plain = whole[:3] == parts
+        marks = [chr(b) for b in np.flatnonzero(_MARKS)]
+        whole = self._encode([f"Zebra{m}Quick{m}{m}" for m in marks])
+        parts = [self._encode(["zebra", f"{m}quick", m + m]) for m in marks]
+        self.plain = whole == [list(chain.from_iterable(x)) for x in parts]
         self.forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -67,19 +70,18 @@ class WordTokens:
 
     def of(self, column: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
         """Slices of texts, with all their ids and the range of ids of each text."""
-        marked = pc.any(pc.match_substring(column, "<|")).as_py()  # special tokens are case-sensitive
-        for words in split_words(column, fold=self.plain and not marked):
+        # Special tokens are case-sensitive and hold marks.
+        plain = self.plain and not pc.any(pc.match_substring(column, "<|")).as_py()
+        for words in split_words(column, fold=plain):
             if len(self.place) > _KNOWN_WORDS:
                 self.forget()
             starts, ends, all_hashes, bounds = words.starts, words.ends, words.hashes, words.bounds
-            if self.plain and len(ends):
-                closed = np.flatnonzero(_MARKS[words.data[ends - 1]] & _LETTERS[words.data[np.maximum(ends - 2, starts)]])
-                cut = ends[closed] - 1
-                ends = ends.copy()
-                ends[closed] = cut
-                starts, ends = np.insert(starts, closed + 1, cut), np.insert(ends, closed + 1, cut + 1)
+            if plain and len(ends):
+                cuts = np.flatnonzero(_LETTERS[words.data[:-1]] & _MARKS[words.data[1:]]) + 1
+                cuts = cuts[np.searchsorted(starts, cuts) == np.searchsorted(ends, cuts, "right") + 1]  # not between two texts
+                starts, ends = np.sort(np.r_[starts, cuts]), np.sort(np.r_[ends, cuts])
                 all_hashes = hash_ranges(words.data, starts, ends)
-                bounds = bounds + np.searchsorted(closed, bounds)
+                bounds = np.r_[np.searchsorted(starts, words.starts), len(starts)][bounds]
             hashes, first, inverse = np.unique(all_hashes, return_index=True, return_inverse=True)
             names = hashes.tolist()
             new = [i for i, h in enumerate(names) if h not in self.place]
@@ -94,13 +96,19 @@ class WordTokens:
             yield words, ids, np.r_[0, after][bounds]
 
 
-_MARKS, _LETTERS = gap_table(b".,!?;:"), ~NOT_LETTERS
+_MARKS, _LETTERS = gap_table(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"), ~NOT_LETTERS
 _LETTERS[128:] = False
 
 
-def _piece_rows(tokenizer: str, size: int):
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """One for all tasks that a worker process runs, so that common words are found once a worker."""
+    return WordTokens(path)
+
+
+def _piece_rows(tokenizer: str, size: int, with_ids: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, number = WordTokens(tokenizer), TaskContext.get().partitionId(), 0
+        known, part, number = _word_tokens(tokenizer), TaskContext.get().partitionId(), 0
         ranks = np.zeros(-(-size // STEP) + 1, np.int64)
         for batch in batches:
             for words, ids, ends in known.of(batch["text"]):
@@ -120,12 +128,14 @@ def _piece_rows(tokenizer: str, size: int):
                 ranks += np.bincount(kind, minlength=len(ranks))
                 at = np.r_[begins[row] + start, len(ids)]
                 checks = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(row), part)), pa.array(np.arange(number, number + len(row))),
-                     batch["id"].take(pa.array(words.first + row)), pa.array(start), pa.array(length), pa.array(total[row]),
-                     pa.array(checks, pa.int64()), pa.array(kind), pa.array(rank),
-                     pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))],
-                    ["part", "number", "id", "start", "length", "doc_tokens", "ids_crc32", "kind", "rank", "ids"])
+                columns = {
+                    "part": pa.array(np.full(len(row), part)), "number": pa.array(np.arange(number, number + len(row))),
+                    "id": batch["id"].take(pa.array(words.first + row)), "start": pa.array(start), "length": pa.array(length),
+                    "doc_tokens": pa.array(total[row]), "ids_crc32": pa.array(checks, pa.int64()), "kind": pa.array(kind),
+                    "rank": pa.array(rank)}
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_pydict(columns)
                 number += len(row)
     return rows
 
@@ -237,7 +247,7 @@ def pack_texts(documents: DataFrame, tokenizer: str, text: str = "text", id: str
     null texts are empty. Returns a row per piece: the id, ``start`` (ids before it in its
     text), ``length``, ``ids``, ``ids_crc32`` (of its ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place there; pieces follow each other
-    without gaps). Without ``with_ids`` the ids themselves are neither read again nor returned.
+    without gaps). Without ``with_ids`` the ids themselves are neither stored nor returned.
     Repeated rows are packed as often as they stand in the input. The tokenizer file must be
     readable on the executors, and must treat each run between white space by itself.
     """
@@ -245,7 +255,7 @@ def pack_texts(documents: DataFrame, tokenizer: str, text: str = "text", id: str
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     narrow = f"part bigint, number bigint, id {id_type}, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint, kind bigint"
-    pieces = work.save(texts.mapInArrow(_piece_rows(tokenizer, size), f"{narrow}, rank bigint, ids array<int>"), "pieces")
+    pieces = work.save(texts.mapInArrow(_piece_rows(tokenizer, size, with_ids), f"{narrow}, rank bigint" + ", ids array<int>" * with_ids), "pieces")
     # Ranks within a task become ranks over all pieces once the earlier tasks' counts are added.
     counts = pieces.groupBy("kind", "part").agg(F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("kind").orderBy("part")) - F.col("n")

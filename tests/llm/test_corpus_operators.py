@@ -44,7 +44,7 @@ def test_nearest_vectors_reach_the_true_ones(spark):
 def test_packed_pieces_rebuild_every_text(spark):
     from tokenizers import Tokenizer
     rng = random.Random(2)
-    texts = [" ".join(rng.choice(["Hello,", "world.", "Ünï", "x's", "123", "<|endoftext|>", "QUICK!"]) for _ in range(rng.randrange(3000)))
+    texts = [" ".join(rng.choice(["Hello,", "world.", "Ünï", "x's", "a#b##", "c-'s", "123", "<|endoftext|>", "QUICK!"]) for _ in range(rng.randrange(3000)))
              for _ in range(40)] + [None, "", "  "]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_texts(df, TOKENIZER).collect()
