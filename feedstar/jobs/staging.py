@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.functions import paths as P
-from feedstar.jobs.common import built_warehouse, entries, feed, fresh_warehouse, raw
+from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.operators import flatten, history, incremental
 from feedstar.plans import build, models
 from feedstar.sources import tables
@@ -151,19 +151,19 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with genre and language names from the dimensions."""
-    wh = built_warehouse(spark, folder, "enrich")
-    return models.star_enrich(wh.read(spark, "fact_movies_genres").select(*models.FACT_COLUMNS),
-                              wh.read(spark, "dim_genres"), wh.read(spark, "dim_languages"))
+    wh, name = _history(spark, folder, "genres")
+    fact = models.fact_movies_genres(models.stg_movies(feed(spark, folder)))
+    return models.star_enrich(fact.select(*models.FACT_COLUMNS),
+                              models.dim_from_history(wh.read(spark, name), "genre_id", "genre_name"),
+                              models.dim_languages(models.stg_languages(raw(spark, folder, tables.RAW_LANGUAGES))))
 
 
 def fact_genres_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Staged entries' genres labelled with the genre name current at load time."""
-    wh = built_warehouse(spark, folder, "as_of")
-    stg = wh.read(spark, "stg_movies")
-    rows = stg.select("movie_id", "file_locale", "file_ranking_date", "ingestion_ts",
-                      F.explode("genre_ids").alias("genre_id"))
-    labelled = history.as_of(rows, wh.read(spark, "snap_genres"), "genre_id", "genre_name", "ingestion_ts",
-                             "genre_name_then")
+    wh, name = _history(spark, folder, "genres")
+    rows = models.stg_movies(feed(spark, folder)).select(
+        "movie_id", "file_locale", "file_ranking_date", "ingestion_ts", F.explode("genre_ids").alias("genre_id"))
+    labelled = history.as_of(rows, wh.read(spark, name), "genre_id", "genre_name", "ingestion_ts", "genre_name_then")
     return labelled.select("movie_id", "file_locale", "file_ranking_date", "ingestion_ts", "genre_id",
                            "genre_name_then")
 

@@ -76,6 +76,8 @@ def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
     All tables are classified in one pass and the decision is
     checkpointed before anything is appended (appending changes what
     "already loaded" means). Rejected objects go to one quarantine table.
+    Staging takes only rows newer than its last load, so new files at a run
+    time no later than an earlier load are refused before any write.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     parts = [landing.classify(listing, store.loaded(spark, name), name).withColumn("raw_table", F.lit(name))
@@ -86,6 +88,12 @@ def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
     classified = classified.checkpoint(eager=True)
     counts = landing.report(classified, names or RAW_TABLES).checkpoint(eager=True)
     by_table = {r.raw_table: r for r in counts.collect()}
+    for name in names or RAW_TABLES:
+        if by_table[name].loaded:
+            newest = store.read(spark, name).agg(F.max("ingestion_ts").alias("newest"))
+            late = newest.where(F.col("newest") >= ts).collect()
+            if late:
+                raise ValueError(f"{name} was last loaded at {late[0].newest}: a load of new files at {run_ts} would never be staged")
     for name in names or RAW_TABLES:
         if by_table[name].loaded:
             rows = landing.rows_to_load(classified.where(F.col("raw_table") == name), name, ts)

@@ -2,9 +2,8 @@
 
 Every stream keeps its progress in a checkpoint folder, so a stopped job
 resumes where it left off. Sinks are exactly-once: the Parquet file sink
-commits each micro-batch through its metadata log, and ``foreachBatch``
-sinks write each batch id to its own partition with overwrite, so a batch
-replayed after a failure replaces its own output instead of adding to it.
+commits each micro-batch through its metadata log, the load skips files whose
+key and content it has already stored, and counts are published whole.
 """
 
 from __future__ import annotations
@@ -58,29 +57,24 @@ def load_feed_stream(spark: SparkSession, listing_folder: str, store, checkpoint
                      stop_after_batches: int | None = None) -> None:
     """Load landed feed pages into ``store``'s raw feed table as listing files arrive.
 
-    Each micro-batch is classified against the raw rows of every *other*
-    batch, so a replayed batch neither skips its own rows nor adds them twice.
+    Rows are appended by load day, as batch loads do, so both can share a store
+    and a stream with a new checkpoint keeps all earlier loads. A replayed batch
+    finds the rows and rejects it had already committed and adds none twice.
     """
     listing = _file_stream(spark, listing_folder, LANDING_SCHEMA, glob, max_files)
-    out_root = store.appended_path("feed_pages")
     ts = F.lit(run_ts).cast("timestamp_ntz")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        current = store.read(session, "feed_pages")
-        if "stream_batch" in current.columns:
-            current = current.where(F.col("stream_batch").isNull() | (F.col("stream_batch") != batch_id))
-        classified = landing.classify(batch, current, "feed_pages")
-        rows = (landing.rows_to_load(classified, "feed_pages", ts).drop("load_date")
-                .dropDuplicates(["source_file", "content_sha"])
-                .withColumn("stream_batch", F.lit(batch_id)))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("stream_batch").parquet(out_root))
+        classified = landing.classify(batch, store.loaded(session, "feed_pages"), "feed_pages").checkpoint(eager=True)
         rejected = classified.where(F.col("status") == "rejected").select(
             F.lit("feed_pages").alias("raw_table"), "object_key", "problem", "content_sha")
-        (rejected.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("stream_batch")
-         .parquet(store.quarantine_path("stream")))
+        known = tables.read_table(session, store.quarantine_path("stream"))
+        if known is not None:
+            rejected = rejected.join(known.select("object_key", "content_sha"), ["object_key", "content_sha"], "left_anti")
+        tables.append(rejected.select("raw_table", "object_key", "problem", "content_sha"), store.quarantine_path("stream"))
+        rows = landing.rows_to_load(classified, "feed_pages", ts).dropDuplicates(["source_file", "content_sha"])
+        tables.append(rows, store.appended_path("feed_pages"), partition_by=["load_date"])
 
     query = (listing.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedstar import cli
@@ -18,7 +19,10 @@ def test_daily_run_from_the_command_line(spark, data_dir, workdir):
     store = os.path.join(workdir, "lake")
     cli.main(["daily-run", "--landing", land, "--store", store, "--base", folder, "--run-ts", "2025-01-29 06:00:00"])
     loaded = spark.read.parquet(os.path.join(store, "raw", "feed_pages")).count()
-    cli.main(["daily-run", "--landing", land, "--store", store, "--base", folder, "--run-ts", "2025-01-30 06:00:00"])
+    with pytest.raises(SystemExit) as stopped:  # the feed holds more locales than the checks accept
+        cli.main(["daily-run", "--landing", land, "--store", store, "--base", folder, "--run-ts", "2025-01-30 06:00:00",
+                  "--fail-on-checks"])
+    assert stopped.value.code == 1
     assert spark.read.parquet(os.path.join(store, "raw", "feed_pages")).count() == loaded > 0
     reports = spark.read.parquet(os.path.join(store, "models", "quality_report"))
     assert reports.groupBy("run_id").count().collect() and reports.count() == 54

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedstar.plans import ingest, publish
 from feedstar.sources import landing, tables
+from feedstar.streaming import jobs as streams
 from tests.conftest import entry, feed_key, page_json
 
 GENRES = '{"genres": [{"id": 1, "name": "Action"}]}'
@@ -102,8 +104,6 @@ def test_export_round_trips_bytes(spark, workdir):
 
 
 def test_fetch_fails_on_an_error_answer(spark, workdir):
-    import pytest
-
     from feedstar.sources import fetch
     service = os.path.join(workdir, "service")
     os.makedirs(os.path.join(service, "movie/20250129"))
@@ -151,3 +151,29 @@ def test_loads_compare_stored_hashes_and_jobs_read_the_store(spark, workdir):
     assert store.loaded(spark, "feed_pages").columns == ["source_file", "content_sha"]
     assert "raw_movies" not in store.loaded(spark, "feed_pages")._jdf.queryExecution().executedPlan().toString()
     assert tables.read_raw(spark, f"{workdir}/raw", "feed_pages").count() == 1
+
+
+def test_new_files_at_a_run_time_that_does_not_increase_are_refused(spark, workdir):
+    pages = [(feed_key("en_us", day), page_json([entry(1)])) for day in ("20250127", "20250128")]
+    store = ingest.RawStore(workdir)
+    ingest.run_loads(spark, _listing(spark, pages[:1]), store, "2025-01-28 06:00:00")
+    with pytest.raises(ValueError, match="never be staged"):
+        ingest.run_loads(spark, _listing(spark, pages), store, "2025-01-28 06:00:00")
+    assert store.read(spark, "feed_pages").count() == 1
+    ingest.run_loads(spark, _listing(spark, pages), store, "2025-01-28 06:00:01")
+    assert store.read(spark, "feed_pages").count() == 2
+
+
+def test_stream_and_batch_loads_share_a_store(spark, workdir):
+    bad = (feed_key("en_us", "20250126"), "{")
+    pages = [(feed_key("en_us", day), page_json([entry(1)])) for day in ("20250127", "20250128", "20250129")]
+    store = ingest.RawStore(os.path.join(workdir, "lake"))
+    ingest.run_loads(spark, _listing(spark, pages[:1]), store, "2025-01-28 06:00:00")
+    source = os.path.join(workdir, "listing")
+    for i in (2, 3):  # each stream starts from nothing, as after the loss of its checkpoint
+        _listing(spark, [bad, *pages[:i], pages[i - 1]]).select(
+            "object_key", F.lit(None).cast("timestamp_ntz").alias("last_modified"), F.lit(0).cast("bigint").alias("size_bytes"),
+            "body").write.mode("append").parquet(source)
+        streams.load_feed_stream(spark, source, store, os.path.join(workdir, f"checkpoint{i}"), f"2025-01-29 0{i}:00:00")
+        assert sorted(r.source_file for r in store.read(spark, "feed_pages").collect()) == [k for k, _ in pages[:i]]
+    assert spark.read.parquet(store.quarantine_path("stream")).count() == 1
