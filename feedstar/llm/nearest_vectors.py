@@ -2,15 +2,14 @@
 
 A bounded sample is halved again and again at the median, so its leaves have equal
 sizes; their means are the lists' centres. Vectors near a border stand in several
-lists. Centres are searched through a graph of their own neighbours, and a query reads
-the lists whose distance is within a ratio of the nearest one's. The read lists are
-scanned exactly. Equal vectors are indexed once, however many rows share them.
+lists. Vectors are compared with every centre, and a query reads all lists whose distance
+is within a ratio of the nearest one's. The read lists are scanned exactly. Equal vectors
+are indexed once, however many rows share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,12 @@ from feedstar.llm.storage import Workspace
 SAMPLE, LIST_SIZE, MOST_LISTS = 20_000, 256, 4096
 #: Rows of one list that a task scans at once; longer lists are dealt over several tasks.
 PART_SIZE = 50_000
+#: Rows of the vectors' lists that are handed on at once.
+BATCH = 20_000
 
 
-class Centres(NamedTuple):
-    vectors: np.ndarray     # unit length
-    neighbours: np.ndarray  # by centre, the places of its nearest centres
-
-
-def train_centres(sample: np.ndarray, lists: int, degree: int = 16, seed: int = 3) -> Centres:
-    """Means of ``lists`` equal parts of the sample, and the graph between them."""
+def train_centres(sample: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
+    """Means of ``lists`` equal parts of the sample, at unit length."""
     draw = np.random.default_rng(seed)
     leaves = [np.arange(len(sample))]
     while len(leaves) < min(lists, len(sample)):
@@ -45,30 +41,16 @@ def train_centres(sample: np.ndarray, lists: int, degree: int = 16, seed: int =
         order = np.argsort(sample[part] @ (a - b), kind="stable")
         leaves += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
     means = np.array([sample[x].mean(axis=0) for x in leaves])
-    vectors = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
-    near = np.argsort(-(vectors @ vectors.T), axis=1, kind="stable")[:, :degree + 1]
-    far = draw.integers(0, len(vectors), (len(vectors), 2))  # long edges keep the graph in one piece
-    return Centres(vectors.astype(np.float32), np.concatenate([near, far], axis=1))
+    return (means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
-def centre_distances(centres: Centres, vectors: np.ndarray, width: int) -> np.ndarray:
-    """Distance to the centres that a walk over the graph meets, infinite for the others.
-
-    Each vector starts from a few fixed centres and ``width`` times visits the neighbours
-    of its nearest centre not yet visited.
-    """
-    n, rows = len(centres.vectors), np.arange(len(vectors))
-    found = np.full((len(vectors), n), np.inf, np.float32)
-    fresh = np.ones((len(vectors), n), bool)
-    start = np.unique(np.linspace(0, n - 1, min(n, 32)).astype(int))
-    found[:, start] = np.sqrt(np.maximum(2 - 2 * vectors @ centres.vectors[start].T, 0))
-    for _ in range(min(width, n)):
-        at = np.where(fresh, found, np.inf).argmin(axis=1)
-        fresh[rows, at] = False
-        beside = centres.neighbours[at]
-        cosine = np.einsum("qd,qnd->qn", vectors, centres.vectors[beside])
-        found[rows[:, None], beside] = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-    return found
+def lists_within(centres: np.ndarray, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and list of all lists within ``ratio`` of each vector's nearest distance, the nearest ``most`` at most."""
+    distance = np.sqrt(np.maximum(2 - 2 * vectors @ centres.T, 0))
+    limit = distance.min(axis=1, keepdims=True) * ratio
+    if most < distance.shape[1]:
+        limit = np.minimum(limit, np.partition(distance, most - 1, axis=1)[:, most - 1:most])
+    return np.nonzero(distance <= limit)
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -76,23 +58,22 @@ def _unit(column: pa.Array) -> np.ndarray:
     return (values / np.linalg.norm(values, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _list_rows(centres: Centres, ratio: float, most: int, width: int, parts: int, every_part: bool):
-    """The lists of each vector: all within ``ratio`` of the nearest distance, ``most`` at most."""
+def _list_rows(centres: np.ndarray, ratio: float, most: int, parts: int, every_part: bool):
+    """Each vector once for each of its lists, in one part of the list or in every part."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 1024):
                 some = batch.slice(low, 1024)
-                distance = centre_distances(centres, _unit(some["embedding"]), width)
-                limit = distance.min(axis=1, keepdims=True) * ratio
-                if most < distance.shape[1]:
-                    limit = np.minimum(limit, np.partition(distance, most - 1, axis=1)[:, most - 1:most])
-                row, place = np.nonzero(distance <= limit)
+                row, place = lists_within(centres, _unit(some["embedding"]), ratio, most)
                 part = some["key"].to_numpy()[row] % parts
                 if every_part:
                     row, place, part = np.repeat(row, parts), np.repeat(place, parts), np.tile(np.arange(parts), len(row))
-                taken = some.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(part.astype(np.int32)), *taken.columns],
-                                                 ["list", "part", *taken.schema.names])
+                for at in range(0, len(row), BATCH):
+                    now = slice(at, at + BATCH)
+                    taken = some.take(pa.array(row[now]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(place[now].astype(np.int32)), pa.array(part[now].astype(np.int32)), *taken.columns],
+                        ["list", "part", *taken.schema.names])
     return rows
 
 
@@ -122,11 +103,11 @@ def usable(embedding: str) -> Column:
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, id: str = "vec_id", embedding: str = "embedding", k: int = 5,
-                    copies: int = 3, border: float = 1.03, ratio: float = 1.3, width: int = 64) -> DataFrame:
+                    copies: int = 3, border: float = 1.03, ratio: float = 1.3) -> DataFrame:
     """The k nearest other rows of each query row: (query_id, rank, vec_id, score), score being their cosine.
 
     Every usable vector is indexed, in up to ``copies`` lists within ``border`` of its nearest
-    distance. A query reads all lists that a walk of ``width`` steps finds within ``ratio``.
+    distance. A query reads all lists within ``ratio``.
     Ties go to the smaller id. Vectors that are null, zero or hold null or non-finite components
     take no part, nor do null ids and vectors of another length than most. Repeated rows count once.
     """
@@ -152,8 +133,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, id: str = "vec_id", em
     narrow = distinct.select("key", "embedding")
     schema = f"list int, part int, key bigint, embedding {distinct.schema['embedding'].dataType.simpleString()}"
     asked = narrow.join(queries.select("key").distinct(), "key").select("key", "embedding")
-    stored = narrow.mapInArrow(_list_rows(centres, border, copies, 16, parts, False), schema)
-    read = asked.mapInArrow(_list_rows(centres, ratio, lists, width, parts, True), schema)
+    stored = narrow.mapInArrow(_list_rows(centres, border, copies, parts, False), schema)
+    read = asked.mapInArrow(_list_rows(centres, ratio, lists, parts, True), schema)
     on = ["list", "part"]
     hits = read.groupBy(*on).cogroup(stored.groupBy(*on)).applyInArrow(_scan(k + 1), "query bigint, key bigint, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")

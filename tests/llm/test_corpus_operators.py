@@ -8,8 +8,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from feedstar.llm import nearest_vectors as vector_search
 from feedstar.llm.nearest_vectors import nearest_vectors
 from feedstar.llm.packing import pack_texts
 from feedstar.llm.page_text import extract_main_text, main_text
@@ -41,6 +43,19 @@ def test_nearest_vectors_reach_the_true_ones(spark):
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 50)
+    values = np.random.default_rng(8).normal(size=(60_000, 64))
+    column = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), 64).cast(pa.list_(pa.float64()))
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(60_000), "embedding": column}))
+    got = defaultdict(set)
+    for r in nearest_vectors(df, F.col("vec_id") % 1200 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    hits = sum(len(got[q] & set(np.argsort(-(unit @ unit[q]))[1:6].tolist())) for q in range(0, 60_000, 1200))
+    assert hits >= 0.9 * 50 * 5
+
+
 def test_packed_pieces_rebuild_every_text(spark):
     from tokenizers import Tokenizer
     rng = random.Random(2)
