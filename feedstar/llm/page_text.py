@@ -3,8 +3,10 @@
 A page becomes a tree without its menus, adverts, forms and the like. Every node's
 density is its characters per tag, lowered where they are links. The node whose
 children's densities have the largest sum holds the article. Ancestors below the body
-are taken in where they add a heading, or text as dense as the thinnest node on the path
-to the body, and up to an enclosing article or main element.
+are taken in whole where they add a heading, or text as dense as the thinnest node on the
+path to the body, and up to an enclosing article or main element. Of other ancestors and of
+the body all is taken in but menus, which are links for the most part. Beside an article or
+main element, only headings and further such elements count.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +31,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 #: An element that starts one of these ends an open element of the same group inside its container.
 ENDED = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
          "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
-ASIDE_TAGS = frozenset("""script style noscript template head nav footer aside form button select textarea input iframe
+ASIDE_TAGS = frozenset("""script style noscript template head title nav footer aside form button select textarea input iframe
     object svg canvas audio video menu dialog""".split())
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu form".split())
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
@@ -37,14 +40,21 @@ ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising s
     overlay pagination pager skip toolbar masthead""".split())
 HEADINGS = frozenset("h1 h2 h3 hgroup header".split())
 KEPT_TAGS = frozenset("html body article main".split())
-_NAME = re.compile(r"[a-z0-9]+")
+MARKS = {"article": 2, "main": 2, "h1": 1}
+#: Elements that stay whatever their class or id, since ids are often made from their text.
+UNNAMED_TAGS = KEPT_TAGS | frozenset("h1 h2 h3 h4 h5 h6 hgroup p".split())
+#: Names that no wrapper of an article has, however much text it holds.
+NEVER_TEXT = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored comment comments commentlist
+    disqus respond cookie cookies consent""".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "children", "aside", "own", "chars", "tags", "link_chars", "link_tags", "density", "sum", "marked")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False):
         self.tag, self.parent, self.children, self.aside = tag, parent, [], aside
+        self.own = self.chars = self.link_chars = 0
+        self.marked = 0  # 2 if it is or holds an article or main element, 1 if only a title
 
 
 class PageTree(HTMLParser):
@@ -54,6 +64,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.open: Counter[str] = Counter()
+        self.named: list[tuple[Node, set[str], bool]] = []
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
@@ -67,6 +78,8 @@ class PageTree(HTMLParser):
             self.leave(ended, inside)
         node = Node(tag, self.at, self.is_aside(tag, attrs))
         self.at.children.append(node)
+        if names := self.aside_names(tag, attrs):
+            self.named.append((node, names, bool(self.open["article"] or self.open["main"])))
         if tag not in VOID:
             self.at = node
             self.open[tag] += 1
@@ -77,6 +90,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data):
         self.at.children.append(data)
+        self.at.own += len("".join(data.split()))
 
     def leave(self, tags, inside=(), every=True):
         """Leave the outermost (or only the innermost) open element of these tags, not looking past the containers."""
@@ -107,11 +121,28 @@ class PageTree(HTMLParser):
                 return True
             if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-            if name in ("class", "id") and (not ASIDE_NAMES.isdisjoint(words := _NAME.findall(value))
-                                            or outside and "header" in words):
-                return True
         return False
 
+    def aside_names(self, tag, attrs):
+        """The class names and id that say that an element is no part of the article."""
+        if tag in UNNAMED_TAGS:
+            return set()
+        names = {x for name, value in attrs if name in ("class", "id") for x in (value or "").lower().split()}
+        outside = not (self.open["article"] or self.open["main"])
+        return names & (ASIDE_NAMES | {"header"} if outside else ASIDE_NAMES)
+
+    def leave_out_named(self):
+        """Leave out elements by their names, but not one that holds most of the page's text outside links.
+
+        If the page has article or main elements, such a one must lie in one or hold one.
+        """
+        if self.named:
+            _measure(self.root)
+        for node, names, inside in self.named:
+            most = 2 * (node.chars - node.link_chars) > self.root.chars - self.root.link_chars
+            placed = inside or node.marked == 2 or self.root.marked < 2
+            node.aside = node.aside or not (most and placed) or not names.isdisjoint(NEVER_TEXT)
+
 
 def _measure(root: Node) -> list[Node]:
     """Set each node's counts, density and its children's sum; all nodes outside of asides, parents first."""
@@ -120,12 +151,12 @@ def _measure(root: Node) -> list[Node]:
         nodes += [x for x in node.children if isinstance(x, Node) and not x.aside]
     for node in reversed(nodes):
         inner = [x for x in node.children if isinstance(x, Node) and not x.aside]
-        own = sum(len("".join(x.split())) for x in node.children if isinstance(x, str))
-        node.chars = own + sum(x.chars for x in inner)
+        node.chars = node.own + sum(x.chars for x in inner)
         node.tags = len(inner) + sum(x.tags for x in inner)
         link = node.tag == "a"
         node.link_chars = node.chars if link else sum(x.link_chars for x in inner)
         node.link_tags = link + sum(x.link_tags for x in inner)
+        node.marked = max([MARKS.get(node.tag, 0), *(x.marked for x in inner)])
     share = root.link_chars / max(root.chars, 1)
     for node in nodes:
         tags, links = max(node.tags, 1), max(node.link_chars, 1)
@@ -137,21 +168,38 @@ def _measure(root: Node) -> list[Node]:
     return nodes
 
 
+def _leave_out_menus(outer: Node, inner: Node, enclosed: bool) -> None:
+    """Keep ``inner`` and what belongs to it: headings, and parts with at least half of their text outside links.
+
+    A part is a block, or all that stands between two blocks. If ``inner`` is ``enclosed``
+    by an article or main element, other parts must hold such an element or a title.
+    """
+    kept = []
+    for _, part in groupby(outer.children, lambda x: x if isinstance(x, Node) and x.tag in BLOCKS else None):
+        part = list(part)
+        nodes = [x for x in part if isinstance(x, Node) and not x.aside]
+        chars = sum(x.chars for x in nodes) + sum(len("".join(x.split())) for x in part if isinstance(x, str))
+        text = 2 * sum(x.link_chars for x in nodes) <= chars and (not enclosed or any(x.marked for x in nodes))
+        if text or any(x is inner or x.tag in HEADINGS for x in nodes):
+            kept += part
+    outer.children = kept
+
+
 def _article(root: Node) -> Node:
+    """The root, with only the article left below it."""
     best = max(_measure(root), key=lambda x: x.sum)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     least = min(x.density for x in path)
-    found = best
-    for inner, outer in zip(path, path[1:]):
-        if outer.tag in ("body", "html"):
-            break
+    marks = [i for i, x in enumerate(path) if x.tag in ("article", "main")]
+    whole = marks[-1] if marks else 0
+    for inner, outer in zip(path[whole:], path[whole + 1:]):
         added = (outer.chars - inner.chars) / max(outer.tags - inner.tags, 1)
         headed = any(isinstance(x, Node) and x.tag in HEADINGS for x in outer.children)
-        if added >= least or headed or any(x.tag in ("article", "main") for x in path[path.index(outer):]):
-            found = outer
-    return found
+        if outer.tag in ("body", "html") or added < least and not headed:
+            _leave_out_menus(outer, inner, bool(marks))
+    return root
 
 
 def _blocks(root: Node) -> Iterator[str]:
@@ -181,6 +229,7 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
+    page.leave_out_named()
     return "\n\n".join(x for x in _blocks(_article(page.root)) if x)
 
 
@@ -194,7 +243,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """The columns of ``pages`` but the HTML, with the article's ``text``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden parts and
-    reader comments are left out. Null and empty pages, and pages without text, give an
+    reader comments are left out, as told by their tags, roles, whole class names and links. Null and empty pages, and pages without text, give an
     empty text. An input column named ``text`` is replaced.
     """
     Workspace(pages.sparkSession, "pages")

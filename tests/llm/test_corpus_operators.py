@@ -117,3 +117,21 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_main_text(rows).collect()} == {1: "A & B\n\nFirst line goes on.\n\nSecond.", 2: "", 3: ""}
     assert main_text("<div>" * 3000 + "deep") == "deep"
+
+
+def test_page_text_directly_under_body():
+    text = [f"Part {i} tells " + "a long story " * 22 + "to its end." for i in range(15)]
+    sections = ["<section>" + "".join(f"<p>{x}</p>" for x in text[i:i + 5]) + "</section>" for i in (0, 5, 10)]
+    menu = "<div><a href=/>Home</a> <a href=/a>About us</a></div>"
+    assert main_text(f"<body>{menu}{''.join(sections)}</body>") == "\n\n".join(text)
+    assert main_text(f"<title>t</title>{menu}<h1>Title</h1><div>{sections[0]}</div>Loose end.") == "\n\n".join(["Title", *text[:5], "Loose end."])
+    assert main_text(f"<body><h1>Title</h1><article>{sections[0]}</article><div>Imprint</div><article>{sections[1]}</article>") == "\n\n".join(["Title", *text[:10]])
+
+
+def test_page_text_in_elements_with_telling_names():
+    text = "It was a long day, and nobody had " + "slept " * 40
+    page = f"""<body><div class="content has-sidebar"><h2 id="related-work">Related work</h2><p>{text}</p><h2 id="social">Social</h2>
+        <section id="social-history"><p>{text}</p></section><div class="box related">More</div></div><div class="sidebar">Weather</div>"""
+    assert main_text(page) == "\n\n".join(["Related work", text.strip(), "Social", text.strip()])
+    assert main_text(f"<body><div class=promo><p>{text}</p></div><div class=ad>Buy</div>") == text.strip()
+    assert main_text(f"<body><div><p>{text}</p></div><div id=comments><p>{text * 3}</p></div>") == text.strip()
