@@ -1,12 +1,10 @@
-"""Removing passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
+"""Removing passages that occur more than once in a corpus, by matching phrases and windows.
 
 Every text is cut into phrases at positions that depend only on nearby words, so
-equal passages have equal phrases wherever they start. The phrases of all texts
-are the reference. They are indexed in blocks by the hash of their anchor, a run
-of ``SEED`` words. A text is then factored against all blocks at once: a join
-finds each phrase that has a copy elsewhere, and neighbouring copied phrases
-form one factor. A factor ends inside a phrase, so the phrases at its ends are
-compared window by window. Only those windows are ever shuffled.
+equal passages have equal phrases wherever they start. Phrases are grouped by
+their anchor, a run of ``SEED`` words. Where all phrases of an anchor are equal,
+all are copies. A passage may end inside a phrase, so phrases that share only
+their anchor are compared window by window. Only those windows are ever shuffled.
 
 The result is exact: a word is removed if and only if it lies in a window of
 ``length`` words whose word sequence starts at another position too.
