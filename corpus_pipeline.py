@@ -25,10 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id stays; of repeated rows, one."""
-    groups = group_similar_texts(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    """Of each group of near copies one row stays, that with the smallest id; of repeated rows, one.
+
+    Rows are told apart by all their columns, since ids may be null or stand on several texts.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    rows = docs.withColumn("row", row)
+    copies = group_similar_texts(rows.select("row", "text"), id="row").where("component_id <> row").select("row").distinct()
+    return rows.join(copies, "row", "left_anti").select(*docs.columns).dropDuplicates()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
