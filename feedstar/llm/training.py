@@ -18,12 +18,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, feature
 
     ``features`` maps Arrow batches with ``text`` to the same batches with ``kind`` columns,
     among them n_words. Rows without a label are left out; of repeated ids the highest label counts.
+    So are texts with more than an eightieth of ``words`` (100,000 by default), so that no single
+    text takes the place of the others.
     """
     drawn = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = documents.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
     found = work.save(texts.mapInArrow(features, f"doc_id bigint, label int, lang string, n_words bigint, {kind}"), "sample")
+    found = found.where(F.col("n_words") <= words // 80)
     so_far = F.sum("n_words").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     return found.withColumn("so_far", so_far).where(F.col("so_far") <= words).collect()
 

@@ -8,7 +8,9 @@ import pytest
 
 from feedstar.llm.language_id import predict_language, train_language_model
 from feedstar.llm.quality_classifier import score_quality, train_quality
+from feedstar.llm.storage import Workspace
 from feedstar.llm.toxicity import score_toxicity, train_toxicity
+from feedstar.llm.training import labelled_sample
 
 SYLLABLES = {"aa": "tho ren ing sta lek", "bb": "quo vir ça né ou"}  # two invented languages
 
@@ -47,6 +49,19 @@ def test_classifier_without_labels_scores_every_row(tables):
     assert score_toxicity(docs, train_toxicity(docs, labels.limit(0))).where("predicted = 0").count() == 604
 
 
+def test_one_long_text_does_not_displace_the_others(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat('w ', if(id % 10 = 3, 9000, 5)) as text", "'aa' as lang")
+
+    def count_words(batches):
+        import pyarrow as pa
+        for batch in batches:
+            n = pa.array([len(x.split()) for x in batch["text"].to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], batch["lang"], n, n], ["doc_id", "label", "lang", "n_words", "n"])
+
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "1 as toxic"), "toxic", count_words, "n bigint", Workspace(spark, "test"), words=8000)
+    assert sorted(r.doc_id for r in sample) == [i for i in range(40) if i % 10 != 3]
+
+
 def test_languages(tables):
     docs, _ = tables
     found = {r.doc_id: r for r in predict_language(docs, train_language_model(docs.where("doc_id % 2 = 0"))).collect()}
