@@ -17,12 +17,14 @@ from feedstar.llm.nearest_vectors import nearest_vectors
 from feedstar.llm.packing import pack_texts
 from feedstar.llm.page_text import extract_main_text
 from feedstar.llm.quality_classifier import score_quality, train_quality
+from feedstar.llm.repeated_lines import drop_common_lines
 from feedstar.llm.repeated_passages import remove_repeated_passages
 from feedstar.llm.similar_texts import group_similar_texts
 from feedstar.llm.source_mix import mix_sources
 from feedstar.llm.storage import read_table
 from feedstar.llm.text_outliers import judge_texts
 from feedstar.llm.toxicity import score_toxicity, train_toxicity
+from feedstar.llm.vector_codes import encode_vectors
 
 GAPS = r"[\x20\x09-\x0D]+"
 
@@ -101,3 +103,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: the text of its article."""
     return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: its 4-byte code, the error of the code and that of its label's codes."""
+    return encode_vectors(read_table(spark, folder, "embeddings"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its lines, how many of them stand in 10 documents or more, and a hash of the rest."""
+    left = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
