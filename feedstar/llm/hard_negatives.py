@@ -161,12 +161,13 @@ def _negatives(scale: int, length: int, size: int, low: int, high: int):
     return mine
 
 
-def _by_blocks(anchors: DataFrame, rows: DataFrame, room: Column, function, schema: str) -> DataFrame:
+def _by_blocks(anchors: DataFrame, rows: DataFrame, key: str, rooms: int, function, schema: str) -> DataFrame:
     """Apply a function to every pair of a block of anchors and a block of rows in the same room.
 
-    Rooms are split into as many blocks as their rows need, so one may hold any share of them.
-    There are few rooms for the rows, so the table of their sizes is small.
+    The hash of ``key`` decides the room. Rooms are split into as many blocks as their rows need,
+    so one may hold any share of them. The table of the rooms' sizes is broadcast.
     """
+    room = F.pmod(F.xxhash64(key), F.lit(rooms))
     anchors, rows = anchors.withColumn("room", room), rows.withColumn("room", room)
     sizes = F.broadcast(rows.groupBy("room").count().withColumnRenamed("count", "n")
                         .join(anchors.groupBy("room").count().withColumnRenamed("count", "m"), "room")
@@ -204,14 +205,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id: str = "vec_id", em
     rows = rows.where(F.size("vector") == length)
     anchors, rows = work.save(rows.where("asked").drop("asked"), "asked"), rows.drop("asked")
     # Labels share rooms of about one block, so that positives are sought among few other rows.
-    rooms = F.pmod(F.xxhash64("label"), F.lit(max(rows.count() // ROWS, 1)))
+    rooms = max(rows.count() // ROWS, 1)
     best = Window.partitionBy("anchor").orderBy(F.desc("score"), "id")
-    near = _by_blocks(anchors, rows, rooms, _positives(scale, length, positives), "anchor bigint, id bigint, score bigint")
+    near = _by_blocks(anchors, rows, "label", rooms, _positives(scale, length, positives), "anchor bigint, id bigint, score bigint")
     near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives)
     lists = near.groupBy(F.col("anchor").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     anchors = work.save(anchors.join(lists, "id"), "anchors")
     best = Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "id")
-    hard = _by_blocks(anchors, rows, F.lit(0), _negatives(scale, length, negatives, low, high),
+    hard = _by_blocks(anchors, rows, "id", 1, _negatives(scale, length, negatives, low, high),
                       "anchor bigint, positive bigint, positive_score bigint, id bigint, score bigint")
     return hard.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives).select(
         F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
