@@ -12,7 +12,6 @@ statistics. A run with nothing newer writes nothing.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,20 +68,6 @@ def mark_value(df: DataFrame, ts: str = "ingestion_ts"):
     return df.agg(F.max(ts)).collect()[0][0]
 
 
-def newest_partition(spark: SparkSession, path: str, column: str) -> str | None:
-    """Greatest value of a ``column=value`` partition folder under ``path``, from the listing only."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    prefix = f"{column}="
-    values = [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
-              if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-    values = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
-    return max(values) if values else None
-
-
 def table_mark(spark: SparkSession, target: DataFrame, path: str, ts: str = "ingestion_ts",
                day_col: str | None = None):
     """The target's newest ``ts``; with a day partition column only the newest day is read.
@@ -91,7 +76,7 @@ def table_mark(spark: SparkSession, target: DataFrame, path: str, ts: str = "ing
     holds the newest load time, and the scan is pruned to that folder.
     """
     if day_col:
-        day = newest_partition(spark, path, day_col)
+        day = max((d for d in tables.partitions(spark, path, day_col) if d != "__HIVE_DEFAULT_PARTITION__"), default=None)
         if day is not None:
             return mark_value(target.where(F.col(day_col) == F.lit(day).cast("date")), ts)
     return mark_value(target, ts)
@@ -127,10 +112,9 @@ def replace_window(spark: SparkSession, source: DataFrame, target_path: str,
     """Rebuild the target's rows with ``from_ts <= ts < to_ts`` from the source.
 
     The target is partitioned by ``day_col`` (the calendar day of ``ts``).
-    Only the day partitions the window touches are rewritten (dynamic
-    partition overwrite); rows of those days outside the window are carried
-    over unchanged, and other days are not touched. A day left without rows
-    is emptied. Returns the window's rows.
+    Only the day partitions the window touches are rewritten, all at once;
+    rows of those days outside the window are carried over unchanged, and
+    other days are not touched. Returns the window's rows.
     """
     lo = F.lit(from_ts).cast("timestamp_ntz")
     hi = F.lit(to_ts).cast("timestamp_ntz")
@@ -141,14 +125,5 @@ def replace_window(spark: SparkSession, source: DataFrame, target_path: str,
         kept = current.where((F.col(day_col) >= first_day) & (F.col(day_col) <= last_day)
                              & ((F.col(ts) < lo) | (F.col(ts) >= hi)))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
-    # Content depends on the table being rewritten: cut the lineage first.
-    staged = fresh.checkpoint(eager=True)
-    if current is not None:
-        # A dynamic overwrite leaves a day without new rows as it was, so such days are emptied by themselves.
-        days = current.where((F.col(day_col) >= first_day) & (F.col(day_col) <= last_day)).select(day_col).distinct()
-        for row in days.join(staged.select(day_col).distinct(), day_col, "left_anti").collect():
-            tables.overwrite(current.where("false").drop(day_col), os.path.join(target_path, f"{day_col}={row[0]}"))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(target_path))
-    result = spark.read.parquet(target_path)
-    return result.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+    tables.replace_partitions(fresh, target_path, day_col, lambda day: from_ts[:10] <= day <= to_ts[:10])
+    return tables.read_table(spark, target_path).where((F.col(ts) >= lo) & (F.col(ts) < hi))

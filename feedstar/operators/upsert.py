@@ -52,7 +52,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, order: li
         loads = loads.union(merged_log).distinct()
     rows = merge(current, batch, key, order, ts, count_col).withColumn(PART, F.lit("rows"))
     both = rows.unionByName(loads.withColumn(PART, F.lit("loads")), allowMissingColumns=True)
-    tables.overwrite(both, path, self_referencing=current is not None, partition_by=[PART])
+    tables.overwrite(both, path, partition_by=[PART])
 
 
 def _small(df: DataFrame) -> bool:

@@ -89,7 +89,7 @@ def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, pre
         return True
     touched = new_rows.where(F.col("source_file").isNotNull()).select("source_file").distinct()
     kept = current.join(touched, "source_file", "left_anti")
-    tables.overwrite(kept.unionByName(fresh.select(*kept.columns)), path, self_referencing=True)
+    tables.overwrite(kept.unionByName(fresh.select(*kept.columns)), path)
     return True
 
 
@@ -123,7 +123,7 @@ def build_history(spark: SparkSession, wh: Warehouse, staged_name: str, history_
         if applied is not None and newest is not None and newest <= applied:
             return
     new_history = models.snapshot_history(previous, staged, key, value)
-    tables.overwrite(new_history, wh.path(history_name), self_referencing=previous is not None)
+    tables.overwrite(new_history, wh.path(history_name))
     if newest is not None:
         tables.append(spark.createDataFrame([(newest,)], "applied_ts timestamp_ntz"), runs_path)
 

@@ -136,6 +136,5 @@ def daily_run(spark: SparkSession, listing: DataFrame, store: RawStore, wh: buil
     stored = wh.path("quality_report")
     run_id = run_ts.replace("-", "").replace(":", "").replace(" ", "T")
     # One partition per run: rerunning at the same time replaces that run's report only.
-    (report.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(stored))
-    return spark.read.parquet(stored).where(F.col("run_id") == run_id).drop("run_id")
+    tables.replace_partitions(report.withColumn("run_id", F.lit(run_id)), stored, "run_id", lambda run: run == run_id)
+    return tables.read_table(spark, stored).where(F.col("run_id") == run_id).drop("run_id")

@@ -1,18 +1,26 @@
-"""Reading raw tables and writing the tables the models build.
+"""Stored tables that are always whole: a reader sees the last finished write, whatever happened since.
 
-Every table is a Parquet folder. Raw tables are read by name from a folder;
-built tables are written by path. A table whose new content depends on its
-old content is checkpointed first (``DataFrame.checkpoint`` into the shared
-``spark.checkpoint.dir``), so the overwrite never reads the files it replaces
-and the new version is complete before publication starts.
+Every write puts its rows into a new batch folder of the table and then adds a small
+version file under ``_versions`` that names the table's schema and current folders. A
+write that stops before its version file leaves the table as it was; its folder is
+ignored. Nothing is overwritten, so a table's new content may be computed from its old
+one. The schema is stored too, so a table without rows can be read and streamed.
+
+One job writes a table at a time. Two writers at once cannot mix their rows: the second
+one to finish fails. Folders that no version needs any more can be listed with
+:func:`unused_folders` and deleted when no reader still uses them.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RAW_FEED = "feed_pages"
 RAW_GENRES = "genre_lists"
@@ -21,6 +29,12 @@ LANDING = "landing_objects"
 
 RAW_TEXT_COLUMN = {RAW_FEED: "raw_movies", RAW_GENRES: "raw_genres", RAW_LANGUAGES: "raw_languages"}
 
+BATCH, VERSIONS = "batch", "_versions"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job finished a write to the same table first."""
+
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw table stored as ``{folder}/{name}.parquet``, or as ``{folder}/{name}`` as the daily run keeps it.
@@ -28,8 +42,8 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Also lets the session parse documents that repeat a key name, since callers may bring their own session.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    path, fs = _jvm_path(spark, os.path.join(folder, name))
-    return spark.read.parquet(os.path.join(folder, name if fs.exists(path) else f"{name}.parquet"))
+    stored = read_table(spark, os.path.join(folder, name))
+    return stored if stored is not None else spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -38,6 +52,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it is missing."""
+    p, fs = _jvm_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI; without a scheme it lies on the cluster's default file system, as for Spark's readers."""
     p, fs = _jvm_path(spark, path)
@@ -45,59 +65,111 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
-    """Folder and file name pattern that stream a raw table, be it one file or a folder of part files."""
+    """Folder and file name pattern that stream a raw table: a stored table, a folder of part files or one file."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    path = os.path.join(folder, f"{name}.parquet")
-    p, fs = _jvm_path(spark, path)
-    return (path, None) if fs.getFileStatus(p).isDirectory() else (folder, f"{name}.parquet")
+    stored = os.path.join(folder, name)
+    if current_version(spark, stored):
+        return stored, None
+    p, fs = _jvm_path(spark, stored + ".parquet")
+    return (stored + ".parquet", None) if fs.getFileStatus(p).isDirectory() else (folder, f"{name}.parquet")
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[:-5]) for n in _names(spark, os.path.join(path, VERSIONS)) if re.fullmatch(r"\d+\.json", n))
+
+
+def current_version(spark: SparkSession, path: str) -> dict | None:
+    """What the newest version file under ``path`` says, with its ``number``; None before the first write."""
+    numbers = _version_numbers(spark, path)
+    if not numbers:
+        return None
+    p, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{numbers[-1]:010d}.json"))
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text) | {"number": numbers[-1]}
+
+
+def commit_version(spark: SparkSession, path: str, content: dict, after: dict | None) -> None:
+    """Make ``content`` the current version, the next one after the version ``after`` that it builds on."""
+    number = after["number"] + 1 if after else 1
+    target, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{number:010d}.json"))
+    draft, _ = _jvm_path(spark, os.path.join(path, VERSIONS, f".{uuid.uuid4().hex}"))
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(json.dumps(content).encode()))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise ConcurrentWriteError(f"another job has written version {number} of {path}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed Parquet table is at ``path``."""
-    p, fs = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return False
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) or any(
-        s.getPath().getName().endswith(".parquet") or "=" in s.getPath().getName()
-        for s in fs.listStatus(p))
+    """True when a finished table is at ``path``."""
+    return bool(_version_numbers(spark, path)) or bool({"_SUCCESS", "_spark_metadata"} & set(_names(spark, path)))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``path``; an empty frame of ``schema`` (or None) when missing.
+    """The table at ``path``; an empty frame of ``schema`` (or None) before its first finished write.
 
-    A committed table with no data files (an empty partitioned write leaves
-    only the commit marker) counts as missing, since it has no schema to read.
+    Finished Parquet folders written by other Spark jobs and streams can be read too.
     """
+    version = current_version(spark, path)
+    if version:
+        stored = StructType.fromJson(version["schema"])
+        if not version["folders"]:
+            return spark.createDataFrame([], stored)
+        folders = [os.path.join(path, f) for f in version["folders"]]
+        return spark.read.schema(stored).option("basePath", path).parquet(*folders).select(*stored.names)
     if table_exists(spark, path):
-        from pyspark.errors import AnalysisException
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException as err:
-            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-    if schema is None:
-        return None
-    return spark.createDataFrame([], schema)
+        return spark.read.parquet(path)
+    return None if schema is None else spark.createDataFrame([], schema)
 
 
-def overwrite(df: DataFrame, path: str, self_referencing: bool = False,
-              partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
+def _write(df: DataFrame, path: str, partition_by: list[str] | None, version: dict | None, kept: list[str]) -> None:
+    folder = f"{BATCH}={uuid.uuid4().hex}"
+    # Hive-style names carry no types, so the stored schema is the table's only one; any column may be NULL.
+    schema = json.loads(re.sub(r'"nullable": ?false', '"nullable": true', df.schema.json()))
+    df.write.partitionBy(*partition_by or []).parquet(os.path.join(path, folder))
+    commit_version(df.sparkSession, path, {"schema": schema, "folders": [*kept, folder]}, version)
 
-    ``self_referencing`` marks content computed from the same table: it is
-    checkpointed first so the write does not read what it deletes.
-    """
-    if self_referencing:
-        df = df.checkpoint(eager=True)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` with ``df``, which may be computed from it."""
+    _write(df, path, partition_by, current_version(df.sparkSession, path), [])
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the table at ``path`` in one job commit."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Add the rows of ``df`` to the table at ``path``."""
+    version = current_version(df.sparkSession, path)
+    if version:
+        names = [f["name"] for f in version["schema"]["fields"]]
+        df = df.select(*names)
+    _write(df, path, partition_by, version, version["folders"] if version else [])
+
+
+def partitions(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:
+    """Current folders of the table by their value of the partition column, from listings only."""
+    version, out, prefix = current_version(spark, path), {}, f"{column}="
+    for folder in version["folders"] if version else []:
+        found = [folder] if f"/{prefix}" in folder else [f"{folder}/{n}" for n in _names(spark, os.path.join(path, folder)) if n.startswith(prefix)]
+        for each in found:
+            out.setdefault(each.split(f"/{prefix}")[1], []).append(each)
+    return out
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, replaced: Callable[[str], bool]) -> None:
+    """Put ``df`` in place of the partitions whose value of ``column``, as text, is ``replaced``; all others stay."""
+    spark = df.sparkSession
+    version = current_version(spark, path)
+    kept = [f for value, folders in partitions(spark, path, column).items() if not replaced(value) for f in folders]
+    _write(df, path, [column], version, kept)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders with rows of earlier versions or stopped writes that the table's current version does not read."""
+    version = current_version(spark, path)
+    used = {f.split("/")[0] for f in version["folders"]} if version else set()
+    return [os.path.join(path, n) for n in _names(spark, path) if n.startswith(f"{BATCH}=") and n not in used]

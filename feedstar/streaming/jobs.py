@@ -97,7 +97,7 @@ def genre_count_stream(spark: SparkSession, stg_folder: str, target: str, checkp
               .groupBy("file_ranking_date", "file_locale", "genre_id").agg(F.count(F.lit(1)).alias("n_entries")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        tables.overwrite(batch, target)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
