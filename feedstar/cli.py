@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--store", required=True, help="folder holding the raw tables and models")
     daily.add_argument("--base", default=None, help="optional folder of earlier raw tables (Parquet)")
     daily.add_argument("--run-ts", default=None, help="load time of this run in UTC (default: now)")
+    daily.add_argument("--from-day", default=None, help="read only landing folders of this day (yyyyMMdd) or later")
     daily.add_argument("--fail-on-checks", action="store_true", help="exit with status 1 when a check fails")
     job = sub.add_parser("job", help="run one named job over a folder of raw tables")
     job.add_argument("name")
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         run_ts = args.run_ts or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
         store = ingest.RawStore(args.store, base=args.base)
         wh = build.Warehouse(os.path.join(args.store, "models"))
-        report = ingest.daily_run(spark, landing.list_folder(spark, args.landing), store, wh, run_ts)
+        report = ingest.daily_run(spark, landing.list_folder(spark, args.landing, args.from_day), store, wh, run_ts)
         report.show(30, truncate=False)
         if args.fail_on_checks and report.where("not passed").count():
             raise SystemExit(1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import built_warehouse, feed, fresh_warehouse
@@ -61,9 +63,9 @@ def check_between(spark: SparkSession, folder: str) -> DataFrame:
     return Q.range_summary(models.stg_movies(feed(spark, folder)), "vote_average", 0, 10)
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, folder: str, accepted: Sequence[str] = QP.ACCEPTED_LOCALES) -> DataFrame:
     """Staged locales outside the accepted set, with row counts."""
-    return Q.values_outside(models.stg_movies(feed(spark, folder)), "file_locale", list(QP.ACCEPTED_LOCALES))
+    return Q.values_outside(models.stg_movies(feed(spark, folder)), "file_locale", list(accepted))
 
 
 def stg_movies_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import feed, raw
 from feedstar.plans import build, ingest, publish
+from feedstar.plans import load_history as history
 from feedstar.session import scratch_dir
 from feedstar.sources import landing, tables
 
@@ -73,6 +74,13 @@ def load_run_report(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAU
     return ingest.run_loads(spark, listing(spark, folder), store, run_ts)
 
 
+def load_history(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Run the three loads; returns every file content ever loaded or rejected, with its first and last time."""
+    store = _store(spark, folder, "load_history")
+    ingest.run_loads(spark, listing(spark, folder), store, run_ts)
+    return history.read(spark, store)
+
+
 def daily_run(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
     """Load, build and check in a fresh store; returns the check report."""
     root = scratch_dir(spark, "daily")

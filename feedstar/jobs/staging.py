@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.functions import paths as P
 from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.operators import flatten, history, incremental
-from feedstar.plans import build, models
+from feedstar.plans import build, models, release
+from feedstar.plans.quality import ACCEPTED_LOCALES
 from feedstar.sources import tables
 
 
@@ -149,6 +152,13 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
                                    raw(spark, folder, tables.RAW_LANGUAGES), wh)
 
 
+def checked_star_publish(spark: SparkSession, folder: str, accepted_locales: Sequence[str] = ACCEPTED_LOCALES) -> DataFrame:
+    """Publish a star schema that passes every check; returns published and quarantined rows per table."""
+    wh = fresh_warehouse(spark, "release")
+    return release.publish(spark, feed(spark, folder), raw(spark, folder, tables.RAW_GENRES),
+                           raw(spark, folder, tables.RAW_LANGUAGES), wh, accepted_locales)
+
+
 def star_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with genre and language names from the dimensions."""
     wh, name = _history(spark, folder, "genres")

@@ -92,7 +92,7 @@ def append_increment(spark: SparkSession, source: DataFrame, target_path: str,
     target = tables.read_table(spark, target_path)
     batch = source
     if target is not None:
-        day_col = partition_by[0] if partition_by else None
+        day_col = "load_date" if "load_date" in (partition_by or []) else None
         mark = table_mark(spark, target, target_path, ts, day_col)
         if mark is not None:
             mark_lit = F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")

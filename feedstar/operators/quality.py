@@ -48,6 +48,12 @@ def violation(check: Check) -> Column:
     raise ValueError(f"not a row check: {check.kind}")
 
 
+def failed_checks(checks: list[Check]) -> Column:
+    """The row checks that a row breaks, as an array of ``column check_name``; empty for a clean row."""
+    found = [F.when(violation(c), F.lit(f"{c.column} {c.check_name}")) for c in checks if c.kind != "unique"]
+    return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+
+
 def row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
     """(column_name, check_name, failures) for row checks of one table, in one scan."""
     aggs = [F.count_if(violation(c)).alias(f"c{i}") for i, c in enumerate(checks)]

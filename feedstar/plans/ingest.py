@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.plans import build, quality
+from feedstar.plans import build, load_history, quality
 from feedstar.sources import landing, tables
 
 RAW_TABLES = ["feed_pages", "genre_lists", "language_lists"]
@@ -41,6 +41,9 @@ class RawStore:
         """Rejected objects of batch loads (``loads``) or of the stream (``stream``)."""
         return os.path.join(self.root, "quarantine", source)
 
+    def history_path(self) -> str:
+        return os.path.join(self.root, "load_history")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Base rows and appended rows; ``content_sha`` is NULL where the base lacks it."""
         parts = []
@@ -59,14 +62,9 @@ class RawStore:
         return out
 
     def loaded(self, spark: SparkSession, name: str) -> DataFrame:
-        """Key and content hash of every loaded row; only base rows, which lack the hash, have their text read."""
-        parts = [landing.loaded_keys(tables.read_raw(spark, self.base, name), landing.TEXT_COLUMN[name])] if self.base else []
-        appended = tables.read_table(spark, self.appended_path(name))
-        if appended is not None:
-            parts.append(appended.select("source_file", "content_sha"))
-        if not parts:
-            return spark.createDataFrame([], "source_file string, content_sha string")
-        return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+        """Key and content hash of every file loaded or rejected before; texts of base tables are read once, for the first load."""
+        load_history.refresh(spark, self)
+        return load_history.read(spark, self).where(F.col("raw_table") == name).select("source_file", "content_sha")
 
 
 def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
@@ -102,6 +100,7 @@ def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
         rejected = classified.where(F.col("status") == "rejected").select(
             "raw_table", "object_key", "problem", "content_sha", ts.alias("run_ts"))
         tables.append(rejected, store.quarantine_path())
+    load_history.refresh(spark, store)
     return counts
 
 

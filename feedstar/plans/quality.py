@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from feedstar.operators.quality import Check, evaluate
 ACCEPTED_LOCALES = ("pt_br", "en_us")
 
 
-def project_checks() -> list[Check]:
+def project_checks(accepted_locales: Sequence[str] = ACCEPTED_LOCALES) -> list[Check]:
     """20 not-NULL, 5 uniqueness, 1 range and 1 accepted-values check."""
     nn = [("feed_pages", "raw_movies"), ("feed_pages", "source_file"), ("feed_pages", "ingestion_ts"),
           ("genre_lists", "raw_genres"), ("genre_lists", "ingestion_ts"),
@@ -29,7 +31,7 @@ def project_checks() -> list[Check]:
         Check("dim_genres", "genre_id", "unique"),
         Check("dim_languages", "language_iso_code", "unique"),
         Check("stg_movies", "vote_average", "between", lo=0, hi=10),
-        Check("fact_movies_genres", "file_locale", "accepted_values", values=ACCEPTED_LOCALES),
+        Check("fact_movies_genres", "file_locale", "accepted_values", values=tuple(accepted_locales)),
     ]
     return checks
 

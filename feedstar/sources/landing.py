@@ -42,14 +42,19 @@ def content_sha(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def list_folder(spark: SparkSession, base: str) -> DataFrame:
+def list_folder(spark: SparkSession, base: str, from_day: str | None = None) -> DataFrame:
     """Listing of every file under ``base`` with keys relative to it.
 
+    With ``from_day`` (yyyyMMdd) only files in folders ``{kind}/{yyyyMMdd}`` of that day or
+    later are listed, so a daily load does not read what landed long ago.
     Spark's file sources treat names starting with ``_`` or ``.`` as hidden,
     so commit markers such as ``_SUCCESS`` and in-flight ``.tmp`` files are
     not listed; neither is data.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    paths = [base] if from_day is None else tables.dated_folders(spark, base, from_day)
+    if not paths:
+        return spark.createDataFrame([], "object_key string, last_modified timestamp_ntz, size_bytes bigint, body string")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
              .select("path", "modificationTime", "length", "content"))
     prefix = base.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(prefix.split("://")[-1].lstrip("/")), "")
@@ -76,21 +81,21 @@ def path_pattern_scan(listing: DataFrame, patterns: dict[str, str] | None = None
     return out
 
 
-def loaded_keys(raw: DataFrame, text_col: str) -> DataFrame:
+def loaded_keys(raw: DataFrame, text_col: str, *others: str) -> DataFrame:
     """(source_file, content_sha) of a raw table's rows; without a text column every hash must be stored."""
     # A stored hash is used when present; rows loaded without one are hashed here.
     if text_col not in raw.columns:
-        return raw.where(F.col("source_file").isNotNull()).select("source_file", "content_sha")
+        return raw.where(F.col("source_file").isNotNull()).select("source_file", "content_sha", *others)
     sha = content_sha(F.col(text_col))
     if "content_sha" in raw.columns:
         sha = F.coalesce(F.col("content_sha"), sha)
-    return raw.where(F.col("source_file").isNotNull()).select("source_file", sha.alias("content_sha"))
+    return raw.where(F.col("source_file").isNotNull()).select("source_file", sha.alias("content_sha"), *others)
 
 
 def classify(listing: DataFrame, raw: DataFrame, table: str, pattern: str | None = None) -> DataFrame:
     """Matching objects with ``status`` 'skipped', 'rejected' or 'load' and ``reason`` 'new'/'changed'.
 
-    Columns: object_key, body, content_sha, status, reason, problem. Only raw
+    Columns: object_key, body (of objects to load), content_sha, status, reason, problem. Only raw
     rows whose key is among the matching objects are hashed (a semi-join on
     the listing's keys comes first), so a daily run touches the history of
     the keys it lands, not the whole raw table.
@@ -112,7 +117,7 @@ def classify(listing: DataFrame, raw: DataFrame, table: str, pattern: str | None
               .join(known, matched.object_key == known.source_file, "left").drop("source_file"))
     problem = J.document_problem(F.col("body"))
     status = (F.when(F.col("_same"), "skipped").when(problem.isNotNull(), "rejected").otherwise("load"))
-    return joined.select("object_key", "body", "content_sha", status.alias("status"),
+    return joined.select("object_key", F.when(status == "load", F.col("body")).alias("body"), "content_sha", status.alias("status"),
                          F.when(F.col("_known"), "changed").otherwise("new").alias("reason"),
                          F.when(~F.coalesce(F.col("_same"), F.lit(False)), problem).alias("problem"))
 

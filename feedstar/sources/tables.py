@@ -74,22 +74,28 @@ def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str
     return (stored + ".parquet", None) if fs.getFileStatus(p).isDirectory() else (folder, f"{name}.parquet")
 
 
+def dated_folders(spark: SparkSession, base: str, from_day: str) -> list[str]:
+    """Folders ``{base}/{kind}/{yyyyMMdd}`` of ``from_day`` and later, from listings only."""
+    return [os.path.join(base, kind, day) for kind in _names(spark, base) for day in _names(spark, os.path.join(base, kind))
+            if re.fullmatch(r"\d{8}", day) and day >= from_day]
+
+
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n[:-5]) for n in _names(spark, os.path.join(path, VERSIONS)) if re.fullmatch(r"\d+\.json", n))
+    return [int(n[:-5]) for n in _names(spark, os.path.join(path, VERSIONS)) if re.fullmatch(r"\d+\.json", n)]
 
 
-def current_version(spark: SparkSession, path: str) -> dict | None:
-    """What the newest version file under ``path`` says, with its ``number``; None before the first write."""
-    numbers = _version_numbers(spark, path)
-    if not numbers:
+def current_version(spark: SparkSession, path: str, number: int | None = None) -> dict | None:
+    """What the newest version file under ``path`` says, or that of ``number``; None before the first write."""
+    number = number or max(_version_numbers(spark, path), default=None)
+    if not number:
         return None
-    p, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{numbers[-1]:010d}.json"))
+    p, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{number:010d}.json"))
     stream = fs.open(p)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return json.loads(text) | {"number": numbers[-1]}
+    return json.loads(text) | {"number": number}
 
 
 def commit_version(spark: SparkSession, path: str, content: dict, after: dict | None) -> None:
@@ -111,29 +117,34 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_version_numbers(spark, path)) or bool({"_SUCCESS", "_spark_metadata"} & set(_names(spark, path)))
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: str | None = None, number: int | None = None) -> DataFrame | None:
     """The table at ``path``; an empty frame of ``schema`` (or None) before its first finished write.
 
-    Finished Parquet folders written by other Spark jobs and streams can be read too.
+    ``number`` names an earlier version. Finished Parquet folders written by other Spark
+    jobs and streams can be read too.
     """
-    version = current_version(spark, path)
+    version = current_version(spark, path, number)
     if version:
-        stored = StructType.fromJson(version["schema"])
-        if not version["folders"]:
-            return spark.createDataFrame([], stored)
-        folders = [os.path.join(path, f) for f in version["folders"]]
-        return spark.read.schema(stored).option("basePath", path).parquet(*folders).select(*stored.names)
+        return read_folders(spark, path, version, version["folders"])
     if table_exists(spark, path):
         return spark.read.parquet(path)
     return None if schema is None else spark.createDataFrame([], schema)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None, version: dict | None, kept: list[str]) -> None:
+def read_folders(spark: SparkSession, path: str, version: dict, folders: list[str]) -> DataFrame:
+    """The rows of some of a version's folders."""
+    stored = StructType.fromJson(version["schema"])
+    if not folders:
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).option("basePath", path).parquet(*[os.path.join(path, f) for f in folders]).select(*stored.names)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None, version: dict | None, kept: list[str], **notes) -> None:
     folder = f"{BATCH}={uuid.uuid4().hex}"
     # Hive-style names carry no types, so the stored schema is the table's only one; any column may be NULL.
     schema = json.loads(re.sub(r'"nullable": ?false', '"nullable": true', df.schema.json()))
     df.write.partitionBy(*partition_by or []).parquet(os.path.join(path, folder))
-    commit_version(df.sparkSession, path, {"schema": schema, "folders": [*kept, folder]}, version)
+    commit_version(df.sparkSession, path, {"schema": schema, "folders": [*kept, folder]} | notes, version)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -141,13 +152,13 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     _write(df, path, partition_by, current_version(df.sparkSession, path), [])
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add the rows of ``df`` to the table at ``path``."""
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None, **notes) -> None:
+    """Add the rows of ``df`` to the table at ``path``; ``notes`` are kept in the version file."""
     version = current_version(df.sparkSession, path)
     if version:
         names = [f["name"] for f in version["schema"]["fields"]]
         df = df.select(*names)
-    _write(df, path, partition_by, version, version["folders"] if version else [])
+    _write(df, path, partition_by, version, version["folders"] if version else [], **notes)
 
 
 def partitions(spark: SparkSession, path: str, column: str) -> dict[str, list[str]]:

@@ -68,11 +68,11 @@ def load_feed_stream(spark: SparkSession, listing_folder: str, store, checkpoint
         session = batch.sparkSession
         classified = landing.classify(batch, store.loaded(session, "feed_pages"), "feed_pages").checkpoint(eager=True)
         rejected = classified.where(F.col("status") == "rejected").select(
-            F.lit("feed_pages").alias("raw_table"), "object_key", "problem", "content_sha")
+            F.lit("feed_pages").alias("raw_table"), "object_key", "problem", "content_sha", ts.alias("run_ts"))
         known = tables.read_table(session, store.quarantine_path("stream"))
         if known is not None:
             rejected = rejected.join(known.select("object_key", "content_sha"), ["object_key", "content_sha"], "left_anti")
-        tables.append(rejected.select("raw_table", "object_key", "problem", "content_sha"), store.quarantine_path("stream"))
+        tables.append(rejected.select("raw_table", "object_key", "problem", "content_sha", "run_ts"), store.quarantine_path("stream"))
         rows = landing.rows_to_load(classified, "feed_pages", ts).dropDuplicates(["source_file", "content_sha"])
         tables.append(rows, store.appended_path("feed_pages"), partition_by=["load_date"])
 

@@ -8,10 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedstar.plans import ingest, publish
+from feedstar.plans import ingest, load_history, publish
 from feedstar.sources import landing, tables
 from feedstar.streaming import jobs as streams
-from tests.conftest import entry, feed_key, page_json
+from tests.conftest import entry, feed_key, page_json, raw_feed, raw_lookup
 
 GENRES = '{"genres": [{"id": 1, "name": "Action"}]}'
 LANGS = '[{"iso_639_1": "en", "english_name": "English", "name": "English"}]'
@@ -177,3 +177,45 @@ def test_stream_and_batch_loads_share_a_store(spark, workdir):
         streams.load_feed_stream(spark, source, store, os.path.join(workdir, f"checkpoint{i}"), f"2025-01-29 0{i}:00:00")
         assert sorted(r.source_file for r in store.read(spark, "feed_pages").collect()) == [k for k, _ in pages[:i]]
     assert spark.read.parquet(store.quarantine_path("stream")).count() == 1
+
+
+def _history(spark, store):
+    return sorted((r.raw_table, r.source_file[-8:], r.status, str(r.first_ts)[8:10], str(r.last_ts)[8:10], r.n_rows)
+                  for r in load_history.read(spark, store).collect())
+
+
+def test_history_covers_all_loads_and_no_text_is_read_again(spark, workdir):
+    base = os.path.join(workdir, "base")
+    old = [(PAGE, "a/1.json", "2025-01-01"), (PAGE, "a/1.json", "2025-01-03"), (PAGE, None, "2025-01-03"), ("{}", "a/1.json", "2025-01-02")]
+    raws = {"feed_pages": raw_feed(spark, old), "genre_lists": raw_lookup(spark, [], "raw_genres"),
+            "language_lists": raw_lookup(spark, [], "raw_languages")}
+    for name, df in raws.items():
+        df.write.parquet(os.path.join(base, f"{name}.parquet"))
+    store = ingest.RawStore(os.path.join(workdir, "lake"), base=base)
+    page, broken = feed_key("en_us", "20250128"), feed_key("en_us", "20250128", 2)
+    listing = _listing(spark, [(page, PAGE), (broken, "{")])
+    ingest.run_loads(spark, listing, store, "2025-01-28 06:00:00")
+    first = [("feed_pages", "a/1.json", "loaded", "01", "03", 2), ("feed_pages", "a/1.json", "loaded", "02", "02", 1),
+             ("feed_pages", page[-8:], "loaded", "28", "28", 1), ("feed_pages", broken[-8:], "rejected", "28", "28", 0)]
+    assert _history(spark, store) == sorted(first)
+    # Later loads know both files without the base tables; the rejected one is not judged again.
+    store = ingest.RawStore(store.root)
+    report = ingest.run_loads(spark, listing, store, "2025-01-29 06:00:00").first()
+    assert (report.matched, report.skipped, report.rejected, report.loaded) == (2, 2, 0, 0)
+    assert _history(spark, store) == sorted(first)
+    # A load after which the history could not be written is caught up with.
+    with pytest.MonkeyPatch.context() as stopped:
+        refresh, calls = load_history.refresh, []
+        stopped.setattr(load_history, "refresh", lambda *a: refresh(*a) if len(calls) < 3 and not calls.append(1) else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.run_loads(spark, _listing(spark, [(page, "{}")]), store, "2025-01-30 06:00:00")
+    assert _history(spark, store) == sorted(first)
+    assert ingest.run_loads(spark, _listing(spark, [(page, "{}")]), store, "2025-01-31 06:00:00").first().loaded == 0
+    assert _history(spark, store) == sorted([*first, ("feed_pages", page[-8:], "loaded", "30", "30", 1)])
+
+
+def test_listing_from_a_day_on_skips_older_folders(spark, workdir):
+    keys = ["movie/20250101/a.json", "movie/20250102/b.json", "references/20250103/c.json", "movie/x.json", "tmp/log/d.json"]
+    landing.write_files(spark.createDataFrame([(k, "{}") for k in keys], "key string, text string"), workdir)
+    assert sorted(r.object_key for r in landing.list_folder(spark, workdir, "20250102").collect()) == keys[1:3]
+    assert landing.list_folder(spark, workdir, "20250104").count() == 0
