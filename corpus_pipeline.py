@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("hash"))
     rows = docs.withColumn("row", row)
     copies = group_similar_texts(rows.select("row", "text"), id="row").where("component_id <> row").select("row").distinct()
-    return rows.join(copies, "row", "left_anti").select(*docs.columns).dropDuplicates()
+    # Both steps use the same key, so whole texts are shuffled once.
+    return rows.join(copies, "row", "left_anti").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,15 +16,17 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """
     edges = work.save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .distinct(), "edges")
-    before = None
+    before, names = None, ["edges"]
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = work.save(large.where("a <> b").distinct(), "edges")
+        large = work.save(large.where("a <> b").distinct(), "large")
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = work.save(small.unionByName(low.withColumnRenamed("low", "b")).where("a <> b").distinct(), "edges")
+        names.append(f"edges-{len(names)}")
+        edges = work.save(small.unionByName(low.withColumnRenamed("low", "b")).where("a <> b").distinct(), names[-1])
+        work.drop("large", names[-2])
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

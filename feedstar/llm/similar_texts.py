@@ -176,7 +176,8 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     # The least altered copy of a group has the fewest rarer n-grams before a shared one, and links to most others.
     leader = F.struct("at", F.xxhash64("node").alias("draw"), "node", "n")
     shared = work.save(
-        sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
+        # Dealt before the window columns are made, so that only four numbers a row travel.
+        sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram")).repartition("gram")
         .withColumn("size_class", F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n"))
         .withColumn("leader", F.min(leader).over(alike))
         .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
@@ -196,7 +197,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
         sides = [grams.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
         links = work.save(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
             _linked(percent), "a bigint, b bigint"), f"{name}-links")
-        work.drop(f"{name}-grams")
+        work.drop(f"{name}-pairs", f"{name}-grams")
         return links
 
     met = work.save(_pairs(shared.select(F.struct("node", "n", "at").alias("x"), "leader")
@@ -205,6 +206,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     groups = connected_components(links, work)
     rows = work.save(shared.drop("leader").join(groups, "node", "left").join(signatures, "node")
                      .withColumn("component", F.coalesce("component", "node")), "rows")
+    work.drop("signatures")
     # Pairs within a group need no comparison, so one side is always outside the n-gram's largest group.
     largest = (rows.groupBy("gram", "component").count().groupBy("gram")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
@@ -213,6 +215,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     apart = outside.alias("x").join(rows.alias("y"), "gram").where(
         (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y") & _close(percent, "x", "y"))
     more = verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti"), "second")
+    work.drop("shared", "rows", "met")
     groups = connected_components(links.unionByName(more), work)
 
     labels = labels.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("component"))

@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.session import scratch_dir, ship_package
 
 
+#: Spark keeps shuffle files as long as their DataFrame lives; a written table needs them no longer.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end within remove their shuffle files at once."""
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
 class Workspace:
     """Intermediate tables of one job, in new folders under the shared checkpoint folder."""
 
@@ -17,7 +35,8 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write a table once and read it back. Saving a name again leaves the earlier files in place."""
         path = scratch_dir(self.spark, f"{self.job}-{name}")
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         self._made.setdefault(name, []).append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
