@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.llm.storage import Workspace
@@ -18,7 +18,9 @@ from feedstar.llm.words import NOT_LETTERS, Words, hash_ranges, split_words
 
 ORDERS = (4, 3, 2, 1)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER_SIGN = re.compile(r"[^\W\d_]+")
+#: How many words' worth of the frequencies over all languages each language starts with.
+PRIOR = 100.0
 
 
 class LanguageModel(NamedTuple):
@@ -39,6 +41,11 @@ def _ngrams(words: Words, which: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     return hash_ranges(words.data, begins[at], begins[at + n]), word
 
 
+def _has_letter(text: str | None) -> bool:
+    """Whether there is a letter; signs such as ½ and Ⅷ are none."""
+    return any(c.isalpha() for found in _LETTER_OR_NUMBER_SIGN.finditer(text or "") for c in found.group())
+
+
 def _lower(column: pa.Array) -> pa.Array:
     return pc.utf8_lower(column.cast(pa.large_string()))
 
@@ -66,28 +73,34 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(np.concatenate([x[2] for x in found]))], ["lang", "n", "hash", "count"])
 
 
-def train_language_model(documents: DataFrame, rows: int = 3000, entries: int = 200_000) -> LanguageModel:
-    """Learn from about ``rows`` texts of each language (all, where there are fewer), drawn by a hash of the text.
+def train_language_model(documents: DataFrame, rows: int = 3000, entries: int = 200_000, id: str = "doc_id") -> LanguageModel:
+    """Learn from about ``rows`` texts of each language (all, where there are fewer), drawn by a hash of id and text.
 
-    The model keeps the ``entries`` most frequent words and n-grams of each length, so its size is bounded.
+    The model keeps at most ``entries`` words and as many n-grams of each length, the most frequent ones of
+    each language in equal shares. Entries that a language lacks count as rare in it as their share over all
+    languages makes likely, so a language with little text draws no texts of others.
     """
-    known = documents.where("lang is not null and text is not null").select("lang", "text")
+    known = documents.where("lang is not null and text is not null").select("lang", "text", F.xxhash64(id, "text").alias("draw"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
-    drawn = (known.join(sizes, "lang")
-             .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(rows * (1 << 30)) / F.col("texts")))
+    # A few numbers, unless the column holds no languages; then the join is left to Spark.
+    languages = sizes.count()
+    drawn = (known.join(F.broadcast(sizes) if languages <= 10_000 else sizes, "lang")
+             .where(F.pmod("draw", F.lit(1 << 30)) < F.lit(rows * (1 << 30)) / F.col("texts")))
     counts = drawn.select("lang", "text").mapInArrow(_count_rows, "lang string, n int, hash bigint, count bigint")
     work = Workspace(documents.sparkSession, "language")
     counts = work.save(counts.groupBy("lang", "n", "hash").agg(F.sum("count").alias("count")), "counts")
-    kept = [counts.where(F.col("n") == n).orderBy(F.desc("count"), "hash", "lang").limit(entries).toPandas()
-            for n in (0, *ORDERS)]
+    most = Window.partitionBy("lang").orderBy(F.desc("count"), "hash")
+    kept = [counts.where(F.col("n") == n).withColumn("place", F.row_number().over(most))
+            .where(F.col("place") <= max(entries // max(languages, 1), 1)).toPandas() for n in (0, *ORDERS)]
     work.drop("counts")
     languages = sorted(set(pd.concat(kept)["lang"]))
     tables = {}
     for n, found in zip((0, *ORDERS), kept):
         hashes, place = np.unique(found["hash"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        table = np.full((len(hashes), len(languages)), 0.5)
+        table = np.zeros((len(hashes), len(languages)))
         np.add.at(table, (place, np.searchsorted(languages, found["lang"].to_numpy(str)) if len(found) else place),
                   found["count"].to_numpy(float))
+        table += PRIOR * table.sum(axis=1, keepdims=True) / max(table.sum(), 1)
         tables[n] = hashes, np.log(table / table.sum(axis=0)).astype(np.float32)
     return LanguageModel(languages, tables)
 
@@ -138,7 +151,7 @@ def _predict_rows(model: LanguageModel):
                 evidence[words.first:words.last] = language_evidence(model, words)
             share = np.exp(evidence - evidence.max(axis=1, keepdims=True, initial=-np.inf))
             share /= share.sum(axis=1, keepdims=True)
-            none = np.array([not _LETTER.search(t.as_py() or "") for t in text]) | (not model.languages)
+            none = np.array([not _has_letter(t.as_py()) for t in text]) | (not model.languages)
             names = np.array([*model.languages, UNKNOWN], object)
             best = np.where(none, -1, share.argmax(axis=1) if model.languages else -1)
             score = np.where(none, 0.0, share.max(axis=1, initial=0))

@@ -155,11 +155,13 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6,
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 8000, words: int = 8_000_000) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``rows`` labelled texts with at most ``words`` words.
 
+    Languages are learned from at most five times as many labelled texts.
     A fifth of them is held back to set the threshold of each language (one for all
     where a language has fewer than 20 such texts or only one label).
     """
     work = Workspace(documents.sparkSession, "toxicity")
-    languages = train_language_model(documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"))
+    known = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(5 * rows)
+    languages = train_language_model(documents.join(F.broadcast(known), "doc_id", "left_semi"))
     sample = labelled_sample(documents, labels, "toxic", _feature_rows, "features binary", work, rows, words)
     work.drop("sample")
     texts = [np.frombuffer(r.features, np.int32).reshape(-1, 2) for r in sample]

@@ -68,3 +68,32 @@ def test_languages(tables):
     assert all(found[i].lang_pred == ("aa" if i % 3 else "bb") for i in range(1, 600, 2))
     assert [found[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3
     assert predict_language(docs, train_language_model(docs.limit(0))).where("lang_pred = 'und'").count() == 604
+
+
+def _learned(spark, rows):
+    return train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+
+
+def _predicted(spark, model, texts):
+    return [r.lang_pred for r in predict_language(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = _learned(spark, [(1, "one two three", "en")])
+    assert _predicted(spark, model, ["½ 100", "x² + ²", "Ⅷ 8", None, "", "_", "日本", "é"]) == ["und", "en", "und", "und", "und", "und", "en", "en"]
+
+
+def test_a_language_of_few_texts_draws_none_of_another(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randrange(3, 8))) for _ in range(3000)]
+    rows = [(i, " ".join(draw.choices(words, k=12)), "aa") for i in range(4000)]
+    rows += [(5000 + i, f"żółć gęśl jaźń ślimak źdźbło {i}", "bb") for i in range(3)]
+    model = _learned(spark, rows)
+    assert set(_predicted(spark, model, [" ".join(draw.choices(words, k=4)) for _ in range(300)])) == {"aa"}
+    assert _predicted(spark, model, ["gęśl jaźń"]) == ["bb"]
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark):
+    for text in ("uno dos", "tres cuatro cinco", "seis siete"):
+        rows = [(i, text, "es") for i in range(20_000)] + [(-1, "one two three", "en")]
+        assert set(_learned(spark, rows).languages) == {"en", "es"}
