@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstar.jobs.common import entries, feed, raw
+from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.plans import analytics as A
 from feedstar.plans import models
 from feedstar.sources import tables
@@ -162,3 +162,25 @@ def locale_comparison(spark: SparkSession, folder: str, locale_a: str = "en_us",
     dim_g, dim_l = current_dims(spark, folder)
     enriched = models.star_enrich(models.fact_movies_genres(staged(spark, folder)), dim_g, dim_l)
     return A.locale_comparison(enriched, locale_a, locale_b)
+
+
+def fct_movie_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace and return the fact table of popularity per movie, ranking date and locale."""
+    wh = fresh_warehouse(spark, "movie_views")
+    tables.overwrite(A.movie_views(entries(spark, folder)), wh.path("fct_movie_views"))
+    return wh.read(spark, "fct_movie_views")
+
+
+def locale_rank_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and pair of locales, how alike they order the movies they share."""
+    return A.locale_rank_agreement(A.feed_entry_ranks(entries(spark, folder)))
+
+
+def trend_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per locale, the share of movies listed again a number of days after their first listing."""
+    return A.trend_retention(entries(spark, folder))
+
+
+def locale_release_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per locale, the days between a movie's first listing there and in en_us."""
+    return A.locale_release_windows(entries(spark, folder))

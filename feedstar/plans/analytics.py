@@ -380,3 +380,76 @@ def locale_comparison(enriched: DataFrame, locale_a: str = "en_us", locale_b: st
         F.max("genre_name").alias("genre_name"),
         F.count_if("in_a").alias("movies_a"), F.count_if("in_b").alias("movies_b"),
         F.count_if(F.col("in_a") & F.col("in_b")).alias("movies_both"))
+
+
+def _first_listings(entries: DataFrame) -> DataFrame:
+    """Each movie's first ranking date in each locale."""
+    return (_not_null(entries, "movie_id", "file_locale", "file_ranking_date").groupBy("movie_id", "file_locale")
+            .agg(F.min("file_ranking_date").alias("first_date")))
+
+
+def movie_views(entries: DataFrame) -> DataFrame:
+    """One row per movie, ranking date and locale: its best feed rank and its greatest popularity and vote values.
+
+    Each value is taken by itself over all entries of the movie that day; NULLs count only where there is nothing else.
+    """
+    rank = (F.col("page") - 1) * PAGE_SIZE + F.col("pos") + 1
+    return _not_null(entries, "movie_id", "file_ranking_date", "file_locale").groupBy("movie_id", "file_ranking_date", "file_locale").agg(
+        F.min(rank).alias("feed_rank"), *[F.max(c).alias(c) for c in ("popularity", "vote_average", "vote_count")])
+
+
+def locale_rank_agreement(ranks: DataFrame) -> DataFrame:
+    """Per day and pair of locales: Spearman's correlation of the order in which they list the movies they share.
+
+    A movie's place is its best rank of the day. Shared movies are ranked anew in both locales, equal places
+    getting their mean rank. The correlation is NULL when either order has no two different places.
+    """
+    places = (_not_null(ranks, "movie_id").groupBy("file_ranking_date", "movie_id", "file_locale").agg(F.min("feed_rank").alias("place"))
+              .groupBy("file_ranking_date", "movie_id").agg(F.collect_list(F.struct("file_locale", "place")).alias("lists")))
+    pairs = places.select("file_ranking_date", F.explode(ordered_pairs(F.col("lists"), "a", "b")).alias("pair")).select(
+        "file_ranking_date", F.col("pair.a.file_locale").alias("locale_a"), F.col("pair.b.file_locale").alias("locale_b"),
+        F.col("pair.a.place").alias("a"), F.col("pair.b.place").alias("b"))
+    lists = ["file_ranking_date", "locale_a", "locale_b"]
+    shared = F.count(F.lit(1)).over(Window.partitionBy(*lists))
+
+    def from_mean(place: str) -> Column:
+        """Twice the distance of a movie's mean rank from the middle of the list, a whole number."""
+        order = Window.partitionBy(*lists).orderBy(place)
+        return 2 * F.rank().over(order) + F.count(F.lit(1)).over(order.rangeBetween(0, 0)) - shared - 2
+
+    ranked = pairs.select(*lists, from_mean("a").alias("a"), from_mean("b").alias("b"))
+    sums = ranked.groupBy(*lists).agg(F.count(F.lit(1)).alias("n_shared"), F.sum(F.col("a") * F.col("b")).cast("double").alias("ab"),
+                                      F.sum(F.col("a") * F.col("a")).cast("double").alias("aa"), F.sum(F.col("b") * F.col("b")).cast("double").alias("bb"))
+    return sums.select(*lists, "n_shared", F.when((F.col("aa") > 0) & (F.col("bb") > 0),
+                                                  F.col("ab") / F.sqrt(F.col("aa") * F.col("bb"))).alias("rank_correlation"))
+
+
+def trend_retention(entries: DataFrame) -> DataFrame:
+    """Per locale and days since a movie's first listing: how many movies could be listed again, and how many were.
+
+    A movie counts for a day only if the locale has a list on it. Movies are counted by first date
+    before they meet the calendar of lists, so the join is as small as the number of days.
+    """
+    listed = _not_null(entries, "movie_id", "file_locale", "file_ranking_date").select("movie_id", "file_locale", "file_ranking_date").distinct()
+    first = _first_listings(listed)
+    since = F.date_diff("file_ranking_date", "first_date").alias("days_since_first")
+    again = listed.join(first, ["movie_id", "file_locale"]).groupBy("file_locale", since).agg(F.count(F.lit(1)).alias("n_listed"))
+    cohorts = first.groupBy("file_locale", "first_date").agg(F.count(F.lit(1)).alias("n"))
+    calendar = listed.select("file_locale", "file_ranking_date").distinct()
+    movies = (cohorts.join(calendar, "file_locale").where("file_ranking_date >= first_date")
+              .groupBy("file_locale", since).agg(F.sum("n").alias("n_movies")))
+    n_listed = F.coalesce("n_listed", F.lit(0))
+    return movies.join(again, ["file_locale", "days_since_first"], "left").select(
+        "file_locale", "days_since_first", "n_movies", n_listed.alias("n_listed"), (n_listed / F.col("n_movies")).alias("share"))
+
+
+def locale_release_windows(entries: DataFrame, reference_locale: str = "en_us") -> DataFrame:
+    """Per other locale, how many days after its first listing in the reference locale a movie was first listed there."""
+    lists = _first_listings(entries).groupBy("movie_id").agg(
+        F.min(F.when(F.col("file_locale") == reference_locale, F.col("first_date"))).alias("reference"),
+        F.collect_list(F.struct("file_locale", "first_date")).alias("lists"))
+    each = lists.where("reference is not null").select("reference", F.explode("lists").alias("list")).where(
+        F.col("list.file_locale") != reference_locale)
+    lags = each.groupBy(F.col("list.file_locale").alias("file_locale"), F.date_diff("list.first_date", "reference").alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("n_movies"))
+    return lags.withColumn("share", F.col("n_movies") / F.sum("n_movies").over(Window.partitionBy("file_locale")))

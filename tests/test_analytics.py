@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -218,3 +219,68 @@ def test_genre_rank_share(entries, rows):
         for g in {g for g in (r[i["genre_ids"]] or []) if g is not None}:
             weights[key + (g,)] += 6 - rank
     assert got == {k: (w, round(w / totals[k[:2]], 9)) for k, w in weights.items()}
+
+
+def _mean_ranks(places):
+    ordered = sorted(places)
+    return [ordered.index(p) + (ordered.count(p) + 1) / 2 for p in places]
+
+
+def test_locale_rank_agreement(entries, rows):
+    best = {}
+    for r in _valid(rows, "page", "movie_id", "file_locale", "file_ranking_date")[0]:
+        key = (r[14], r[13], r[3])
+        best[key] = min(best.get(key, 10 ** 9), (r[1] - 1) * 20 + r[2] + 1)
+    want = {}
+    for day in {k[0] for k in best}:
+        for a, b in (("en_us", "fr_fr"), ("en_us", "pt_br"), ("fr_fr", "pt_br")):
+            shared = [m for d, loc, m in best if (d, loc) == (day, a) and (day, b, m) in best]
+            if shared:
+                x, y = (_mean_ranks([best[day, loc, m] for m in shared]) for loc in (a, b))
+                constant = len(set(x)) == 1 or len(set(y)) == 1
+                want[day, a, b] = (len(shared), None if constant else pytest.approx(statistics.correlation(x, y)))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in A.locale_rank_agreement(A.feed_entry_ranks(entries)).collect()}
+    assert got == want and any(r is not None for _, r in want.values())
+
+
+def test_rank_agreement_of_equal_ties_and_reversed_orders(spark):
+    places = {"aa": [1, 2, 2, 3, 9], "bb": [10, 20, 20, 30, 31], "cc": [9, 3, 2, 2, 1], "dd": [4] * 5}
+    ranks = spark.createDataFrame([(dt.date(2025, 1, 1), loc, m, p) for loc, all_ in places.items() for m, p in enumerate(all_)],
+                                  "file_ranking_date date, file_locale string, movie_id long, feed_rank long")
+    got = {(r.locale_a, r.locale_b): r.rank_correlation for r in A.locale_rank_agreement(ranks).collect()}
+    x, y = _mean_ranks(places["aa"]), _mean_ranks(places["cc"])
+    assert got["aa", "bb"] == 1.0 and got["aa", "cc"] == pytest.approx(statistics.correlation(x, y))
+    assert [got[k] for k in (("aa", "dd"), ("bb", "dd"), ("cc", "dd"))] == [None] * 3
+
+
+def test_trend_retention_and_release_windows(entries, rows):
+    listed = {(r[13], r[14], r[3]) for r in _valid(rows, "movie_id", "file_locale", "file_ranking_date")[0] if r[14] != dt.date(2025, 1, 5)}  # a day without lists
+    first = {}
+    for loc, day, movie in listed:
+        first[loc, movie] = min(first.get((loc, movie), day), day)
+    want = defaultdict(lambda: [0, 0])
+    for (loc, movie), start in first.items():
+        for day in {d for where, d, _ in listed if where == loc and d >= start}:
+            want[loc, (day - start).days][0] += 1
+            want[loc, (day - start).days][1] += (loc, day, movie) in listed
+    some = entries.where("file_ranking_date <> '2025-01-05' or file_ranking_date is null")
+    got = {(r.file_locale, r.days_since_first): [r.n_movies, r.n_listed] for r in A.trend_retention(some).collect()}
+    assert got == dict(want) and all(n == [len([1 for x in first if x[0] == loc])] * 2 for (loc, k), n in got.items() if k == 0)
+    lags = defaultdict(int)
+    for (loc, movie), start in first.items():
+        if loc != "en_us" and ("en_us", movie) in first:
+            lags[loc, (start - first["en_us", movie]).days] += 1
+    windows = A.locale_release_windows(some).collect()
+    assert {(r.file_locale, r.lag_days): r.n_movies for r in windows} == dict(lags)
+    assert sum(r.share for r in windows if r.file_locale == "fr_fr") == pytest.approx(1)
+
+
+def test_movie_views(entries, rows):
+    groups = defaultdict(list)
+    for r in _valid(rows, "movie_id", "file_locale", "file_ranking_date")[0]:
+        groups[r[3], r[14], r[13]].append(r)
+    def greatest(found, i):
+        return max((r[i] for r in found if r[i] is not None), default=None)
+
+    want = {k: (min((r[1] - 1) * 20 + r[2] + 1 for r in g), greatest(g, 9), greatest(g, 10), greatest(g, 11)) for k, g in groups.items()}
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in A.movie_views(entries).collect()} == want
