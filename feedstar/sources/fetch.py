@@ -20,9 +20,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from feedstar.functions import paths as P
-from feedstar.sources import tables
+from feedstar.sources import landing, tables
 
 
 class FetchError(RuntimeError):
@@ -70,8 +71,8 @@ class FolderTransport:
             key = f"references/{self.day}/{self.prefix}_references_{params['name']}_{self.day}.json"
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root)
-        path = f"{base.rstrip('/')}/{key}"
+        filesystem, base = landing.open_address(self.root)
+        path = f"{base}/{key}"
         if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
             return 404, json.dumps({"status_message": "not found"})
         with filesystem.open_input_stream(path) as f:
@@ -81,24 +82,17 @@ class FolderTransport:
 @dataclass(frozen=True)
 class _FetchTask:
     transport: object
-    landing_root: str
 
-    def __call__(self, batches):
-        import pandas as pd
-
-        from feedstar.sources.landing import FileWriter
+    def answer(self, url: str, params: dict[str, str]) -> str:
+        status, body = self.transport.get(url, params)
+        if status >= 400:
+            raise FetchError(f"{url} {json.dumps(params)} answered {status}")
+        return body
 
-        writer = FileWriter(self.landing_root)
+    def __call__(self, batches):
         for batch in batches:
-            bodies = []
-            for url, params in zip(batch["url"], batch["params"]):
-                status, body = self.transport.get(url, json.loads(params))
-                if status >= 400:
-                    raise FetchError(f"{url} {params} answered {status}")
-                bodies.append(body)
-            written = next(writer(iter([pd.DataFrame({"key": batch["key"], "text": bodies})])))
-            yield pd.DataFrame({"key": batch["key"], "text": bodies,
-                                "written_bytes": written["written_bytes"]})
+            bodies = [self.answer(url, json.loads(params)) for url, params in zip(batch["url"], batch["params"])]
+            yield batch[["key"]].assign(text=bodies)
 
 
 def feed_requests(spark: SparkSession, locales: list[str], pages: int, url: str, day: str,
@@ -135,9 +129,49 @@ def fetch(requests: DataFrame, transport, landing_root: str, parallelism: int =
     spark = requests.sparkSession
     if isinstance(transport, FolderTransport):
         transport = replace(transport, root=tables.qualified(spark, transport.root))
-    task = _FetchTask(transport, tables.qualified(spark, landing_root))
-    out = (requests.select("url", "params", "key").repartition(parallelism)
-           .mapInPandas(task, "key string, text string, written_bytes bigint"))
-    # Responses are landed before anything reuses them: materialize once.
-    landed = out.checkpoint(eager=True)
-    return landed.select("key", F.col("written_bytes").alias("size_bytes"), F.sha2("text", 256).alias("content_sha"))
+    answers = requests.select("url", "params", "key").repartition(parallelism).mapInPandas(_FetchTask(transport), "key string, text string")
+    # Each request is made once: the answers are kept before anything uses them.
+    answers = answers.checkpoint(eager=True)
+    landing.write_files(answers, landing_root)
+    return answers.select("key", F.octet_length("text").cast("bigint").alias("size_bytes"), F.sha2("text", 256).alias("content_sha"))
+
+
+@dataclass(frozen=True)
+class _Pages(InputPartition):
+    requests: list[tuple[str, int]]
+
+
+def feed_source(transport, name: str = "paged_feed") -> type[DataSource]:
+    """A data source that reads feed pages through ``transport``, to be registered once per session.
+
+    After ``spark.dataSource.register(feed_source(transport))``, ``spark.read.format("paged_feed")``
+    takes the options ``url``, ``locales`` (separated by commas), ``pages`` (of each locale) and
+    ``pagesPerTask`` (10 unless set), and returns one row per page: locale, page and body.
+    An error answer fails the read. Nothing is landed, so each action asks the service again.
+    """
+    task = _FetchTask(transport)
+
+    class Reader(DataSourceReader):
+        def __init__(self, options: dict[str, str]):
+            self.url, self.size = options["url"], int(options.get("pagesPerTask", 10))
+            self.requests = [(x.strip(), page) for x in options["locales"].split(",") for page in range(1, int(options["pages"]) + 1)]
+
+        def partitions(self) -> list[InputPartition]:
+            return [_Pages(self.requests[i:i + self.size]) for i in range(0, len(self.requests), self.size)]
+
+        def read(self, partition: _Pages):
+            for locale, page in partition.requests:
+                yield locale, page, task.answer(self.url, {"language": locale, "page": str(page)})
+
+    class Feed(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self) -> str:
+            return "locale string, page int, body string"
+
+        def reader(self, schema) -> DataSourceReader:
+            return Reader(self.options)
+
+    return Feed

@@ -14,6 +14,7 @@ stored ``content_sha`` column on the raw table is used when present.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -186,49 +187,74 @@ def reference_landing_keys(listing: DataFrame, prefix: str = P.DEFAULT_PREFIX) -
                     (F.col("object_key") == expected).alias("well_placed")))
 
 
-@dataclass(frozen=True)
-class FileWriter:
-    """Writes (key, text) rows as files under ``root`` from executor tasks.
+def open_address(root: str):
+    """The file system and path of a full URI, on an executor. Hadoop's names of a store are understood too."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(arrow_address(root))
+    return filesystem, base.rstrip("/")
+
+
+def arrow_address(root: str) -> str:
+    """``root`` with the scheme that ``pyarrow.fs`` uses for the same store."""
+    scheme, found, rest = root.partition("://")
+    names = {"s3a": "s3", "s3n": "s3", "gs": "gs", "wasb": "abfs", "wasbs": "abfss"}
+    return f"{names.get(scheme, scheme)}://{rest}" if found else root
 
-    Each file is written to a temporary name beside its target and moved into
-    place, so readers never see half a file and a retried task simply writes
-    the same bytes again. ``root`` is a full URI that ``pyarrow.fs`` resolves
-    (object stores included).
-    """
+
+@dataclass(frozen=True)
+class FileStager:
+    """Writes (key, text) rows as files in a hidden folder under ``root``."""
 
     root: str
+    staging: str
 
     def __call__(self, batches):
-        import uuid
-
         import pandas as pd
-        from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root)
+        filesystem, base = open_address(self.root)
         for batch in batches:
             sizes = []
             for key, text in zip(batch["key"], batch["text"]):
                 data = text.encode("utf-8")
-                target = f"{base.rstrip('/')}/{key}"
-                parent = target.rsplit("/", 1)[0]
-                filesystem.create_dir(parent, recursive=True)
-                tmp = f"{parent}/.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(tmp) as out:
+                target = f"{base}/{self.staging}/{key}"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(target) as out:
                     out.write(data)
-                filesystem.move(tmp, target)
                 sizes.append(len(data))
             yield pd.DataFrame({"key": batch["key"], "written_bytes": pd.Series(sizes, dtype="int64")})
 
 
+@dataclass(frozen=True)
+class FilePublisher(FileStager):
+    """Moves staged files to their keys. A task that runs again finds its files moved and leaves them."""
+
+    def __call__(self, batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = open_address(self.root)
+        for batch in batches:
+            for key in batch["key"]:
+                staged, target = f"{base}/{self.staging}/{key}", f"{base}/{key}"
+                if filesystem.get_file_info(staged).type != pafs.FileType.NotFound:
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    filesystem.move(staged, target)
+            yield batch
+
+
 def write_files(files: DataFrame, root: str, key: str = "key", text: str = "text") -> DataFrame:
     """Write each (key, text) row to ``{root}/{key}``; returns (key, written_bytes) once written.
 
-    The writes run eagerly (the small result is checkpointed to the shared
-    checkpoint folder), so the files exist when this returns and reusing the
-    result never writes them again.
+    All files are first written to a hidden folder, then moved into place. If a row fails,
+    nothing is published and the hidden folder is removed. Both steps run on the executors.
     """
     from feedstar.session import ship_package
-    ship_package(files.sparkSession)
-    rows = files.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    written = rows.mapInPandas(FileWriter(tables.qualified(files.sparkSession, root)), "key string, written_bytes bigint")
-    return written.checkpoint(eager=True)
+    spark = files.sparkSession
+    ship_package(spark)
+    root, staging = tables.qualified(spark, root), f".staging-{uuid.uuid4().hex}"
+    rows, schema = files.select(F.col(key).alias("key"), F.col(text).alias("text")), "key string, written_bytes bigint"
+    try:
+        staged = rows.mapInPandas(FileStager(root, staging), schema).checkpoint(eager=True)
+        return staged.mapInPandas(FilePublisher(root, staging), schema).checkpoint(eager=True)
+    finally:
+        tables.remove_folder(spark, f"{root.rstrip('/')}/{staging}")

@@ -64,6 +64,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return re.sub(r"^file:/(?!/)", "file:///", fs.makeQualified(p).toString())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    p, fs = _jvm_path(spark, path)
+    fs.delete(p, True)
+
+
 def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
     """Folder and file name pattern that stream a raw table: a stored table, a folder of part files or one file."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

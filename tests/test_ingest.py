@@ -219,3 +219,37 @@ def test_listing_from_a_day_on_skips_older_folders(spark, workdir):
     landing.write_files(spark.createDataFrame([(k, "{}") for k in keys], "key string, text string"), workdir)
     assert sorted(r.object_key for r in landing.list_folder(spark, workdir, "20250102").collect()) == keys[1:3]
     assert landing.list_folder(spark, workdir, "20250104").count() == 0
+
+
+def test_a_failed_write_publishes_no_file(spark, workdir):
+    files = spark.createDataFrame([(f"movie/20250101/{i}.json", PAGE) for i in range(9)], "key string, text string").coalesce(1)
+    landing.write_files(files.limit(1), workdir)
+    broken = files.select("key", F.when(F.col("key").endswith("/8.json"), F.raise_error(F.lit("lost"))).otherwise("{}").alias("text"))
+    with pytest.raises(Exception, match="lost"):
+        landing.write_files(broken, workdir)
+    assert [f for _, _, names in os.walk(workdir) for f in names if not f.endswith(".crc")] == ["0.json"]
+    assert landing.list_folder(spark, workdir).first().body == PAGE
+    landing.write_files(files, workdir)
+    assert landing.list_folder(spark, workdir).count() == 9 and os.listdir(workdir) == ["movie"]
+
+
+def test_addresses_of_object_stores():
+    assert landing.arrow_address("s3a://bucket/landing") == "s3://bucket/landing"
+    assert landing.arrow_address("wasbs://box@store/x") == "abfss://box@store/x"
+    assert landing.arrow_address("file:///tmp/x") == "file:///tmp/x"
+
+
+def test_feed_pages_are_read_as_a_data_source(spark, workdir):
+    from feedstar.session import ship_package
+    from feedstar.sources import fetch
+    pages = {feed_key(loc, "20250129", p): page_json([entry(p)], p) for loc in ("en_us", "pt_br") for p in (1, 2, 3)}
+    landing.write_files(spark.createDataFrame(list(pages.items()), "key string, text string"), workdir)
+    ship_package(spark)
+    spark.dataSource.register(fetch.feed_source(fetch.FolderTransport(tables.qualified(spark, workdir), "20250129")))
+    reader = spark.read.format("paged_feed").options(url="https://feed.invalid/x", locales="en-US, pt-BR", pagesPerTask="2")
+    got = reader.options(pages="3").load()
+    assert got.rdd.getNumPartitions() == 3
+    assert {(r.locale, r.page): r.body for r in got.collect()} == {
+        (loc, p): pages[feed_key(loc.replace("-", "_").lower(), "20250129", p)] for loc in ("en-US", "pt-BR") for p in (1, 2, 3)}
+    with pytest.raises(Exception, match="answered 404"):
+        reader.options(pages="4").load().collect()
