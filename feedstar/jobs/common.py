@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedstar.operators import incremental
 from feedstar.plans import build, models
 from feedstar.session import scratch_dir
 from feedstar.sources import tables
@@ -18,8 +19,17 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest feed entries (reloads resolved), the input of most analyses."""
-    return models.latest_feed_entries(feed(spark, folder))
+    """Latest feed entries (reloads resolved), the input of most analyses.
+
+    The table that the daily run keeps is read, unless pages were loaded since; then the raw feed is resolved.
+    """
+    raw_feed, kept = feed(spark, folder), build.Warehouse(folder)
+    version = tables.current_version(spark, kept.path("latest_entries"))
+    if version:
+        newest = incremental.mark_value(raw_feed)
+        if version["mark"] == (newest and newest.isoformat(sep=" ")):
+            return kept.read(spark, "latest_entries")
+    return models.latest_feed_entries(raw_feed)
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> build.Warehouse:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import feed, raw
-from feedstar.plans import build, ingest, publish
+from feedstar.plans import build, ingest, models, publish
 from feedstar.plans import load_history as history
 from feedstar.session import scratch_dir
 from feedstar.sources import landing, tables
@@ -81,6 +81,16 @@ def load_history(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_
     return history.read(spark, store)
 
 
+def latest_entries_refresh(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
+    """Load landed feed pages and refresh the stored latest entries; returns all entries of the ranking dates touched."""
+    store = _store(spark, folder, "latest_entries")
+    wh = store.kept_entries()
+    build.build_latest_entries(spark, store.read(spark, "feed_pages"), wh)
+    ingest.run_loads(spark, listing(spark, folder), store, run_ts, ["feed_pages"])
+    touched = build.build_latest_entries(spark, store.read(spark, "feed_pages"), wh)
+    return build.entries_of(wh.read(spark, "latest_entries"), touched).select(*models.LATEST_ENTRY_COLUMNS)
+
+
 def daily_run(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
     """Load, build and check in a fresh store; returns the check report."""
     root = scratch_dir(spark, "daily")

@@ -12,7 +12,8 @@ from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.operators import flatten, history, incremental
 from feedstar.plans import build, models, release
 from feedstar.plans.quality import ACCEPTED_LOCALES
-from feedstar.sources import tables
+from feedstar.session import scratch_dir
+from feedstar.sources import catalog, tables
 
 
 def stg_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +153,20 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
                                    raw(spark, folder, tables.RAW_LANGUAGES), wh)
 
 
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the raw and built tables in a database of their own, fill them and describe every column."""
+    root = scratch_dir(spark, "catalog")
+    database = "catalog_" + root.rsplit("-", 1)[1]
+    catalog.declare(spark, root, database)
+    for name in catalog.RAW_COLUMNS:
+        catalog.fill(raw(spark, folder, name), name, database)
+    wh = build.Warehouse(scratch_dir(spark, "star"))
+    build.star_schema_build(spark, *[spark.table(f"{database}.{name}") for name in catalog.RAW_COLUMNS], wh)
+    for name in catalog.MODEL_COLUMNS:
+        catalog.fill(wh.read(spark, name), name, database)
+    return catalog.describe(spark, database)
+
+
 def checked_star_publish(spark: SparkSession, folder: str, accepted_locales: Sequence[str] = ACCEPTED_LOCALES) -> DataFrame:
     """Publish a star schema that passes every check; returns published and quarantined rows per table."""
     wh = fresh_warehouse(spark, "release")

@@ -76,7 +76,7 @@ def table_mark(spark: SparkSession, target: DataFrame, path: str, ts: str = "ing
     holds the newest load time, and the scan is pruned to that folder.
     """
     if day_col:
-        day = max((d for d in tables.partitions(spark, path, day_col) if d != "__HIVE_DEFAULT_PARTITION__"), default=None)
+        day = max((d for d in tables.partitions(spark, path, day_col) if d != tables.NO_VALUE), default=None)
         if day is not None:
             return mark_value(target.where(F.col(day_col) == F.lit(day).cast("date")), ts)
     return mark_value(target, ts)

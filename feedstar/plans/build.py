@@ -9,12 +9,14 @@ nothing and rewrites the same replaced tables, so it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstar.functions import paths as P
 from feedstar.operators import incremental
 from feedstar.plans import models
 from feedstar.sources import tables
@@ -66,31 +68,38 @@ def build_stg_movies(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix:
     incremental.append_increment(spark, raw, wh.path("stg_movies"), transform, partition_by=["load_date"])
 
 
-def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = "feed") -> bool:
-    """Maintain ``latest_entries``: the entries of each file key's latest loaded document.
+def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = P.DEFAULT_PREFIX) -> list[str]:
+    """Maintain ``latest_entries``: the entries of each file key's latest loaded document, by ranking date.
 
-    Only keys with loads newer than the table's mark are resolved again; their
-    new winner always beats the stored one (its load time is later), so their
-    old entries are replaced and every other key is left as it is. Returns
-    False when nothing newer was loaded.
+    Only keys loaded since the table's last refresh are resolved again. Their new document always
+    beats the stored one (its load time is later), so it takes the place of the old entries. Only the
+    ranking dates of these keys are rewritten. Returns the rewritten dates as partition values; none
+    when nothing newer was loaded.
     """
-    path = wh.path("latest_entries")
-    current = wh.read(spark, "latest_entries")
-    new_rows = raw
-    if current is not None:
-        mark = incremental.mark_value(current)
-        if mark is not None:
-            new_rows = raw.where(F.col("ingestion_ts") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
-        if new_rows.select("ingestion_ts").limit(1).count() == 0:
-            return False
+    path, column = wh.path("latest_entries"), "file_ranking_date"
+    version = tables.current_version(spark, path)
+    new_rows = incremental.high_water_filter(raw, version["mark"]) if version and version["mark"] else raw
+    newest = incremental.mark_value(new_rows)
+    if version and newest is None:
+        return []
     fresh = models.latest_feed_entries(new_rows, prefix)
-    if current is None:
-        tables.overwrite(fresh, path)
-        return True
-    touched = new_rows.where(F.col("source_file").isNotNull()).select("source_file").distinct()
-    kept = current.join(touched, "source_file", "left_anti")
-    tables.overwrite(kept.unionByName(fresh.select(*kept.columns)), path)
-    return True
+    note = newest and newest.isoformat(sep=" ")
+    if version is None:
+        tables.overwrite(fresh.hint("rebalance", column), path, [column], mark=note)
+        return list(tables.partitions(spark, path, column))
+    keys = new_rows.where(F.col("source_file").isNotNull()).select("source_file").distinct()
+    dates = [r[0] for r in keys.select(P.path_date(F.col("source_file"))).distinct().collect()]
+    touched = [str(d) if d else tables.NO_VALUE for d in dates]
+    kept = entries_of(wh.read(spark, "latest_entries"), touched).join(keys, "source_file", "left_anti")
+    tables.replace_partitions(kept.unionByName(fresh.select(*kept.columns)).hint("rebalance", column), path, column, touched.__contains__, mark=note)
+    return touched
+
+
+def entries_of(latest: DataFrame, dates: list[str]) -> DataFrame:
+    """Stored latest entries of some ranking dates, given as partition values."""
+    date = F.col("file_ranking_date")
+    known = date.isin([dt.date.fromisoformat(d) for d in dates if d != tables.NO_VALUE])
+    return latest.where(known | date.isNull() if tables.NO_VALUE in dates else known)
 
 
 def build_stg_genres(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> None:

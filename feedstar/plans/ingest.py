@@ -41,6 +41,10 @@ class RawStore:
         """Rejected objects of batch loads (``loads``) or of the stream (``stream``)."""
         return os.path.join(self.root, "quarantine", source)
 
+    def kept_entries(self) -> build.Warehouse:
+        """Where the feed's latest entries are kept, beside the raw tables that they are read from."""
+        return build.Warehouse(os.path.join(self.root, "raw"))
+
     def history_path(self) -> str:
         return os.path.join(self.root, "load_history")
 
@@ -127,10 +131,11 @@ def model_tables(spark: SparkSession, store: RawStore, wh: build.Warehouse) -> d
 
 def daily_run(spark: SparkSession, listing: DataFrame, store: RawStore, wh: build.Warehouse,
               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Load landed files, rebuild the star schema, evaluate and store the checks; returns the report."""
+    """Load landed files, rebuild the star schema, refresh the latest entries and store the checks' report, which is returned."""
     run_loads(spark, listing, store, run_ts)
     build.star_schema_build(spark, store.read(spark, "feed_pages"), store.read(spark, "genre_lists"),
                             store.read(spark, "language_lists"), wh)
+    build.build_latest_entries(spark, store.read(spark, "feed_pages"), store.kept_entries())
     report = quality.quality_report(spark, model_tables(spark, store, wh))
     stored = wh.path("quality_report")
     run_id = run_ts.replace("-", "").replace(":", "").replace(" ", "T")

@@ -198,7 +198,7 @@ def open_address(root: str):
 def arrow_address(root: str) -> str:
     """``root`` with the scheme that ``pyarrow.fs`` uses for the same store."""
     scheme, found, rest = root.partition("://")
-    names = {"s3a": "s3", "s3n": "s3", "gs": "gs", "wasb": "abfs", "wasbs": "abfss"}
+    names = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
     return f"{names.get(scheme, scheme)}://{rest}" if found else root
 
 

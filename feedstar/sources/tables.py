@@ -30,6 +30,8 @@ LANDING = "landing_objects"
 RAW_TEXT_COLUMN = {RAW_FEED: "raw_movies", RAW_GENRES: "raw_genres", RAW_LANGUAGES: "raw_languages"}
 
 BATCH, VERSIONS = "batch", "_versions"
+#: The name that Spark gives to a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -64,6 +66,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return re.sub(r"^file:/(?!/)", "file:///", fs.makeQualified(p).toString())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _jvm_path(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made itself."""
     p, fs = _jvm_path(spark, path)
@@ -153,9 +160,9 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None, version: di
     commit_version(df.sparkSession, path, {"schema": schema, "folders": [*kept, folder]} | notes, version)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``, which may be computed from it."""
-    _write(df, path, partition_by, current_version(df.sparkSession, path), [])
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, **notes) -> None:
+    """Replace the table at ``path`` with ``df``, which may be computed from it; ``notes`` are kept in the version file."""
+    _write(df, path, partition_by, current_version(df.sparkSession, path), [], **notes)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None, **notes) -> None:
@@ -177,12 +184,12 @@ def partitions(spark: SparkSession, path: str, column: str) -> dict[str, list[st
     return out
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, replaced: Callable[[str], bool]) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, replaced: Callable[[str], bool], **notes) -> None:
     """Put ``df`` in place of the partitions whose value of ``column``, as text, is ``replaced``; all others stay."""
     spark = df.sparkSession
     version = current_version(spark, path)
     kept = [f for value, folders in partitions(spark, path, column).items() if not replaced(value) for f in folders]
-    _write(df, path, [column], version, kept)
+    _write(df, path, [column], version, kept, **notes)
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
