@@ -48,6 +48,13 @@ NEVER_TEXT = frozenset("""ad ads adv advert adverts advertisement advertising sp
     disqus respond cookie cookies consent""".split())
 
 
+#: Names that also tell what a longer name such as ``cookie-banner`` stands for; ids say so less surely than classes.
+ID_PARTS = NEVER_TEXT | frozenset("sidebar newsletter notice notices signup".split())
+CLASS_PARTS = ASIDE_NAMES - frozenset("related social respond skip".split())
+#: After these, a name says what an element goes with, not what it is.
+ATTACHED = frozenset("has no with".split())
+
+
 class Node:
     __slots__ = ("tag", "parent", "children", "aside", "own", "chars", "tags", "link_chars", "link_tags", "density", "sum", "marked")
 
@@ -64,7 +71,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.open: Counter[str] = Counter()
-        self.named: list[tuple[Node, set[str], bool]] = []
+        self.named: list[tuple[Node, set[str], set[str], bool]] = []
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
@@ -78,8 +85,9 @@ class PageTree(HTMLParser):
             self.leave(ended, inside)
         node = Node(tag, self.at, self.is_aside(tag, attrs))
         self.at.children.append(node)
-        if names := self.aside_names(tag, attrs):
-            self.named.append((node, names, bool(self.open["article"] or self.open["main"])))
+        names, parts = self.aside_names(tag, attrs)
+        if names or parts:
+            self.named.append((node, names, parts, bool(self.open["article"] or self.open["main"])))
         if tag not in VOID:
             self.at = node
             self.open[tag] += 1
@@ -92,6 +100,30 @@ class PageTree(HTMLParser):
         self.at.children.append(data)
         self.at.own += len("".join(data.split()))
 
+    # A page is fed whole, so markup that does not end before its end never does: it takes up the rest, as in browsers.
+
+    def to_end(self, place):
+        return place if place >= 0 else len(self.rawdata)
+
+    def parse_starttag(self, i):
+        return self.to_end(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self.to_end(super().parse_endtag(i))
+
+    def parse_comment(self, i, report=True):
+        return self.to_end(super().parse_comment(i, report))
+
+    def parse_html_declaration(self, i):
+        return self.to_end(super().parse_html_declaration(i))
+
+    def parse_pi(self, i):
+        return self.to_end(super().parse_pi(i))
+
+    def parse_marked_section(self, i, report=True):
+        """Sections such as ``<![if IE]>`` are comments up to the next ``>``."""
+        return self.to_end(self.rawdata.find(">", i) + 1 or -1)
+
     def leave(self, tags, inside=(), every=True):
         """Leave the outermost (or only the innermost) open element of these tags, not looking past the containers."""
         if not any(self.open[t] for t in tags):
@@ -124,12 +156,19 @@ class PageTree(HTMLParser):
         return False
 
     def aside_names(self, tag, attrs):
-        """The class names and id that say that an element is no part of the article."""
+        """The class names and id, and the parts of longer ones, that say that an element is no part of the article."""
+        names, parts = set(), set()
         if tag in UNNAMED_TAGS:
-            return set()
-        names = {x for name, value in attrs if name in ("class", "id") for x in (value or "").lower().split()}
+            return names, parts
+        for name, value in attrs:
+            if name in ("class", "id"):
+                for whole in (value or "").lower().split():
+                    names.add(whole)
+                    each = re.split("[-_]+", whole)
+                    if len(each) > 1:
+                        parts |= {x for before, x in zip(["", *each], each) if before not in ATTACHED} & (CLASS_PARTS if name == "class" else ID_PARTS)
         outside = not (self.open["article"] or self.open["main"])
-        return names & (ASIDE_NAMES | {"header"} if outside else ASIDE_NAMES)
+        return names & (ASIDE_NAMES | {"header"} if outside else ASIDE_NAMES), parts
 
     def leave_out_named(self):
         """Leave out elements by their names, but not one that holds most of the page's text outside links.
@@ -138,10 +177,11 @@ class PageTree(HTMLParser):
         """
         if self.named:
             _measure(self.root)
-        for node, names, inside in self.named:
+        for node, names, parts, inside in self.named:
             most = 2 * (node.chars - node.link_chars) > self.root.chars - self.root.link_chars
             placed = inside or node.marked == 2 or self.root.marked < 2
-            node.aside = node.aside or not (most and placed) or not names.isdisjoint(NEVER_TEXT)
+            never = not names.isdisjoint(NEVER_TEXT) or not node.marked and not parts.isdisjoint(NEVER_TEXT)
+            node.aside = node.aside or not (most and placed) or never
 
 
 def _measure(root: Node) -> list[Node]:
@@ -243,8 +283,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """The columns of ``pages`` but the HTML, with the article's ``text``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden parts and
-    reader comments are left out, as told by their tags, roles, whole class names and links. Null and empty pages, and pages without text, give an
-    empty text. An input column named ``text`` is replaced.
+    reader comments are left out, as told by their tags, roles, class names, ids and links. Null and empty pages, and pages without text, give an
+    empty text. Broken markup never fails: what does not end takes up the rest of the page. An input column named ``text`` is replaced.
     """
     Workspace(pages.sparkSession, "pages")
     others = [c for c in pages.columns if c not in (html, "text")]

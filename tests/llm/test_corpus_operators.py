@@ -135,3 +135,31 @@ def test_page_text_in_elements_with_telling_names():
     assert main_text(page) == "\n\n".join(["Related work", text.strip(), "Social", text.strip()])
     assert main_text(f"<body><div class=promo><p>{text}</p></div><div class=ad>Buy</div>") == text.strip()
     assert main_text(f"<body><div><p>{text}</p></div><div id=comments><p>{text * 3}</p></div>") == text.strip()
+
+
+ASIDES = ("comments-area comment-list user-comments cookie-banner ad-slot newsletter-signup sidebar-widget site-notice site_menu "
+          "wp-comment-section").split()
+
+
+def test_page_text_leaves_out_elements_by_parts_of_their_names():
+    text = "Some words of an article that goes on. " * 4
+    for name in ASIDES:
+        aside = f'<div class="{name}"><p>{"Not a part of it at all. " * 3}</p></div>'
+        assert main_text(f"<body><article><p>{text}</p>{aside}<p>{text}</p></article></body>") == f"{text.strip()}\n\n{text.strip()}", name
+        assert main_text(f"<body><div><h1>Title</h1><p>{text}</p><p>{text}</p></div>{aside}</body>") == f"Title\n\n{text.strip()}\n\n{text.strip()}", name
+    long = f'<div class="comment-list"><p>{text * 9}</p></div>'
+    assert main_text(f"<article><h1>Title</h1><p>{text}</p>{long}</article>") == f"Title\n\n{text.strip()}"
+    for name in ("no-comments", "with-sidebar", "post comments-open"):
+        assert main_text(f'<body><div class="{name}"><h1>Title</h1><p>{text}</p></div>') == f"Title\n\n{text.strip()}", name
+
+
+def test_page_text_of_broken_markup():
+    text = "Some words of an article."
+    for page in ("<p>{}</p><![foo[ x ]]>", "<![if IE]><p>{}</p><![endif]>", "<p>{}</p><!-- never ends <p>x</p>", "<p>{}</p><a href='x", "<p>{}</p></di",
+                 "<p>{}</p><!doctype", "<script><!-- x </script><p>{}</p>"):
+        assert main_text(page.format(text)) == text, page
+    draw = random.Random(1)
+    pieces = ["<", ">", "<!", "<![", "]]>", "<!--", "-->", "<?", "</", "<p>", "</p>", "<div class=", "'", '"', "&", "&#x110000;", "&#0;", "text ", "<script>",
+              "</script>", "<article>", "</article>", "=", "/", "[", "CDATA[", "<table>", "<td>", "<li>", "\x00", "<title>", "<textarea>", "<svg>", "-", "é"]
+    for _ in range(4000):
+        assert isinstance(main_text("".join(draw.choices(pieces, k=draw.randrange(1, 25)))), str)
