@@ -29,7 +29,7 @@ def test_tables_are_read_by_name_also_when_empty(spark, workdir):
     assert (row.raw_genres, row.source_file) == ("{}", "a") and row.ingestion_ts >= before
     stream()
     assert spark.read.parquet(out).count() == 1
-    catalog.fill(spark.table("by_name.genre_lists").limit(0), "genre_lists", "by_name")
+    catalog.fill(raw_lookup(spark, [], "raw_genres"), "genre_lists", "by_name")
     assert spark.table("by_name.genre_lists").count() == 0
 
 
