@@ -192,8 +192,9 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
         pairs = work.save(_likely(pairs, shared, percent), f"{name}-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = labels.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
-        grams = work.save(texts.join(wanted, "key").select("node", "text").mapInArrow(
-            _set_rows(n), "node bigint, grams binary").dropDuplicates(["node"]), f"{name}-grams")
+        # Repeated rows go by the key that they were joined on, before their sets are made.
+        grams = work.save(texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text").mapInArrow(
+            _set_rows(n), "node bigint, grams binary"), f"{name}-grams")
         sides = [grams.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
         links = work.save(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
             _linked(percent), "a bigint, b bigint"), f"{name}-links")
