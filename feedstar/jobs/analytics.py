@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.plans import analytics as A
-from feedstar.plans import models
+from feedstar.plans import models, view_changes
 from feedstar.sources import tables
 
 
@@ -184,3 +184,21 @@ def trend_retention(spark: SparkSession, folder: str) -> DataFrame:
 def locale_release_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per locale, the days between a movie's first listing there and in en_us."""
     return A.locale_release_windows(entries(spark, folder))
+
+
+def movie_views_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the fact table of movie popularity load by load; returns the rows that each load inserted, updated or deleted."""
+    wh = fresh_warehouse(spark, "view_changes")
+    view_changes.refresh(spark, feed(spark, folder), wh)
+    return wh.read(spark, view_changes.CHANGES)
+
+
+def trend_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries, distinct movies and mean popularity by month, locale and genre, with every subtotal."""
+    dim_g, _ = current_dims(spark, folder)
+    return A.trend_cube(entries(spark, folder), dim_g)
+
+
+def feed_value_drift(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Per locale, day and measure, how far the values moved from those of the weeks before."""
+    return A.feed_value_drift(entries(spark, folder), days)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import feed, raw
-from feedstar.plans import build, ingest, models, publish
+from feedstar.plans import build, ingest, models, publish, retract
 from feedstar.plans import load_history as history
 from feedstar.session import scratch_dir
 from feedstar.sources import landing, tables
@@ -91,6 +91,15 @@ def latest_entries_refresh(spark: SparkSession, folder: str, run_ts: str = inges
     return build.entries_of(wh.read(spark, "latest_entries"), touched).select(*models.LATEST_ENTRY_COLUMNS)
 
 
+def retract_load(spark: SparkSession, folder: str, from_ts: str = "2024-12-09 00:00:00", to_ts: str = "2024-12-16 00:00:00") -> DataFrame:
+    """Build all tables in a fresh store, then undo the loads of [from_ts, to_ts); returns rows removed, added and left per table."""
+    store = ingest.RawStore(scratch_dir(spark, "retract"))
+    wh = build.Warehouse(os.path.join(store.root, "models"))
+    ingest.adopt(spark, store, folder)
+    build.star_schema_build(spark, *[store.read(spark, name) for name in ingest.RAW_TABLES], wh)
+    return retract.retract_load(spark, store, wh, from_ts, to_ts)
+
+
 def daily_run(spark: SparkSession, folder: str, run_ts: str = ingest.DEFAULT_RUN_TS) -> DataFrame:
     """Load, build and check in a fresh store; returns the check report."""
     root = scratch_dir(spark, "daily")

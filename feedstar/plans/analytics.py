@@ -13,6 +13,8 @@ never by joining rows with themselves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -388,13 +390,14 @@ def _first_listings(entries: DataFrame) -> DataFrame:
             .agg(F.min("file_ranking_date").alias("first_date")))
 
 
-def movie_views(entries: DataFrame) -> DataFrame:
+def movie_views(entries: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """One row per movie, ranking date and locale: its best feed rank and its greatest popularity and vote values.
 
     Each value is taken by itself over all entries of the movie that day; NULLs count only where there is nothing else.
+    Entries that differ in the columns ``apart`` give rows of their own.
     """
     rank = (F.col("page") - 1) * PAGE_SIZE + F.col("pos") + 1
-    return _not_null(entries, "movie_id", "file_ranking_date", "file_locale").groupBy("movie_id", "file_ranking_date", "file_locale").agg(
+    return _not_null(entries, "movie_id", "file_ranking_date", "file_locale").groupBy("movie_id", "file_ranking_date", "file_locale", *apart).agg(
         F.min(rank).alias("feed_rank"), *[F.max(c).alias(c) for c in ("popularity", "vote_average", "vote_count")])
 
 
@@ -453,3 +456,50 @@ def locale_release_windows(entries: DataFrame, reference_locale: str = "en_us")
     lags = each.groupBy(F.col("list.file_locale").alias("file_locale"), F.date_diff("list.first_date", "reference").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("n_movies"))
     return lags.withColumn("share", F.col("n_movies") / F.sum("n_movies").over(Window.partitionBy("file_locale")))
+
+
+def trend_cube(entries: DataFrame, dim_genres: DataFrame) -> DataFrame:
+    """Entries, distinct movies and mean popularity by month, locale and genre, with every subtotal; NULL stands for all.
+
+    An entry counts once per distinct genre in rows with a genre, and once in the others. Entries are first summed
+    per movie, so the subtotals are made from one row per movie, month, locale and genre.
+    """
+    genre = F.coalesce(distinct_genres(F.col("genre_ids")), F.array().cast("array<bigint>"))
+    each = _not_null(entries, "movie_id", "file_ranking_date", "file_locale").select(
+        F.trunc("file_ranking_date", "month").alias("month"), "file_locale", "movie_id", "popularity",
+        F.explode(F.concat(F.array(F.lit(None).cast("bigint")), genre)).alias("genre_id"))
+    fixed = ["genre_id", "movie_id"]
+    per_movie = each.groupBy("month", "file_locale", *fixed).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("popularity").alias("sum"), F.count("popularity").alias("n_known"))
+    subtotals = per_movie.groupingSets([[*fixed, "month", "file_locale"], [*fixed, "month"], [*fixed, "file_locale"], fixed],
+                                       *fixed, "month", "file_locale").agg(*[F.sum(c).alias(c) for c in ("n", "sum", "n_known")])
+    cells = subtotals.groupBy("month", "file_locale", "genre_id").agg(
+        F.sum("n").alias("n_entries"), F.count(F.lit(1)).alias("n_movies"), F.try_divide(F.sum("sum"), F.sum("n_known")).alias("avg_popularity"))
+    return add_names(cells, dim_genres, "genre_id", "genre_id", "genre_name").select(
+        "month", "file_locale", "genre_id", "genre_name", "n_entries", "n_movies", "avg_popularity")
+
+
+def feed_value_drift(entries: DataFrame, days: int = 28) -> DataFrame:
+    """Per locale and ranking date, how far popularity and votes moved from those of the ``days`` calendar days before.
+
+    The distance is the two-sample Kolmogorov-Smirnov statistic: the greatest difference between the shares of values
+    up to any number. Values are counted first, so a day hands on one row per distinct value. Dates without values, or
+    without any before them, have no row.
+    """
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                       for m in ("popularity", "vote_average", "vote_count")])
+    counts = (_not_null(entries, "file_locale", "file_ranking_date").select("file_locale", "file_ranking_date", F.inline(values))
+              .where("value is not null").groupBy("file_locale", "measure", "file_ranking_date", "value").agg(F.count(F.lit(1)).alias("n")))
+    day = ["file_locale", "measure", "file_ranking_date"]
+    judged = counts.select(*day).distinct()
+    ahead = F.explode(F.sequence("_from", F.date_add("_from", days)))
+    near = counts.withColumnRenamed("file_ranking_date", "_from").select("*", ahead.alias("file_ranking_date")).join(judged, day, "left_semi")
+    today = F.col("_from") == F.col("file_ranking_date")
+    per_value = near.groupBy(*day, "value").agg(F.sum(F.when(today, F.col("n")).otherwise(0)).alias("day"),
+                                                F.sum(F.when(today, 0).otherwise(F.col("n"))).alias("before"))
+    whole, upto = Window.partitionBy(*day), Window.partitionBy(*day).orderBy("value")
+    sums = per_value.select(*day, F.sum("day").over(whole).alias("n_day"), F.sum("before").over(whole).alias("n_before"),
+                            F.sum("day").over(upto).alias("day"), F.sum("before").over(upto).alias("before")).where("n_before > 0")
+    return sums.groupBy(*day, "n_day", "n_before").agg(
+        F.max(F.abs(F.col("day") / F.col("n_day") - F.col("before") / F.col("n_before"))).alias("distance")).select(
+        "file_locale", "file_ranking_date", "measure", "n_day", "n_before", "distance")

@@ -68,7 +68,8 @@ def build_stg_movies(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix:
     incremental.append_increment(spark, raw, wh.path("stg_movies"), transform, partition_by=["load_date"])
 
 
-def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = P.DEFAULT_PREFIX) -> list[str]:
+def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, prefix: str = P.DEFAULT_PREFIX,
+                         change: str | None = None) -> list[str]:
     """Maintain ``latest_entries``: the entries of each file key's latest loaded document, by ranking date.
 
     Only keys loaded since the table's last refresh are resolved again. Their new document always
@@ -76,22 +77,36 @@ def build_latest_entries(spark: SparkSession, raw: DataFrame, wh: Warehouse, pre
     ranking dates of these keys are rewritten. Returns the rewritten dates as partition values; none
     when nothing newer was loaded.
     """
-    path, column = wh.path("latest_entries"), "file_ranking_date"
+    path = wh.path("latest_entries")
     version = tables.current_version(spark, path)
     new_rows = incremental.high_water_filter(raw, version["mark"]) if version and version["mark"] else raw
     newest = incremental.mark_value(new_rows)
     if version and newest is None:
         return []
-    fresh = models.latest_feed_entries(new_rows, prefix)
-    note = newest and newest.isoformat(sep=" ")
     if version is None:
-        tables.overwrite(fresh.hint("rebalance", column), path, [column], mark=note)
-        return list(tables.partitions(spark, path, column))
-    keys = new_rows.where(F.col("source_file").isNotNull()).select("source_file").distinct()
+        fresh = models.latest_feed_entries(new_rows, prefix)
+        tables.overwrite(fresh.hint("rebalance", RANKING_DATE), path, [RANKING_DATE], mark=_mark_note(newest), change=change)
+        return list(tables.partitions(spark, path, RANKING_DATE))
+    return resolve_again(spark, new_rows, new_rows, newest, wh, prefix, change)
+
+
+RANKING_DATE = "file_ranking_date"
+
+
+def _mark_note(mark: dt.datetime | None) -> str | None:
+    return mark and mark.isoformat(sep=" ")
+
+
+def resolve_again(spark: SparkSession, loads: DataFrame, raw: DataFrame, mark: dt.datetime | None, wh: Warehouse,
+                  prefix: str = P.DEFAULT_PREFIX, change: str | None = None) -> list[str]:
+    """Replace the stored latest entries of the file keys of ``loads`` by those that ``raw`` gives; returns the dates rewritten."""
+    keys = loads.where(F.col("source_file").isNotNull()).select("source_file").distinct()
     dates = [r[0] for r in keys.select(P.path_date(F.col("source_file"))).distinct().collect()]
     touched = [str(d) if d else tables.NO_VALUE for d in dates]
+    fresh = models.latest_feed_entries(raw.join(keys, "source_file", "left_semi") if raw is not loads else raw, prefix)
     kept = entries_of(wh.read(spark, "latest_entries"), touched).join(keys, "source_file", "left_anti")
-    tables.replace_partitions(kept.unionByName(fresh.select(*kept.columns)).hint("rebalance", column), path, column, touched.__contains__, mark=note)
+    tables.replace_partitions(kept.unionByName(fresh.select(*kept.columns)).hint("rebalance", RANKING_DATE), wh.path("latest_entries"),
+                              RANKING_DATE, touched.__contains__, mark=_mark_note(mark), change=change)
     return touched
 
 

@@ -71,6 +71,16 @@ class RawStore:
         return load_history.read(spark, self).where(F.col("raw_table") == name).select("source_file", "content_sha")
 
 
+def adopt(spark: SparkSession, store: RawStore, folder: str) -> None:
+    """Copy raw tables that another system loaded into ``store``, by load day and with content hashes."""
+    for name in RAW_TABLES:
+        raw, text = tables.read_raw(spark, folder, name), landing.TEXT_COLUMN[name]
+        sha = landing.content_sha(F.col(text))
+        tables.append(raw.select(text, "source_file", (F.coalesce("content_sha", sha) if "content_sha" in raw.columns else sha).alias("content_sha"),
+                                 "ingestion_ts", F.to_date("ingestion_ts").alias("load_date")).hint("rebalance", "load_date"),
+                      store.appended_path(name), ["load_date"])
+
+
 def run_loads(spark: SparkSession, listing: DataFrame, store: RawStore,
               run_ts: str = DEFAULT_RUN_TS, names: list[str] | None = None) -> DataFrame:
     """Load new or changed landed files into the raw tables (or those named); returns the per-table report.

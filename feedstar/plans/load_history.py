@@ -57,6 +57,12 @@ def refresh(spark: SparkSession, store) -> None:
         tables.append(_summed(rows), store.history_path(), ["raw_table"], taken=now)
 
 
+def restart(spark: SparkSession, store, change: str | None = None) -> None:
+    """Empty the history, so that the next refresh takes in all batches that the tables of ``store`` then have."""
+    if tables.current_version(spark, store.history_path()):
+        tables.overwrite(read(spark, store).limit(0), store.history_path(), ["raw_table"], taken={}, change=change)
+
+
 def read(spark: SparkSession, store) -> DataFrame:
     """One row per file content: its status, first and last load time and number of raw rows."""
     stored = tables.read_table(spark, store.history_path())

@@ -6,6 +6,9 @@ write that stops before its version file leaves the table as it was; its folder
 ignored. Nothing is overwritten, so a table's new content may be computed from its old
 one. The schema is stored too, so a table without rows can be read and streamed.
 
+Several tables can change together: their new versions name one :func:`change`, and count
+only once that change is finished, which is the creation of one small file.
+
 One job writes a table at a time. Two writers at once cannot mix their rows: the second
 one to finish fails. Folders that no version needs any more can be listed with
 :func:`unused_folders` and deleted when no reader still uses them.
@@ -17,7 +20,8 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,7 +33,7 @@ LANDING = "landing_objects"
 
 RAW_TEXT_COLUMN = {RAW_FEED: "raw_movies", RAW_GENRES: "raw_genres", RAW_LANGUAGES: "raw_languages"}
 
-BATCH, VERSIONS = "batch", "_versions"
+BATCH, VERSIONS, CHANGES = "batch", "_versions", "_changes"
 #: The name that Spark gives to a partition without a value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -97,37 +101,79 @@ def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(n[:-5]) for n in _names(spark, os.path.join(path, VERSIONS)) if re.fullmatch(r"\d+\.json", n)]
 
 
-def current_version(spark: SparkSession, path: str, number: int | None = None) -> dict | None:
-    """What the newest version file under ``path`` says, or that of ``number``; None before the first write."""
-    number = number or max(_version_numbers(spark, path), default=None)
-    if not number:
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    """What a small file says; None when it is missing."""
+    p, fs = _jvm_path(spark, path)
+    if not fs.exists(p):
         return None
-    p, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{number:010d}.json"))
     stream = fs.open(p)
     try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    return json.loads(text) | {"number": number}
 
 
-def commit_version(spark: SparkSession, path: str, content: dict, after: dict | None) -> None:
-    """Make ``content`` the current version, the next one after the version ``after`` that it builds on."""
-    number = after["number"] + 1 if after else 1
-    target, fs = _jvm_path(spark, os.path.join(path, VERSIONS, f"{number:010d}.json"))
-    draft, _ = _jvm_path(spark, os.path.join(path, VERSIONS, f".{uuid.uuid4().hex}"))
+def _create_json(spark: SparkSession, path: str, content: dict) -> bool:
+    """Create a small file whole; False when it exists already."""
+    target, fs = _jvm_path(spark, path)
+    draft, _ = _jvm_path(spark, os.path.join(os.path.dirname(path), f".{uuid.uuid4().hex}"))
     out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(content).encode()))
     finally:
         out.close()
-    if fs.exists(target) or not fs.rename(draft, target):
+    return not fs.exists(target) and fs.rename(draft, target)
+
+
+def _version_file(path: str, number: int) -> str:
+    return os.path.join(path, VERSIONS, f"{number:010d}.json")
+
+
+def current_version(spark: SparkSession, path: str, number: int | None = None) -> dict | None:
+    """What the newest finished version file under ``path`` says, or that of ``number``; None before the first write."""
+    for each in [number] if number else sorted(_version_numbers(spark, path), reverse=True):
+        content = _read_json(spark, _version_file(path, each))
+        part_of = content.get("change")
+        if number or not part_of or (_read_json(spark, os.path.join(path, part_of)) or {}).get("finished"):
+            return content | {"number": each}
+    return None
+
+
+def commit_version(spark: SparkSession, path: str, content: dict, after: dict | None) -> None:
+    """Make ``content`` the current version, the next one after the version ``after`` that it builds on.
+
+    Versions in between that belong to an unfinished change are passed over, and that change can't be finished any more.
+    """
+    number = after["number"] + 1 if after else 1
+    while found := _read_json(spark, _version_file(path, number)):
+        if not found.get("change") or _decide(spark, os.path.join(path, found["change"]), False):
+            break
+        number += 1
+    if found or not _create_json(spark, _version_file(path, number), content):
         raise ConcurrentWriteError(f"another job has written version {number} of {path}")
 
 
+def _decide(spark: SparkSession, path: str, finished: bool) -> bool:
+    """Whether the change at ``path`` is finished; the first caller's word holds."""
+    _create_json(spark, path, {"finished": finished})
+    return _read_json(spark, path)["finished"]
+
+
+@contextmanager
+def change(spark: SparkSession, root: str) -> Iterator[str]:
+    """Writes that are given this value as ``change`` take effect together when the block ends, or not at all.
+
+    Until then readers see the versions before, also the block itself. The tables lie on the file system of ``root``.
+    """
+    path = os.path.join(root, CHANGES, f"{uuid.uuid4().hex}.json")
+    yield path
+    if not _decide(spark, path, True):
+        raise ConcurrentWriteError(f"another job has written to a table that the change {path} covers")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished table is at ``path``."""
-    return bool(_version_numbers(spark, path)) or bool({"_SUCCESS", "_spark_metadata"} & set(_names(spark, path)))
+    return current_version(spark, path) is not None or bool({"_SUCCESS", "_spark_metadata"} & set(_names(spark, path)))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, number: int | None = None) -> DataFrame | None:
@@ -157,6 +203,8 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None, version: di
     # Hive-style names carry no types, so the stored schema is the table's only one; any column may be NULL.
     schema = json.loads(re.sub(r'"nullable": ?false', '"nullable": true', df.schema.json()))
     df.write.partitionBy(*partition_by or []).parquet(os.path.join(path, folder))
+    if notes.get("change"):  # relative, so that a folder of tables can be moved
+        notes["change"] = os.path.relpath(notes["change"], path)
     commit_version(df.sparkSession, path, {"schema": schema, "folders": [*kept, folder]} | notes, version)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedstar.plans import analytics as A
 
@@ -284,3 +286,30 @@ def test_movie_views(entries, rows):
 
     want = {k: (min((r[1] - 1) * 20 + r[2] + 1 for r in g), greatest(g, 9), greatest(g, 10), greatest(g, 11)) for k, g in groups.items()}
     assert {tuple(r)[:3]: tuple(r)[3:] for r in A.movie_views(entries).collect()} == want
+
+
+def test_trend_cube(spark, entries, rows):
+    dim = spark.createDataFrame([(1, "Action"), (2, None)], "genre_id long, genre_name string")
+    groups = defaultdict(list)
+    for r in _valid(rows, "movie_id", "file_locale", "file_ranking_date")[0]:
+        for month, locale in itertools.product((r[14].replace(day=1), None), (r[13], None)):
+            for genre in [None, *{g for g in r[12] or [] if g is not None}]:
+                groups[month, locale, genre].append(r)
+    want = {k: ("Action" if k[2] == 1 else None, len(g), len({r[3] for r in g}), pytest.approx(statistics.mean(r[9] for r in g))) for k, g in groups.items()}
+    got = A.trend_cube(entries, dim).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == want and len(got) == len(want)
+    unknown = A.trend_cube(entries.withColumn("popularity", F.lit(None).cast("double")), dim)
+    assert unknown.where("avg_popularity is not null").count() == 0 and unknown.count() == len(want)
+
+
+def test_feed_value_drift(entries, rows):
+    want = {}
+    listed = _valid(rows, "file_locale", "file_ranking_date")[0]
+    for locale, day in {(r[13], r[14]) for r in listed}:
+        for measure, i in (("popularity", 9), ("vote_average", 10), ("vote_count", 11)):
+            now = [r[i] for r in listed if (r[13], r[14]) == (locale, day) and r[i] is not None]
+            old = [r[i] for r in listed if r[13] == locale and 0 < (day - r[14]).days <= 3 and r[i] is not None]
+            if now and old:
+                distance = max(abs(sum(v <= x for v in now) / len(now) - sum(v <= x for v in old) / len(old)) for x in now + old)
+                want[locale, day, measure] = (len(now), len(old), pytest.approx(distance))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in A.feed_value_drift(entries, 3).collect()} == want
