@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.jobs.common import entries, feed, fresh_warehouse, raw
 from feedstar.plans import analytics as A
-from feedstar.plans import models, view_changes
+from feedstar.plans import forecast, models, view_changes
 from feedstar.sources import tables
 
 
@@ -202,3 +202,8 @@ def trend_cube(spark: SparkSession, folder: str) -> DataFrame:
 def feed_value_drift(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
     """Per locale, day and measure, how far the values moved from those of the weeks before."""
     return A.feed_value_drift(entries(spark, folder), days)
+
+
+def trend_forecast(spark: SparkSession, folder: str, test_from: str = "2025-01-01") -> DataFrame:
+    """For each movie listed since ``test_from``, the learned probability that its locale's next list has it too."""
+    return forecast.trend_forecast(entries(spark, folder), test_from)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstar.sources.tables import RAW_TEXT_COLUMN, make_folder
+from feedstar.sources.tables import RAW_FEED, RAW_TEXT_COLUMN, make_folder
 
 _MOVIE = "movie_id bigint, title string, "
 MODEL_COLUMNS = {
@@ -33,19 +33,27 @@ RAW_COLUMNS = {name: f"{text} string, source_file string, ingestion_ts timestamp
 TABLES = RAW_COLUMNS | MODEL_COLUMNS
 
 
-def declare(spark: SparkSession, root: str, database: str = "feedstar") -> None:
-    """Declare every table in ``database``, with its files under ``root``; tables declared before stay as they are."""
+def declare(spark: SparkSession, root: str, database: str = "feedstar", feed_buckets: int = 0) -> None:
+    """Declare every table in ``database``, with its files under ``root``; tables declared before stay as they are.
+
+    With ``feed_buckets``, feed pages are stored in so many buckets by file key. The latest copy of each page is then
+    found without shuffling a document; choose the number so that a bucket of the whole history fits one task.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, columns in TABLES.items():
         make_folder(spark, os.path.join(root, name))  # streams need it even before the first row
         place = os.path.join(root, name).replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.{name} ({columns}) USING parquet LOCATION '{place}'")
+        buckets = f"CLUSTERED BY (source_file) INTO {feed_buckets} BUCKETS" if feed_buckets and name == RAW_FEED else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.{name} ({columns}) USING parquet {buckets} LOCATION '{place}'")
 
 
-def fill(df: DataFrame, name: str, database: str = "feedstar") -> None:
-    """Replace the rows of a declared table; ``df`` must have its columns, in any order and among others."""
-    table = f"`{database}`.{name}"
-    df.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+def fill(df: DataFrame, name: str, database: str = "feedstar", overwrite: bool = True) -> None:
+    """Replace the rows of a declared table, or add to them; ``df`` must have its columns, in any order and among others."""
+    spark, table = df.sparkSession, f"`{database}`.{name}"
+    buckets = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").collect()
+    if buckets:  # one task per bucket, so that each load adds one file to it
+        df = df.repartition(int(buckets[0].data_type), "source_file")
+    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=overwrite)
 
 
 def describe(spark: SparkSession, database: str = "feedstar") -> DataFrame:
