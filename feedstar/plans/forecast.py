@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.plans.analytics import movie_views
+from feedstar.session import scratch_dir
 
 #: Numbers of the locale's last lists in which a movie's listings are counted.
 SPANS = (1, 3, 10)
@@ -47,7 +48,11 @@ def trend_forecast(entries: DataFrame, test_from: str) -> DataFrame:
     While there are no such cases, or all ended alike, everything gets their smoothed share.
     """
     start = F.lit(test_from).cast("date")
-    found = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cases(entries))
+    # Written once, since counting, learning and judging would each resolve the whole feed again.
+    spark, folder = entries.sparkSession, scratch_dir(entries.sparkSession, "forecast-cases")
+    listed = cases(entries)
+    listed.write.parquet(folder)
+    found = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(spark.read.schema(listed.schema).parquet(folder))
     past = found.where(F.col("next_date") < start).select("features", F.col("listed_next").cast("double").alias("label"))
     n, stayed = past.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     judged = found.where(F.col("file_ranking_date") >= start)

@@ -65,3 +65,18 @@ def test_without_past_lists_every_movie_gets_one_share(spark):
     late = [r for r in lists(90) if r[7] >= TEST_FROM]
     assert {p for _, p in forecasts(spark, late).values()} == {0.5}
     assert forecasts(spark, lists(50)) == {}
+
+
+def test_the_feed_is_resolved_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = lists(90)
+    entries = spark.createDataFrame(rows, SCHEMA).coalesce(1).mapInArrow(counted, SCHEMA)
+    assert forecast.trend_forecast(entries, TEST_FROM.isoformat()).count() > 0
+    # The lists' calendar is a second reading of the same entries.
+    assert read.value <= 2 * len(rows)
