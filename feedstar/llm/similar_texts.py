@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.llm.components import connected_components
+from feedstar.llm.components import connected_components, contracted
 from feedstar.llm.storage import Workspace
 from feedstar.llm.words import mix, ngram_hashes, split_words
 
 COUNT_BITS, COUNT_PARTS = 18, 1024
-#: 64-bit words in a set's signature, whose bits tell if an odd number of n-grams fall on them.
-SIGNATURE_WORDS = 8
+#: Prefixes are shuffled in this many parts, one after the other, so that only one part's shuffle files stand at a time.
+SHUFFLES = 4
+#: Bits that mark the texts to be read again.
+MARK_BITS = 1 << 26
 
 
 def text_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,37 +73,59 @@ def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
     return np.log2(np.frombuffer(counts, np.float32) + 1).astype(np.uint8)
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    """One to two bits per n-gram, each telling if an odd number of n-grams fall on it."""
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    return np.packbits((np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
+def least_apart(a: np.ndarray, b: np.ndarray) -> int:
+    """How many n-grams at least stand in only one of two sets, by their signatures: each differing bit needs one."""
+    while len(a) != len(b):  # half of a signature laid over the other half is the next smaller one
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _prefix_rows(n: int, percent: int, weight: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, ids, prefixes, signatures = [], [], [], [np.empty(0, np.int64)]
+            size, ids, prefixes, signatures = [], [], [], []
             for _, grams in text_sets(batch["text"], n):
                 order = (weight[grams >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
                 m = len(grams)
                 length = m - -(-percent * m // 100) + 1 if m else 0
                 prefixes.append(grams[np.argsort(order, kind="stable")[:length]].view(np.int64))
-                bits = np.bincount((grams % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64), minlength=64 * SIGNATURE_WORDS)
-                signatures.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
+                signatures.append(signature(grams).tobytes() if m else None)
                 size.append(m)
                 ids.append(mix(mix(grams + np.uint64(m)).sum(keepdims=True)).view(np.int64)[0] if m else None)
             ends = np.r_[0, np.cumsum([len(x) for x in prefixes])].astype(np.int32)
             grams = pa.array(np.concatenate(prefixes or [np.empty(0, np.int64)]))
-            places = pa.array(np.arange(len(size) + 1, dtype=np.int32) * SIGNATURE_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["key"], pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), grams),
-                 pa.ListArray.from_arrays(places, pa.array(np.concatenate(signatures)))],
-                ["id", "key", "n_shingles", "node", "prefix", "signature"])
+                 pa.array(signatures, pa.binary())], ["id", "key", "n_shingles", "node", "prefix", "signature"])
     return rows
 
 
-def _set_rows(n: int):
+def _marked_rows(marks: np.ndarray):
+    """Rows whose key is among the marked ones, or falls on the same bit as one of them."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [x.tobytes() for _, x in text_sets(batch["text"], n)]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(grams, pa.binary())], ["node", "grams"])
+            at = batch["key"].to_numpy() & (MARK_BITS - 1)
+            yield batch.filter(pa.array((marks[at >> 3] >> (at & 7) & 1).astype(bool)))
     return rows
 
 
+def marked(keys: DataFrame) -> np.ndarray:
+    """One bit per hash value of the keys (8 MB, whatever their number)."""
+    at = F.col("key").bitwiseAND(MARK_BITS - 1) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    marks = np.zeros((MARK_BITS // 32768, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        marks[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return marks.reshape(-1)
+
+
 def may_overlap(a: np.ndarray, b: np.ndarray, least: int, depth: int = 3) -> bool:
     """Suffix filter: whether sorted sets can share ``least`` values, judged by how their halves differ in size."""
     if min(len(a), len(b)) < least:
@@ -114,39 +139,36 @@ def may_overlap(a: np.ndarray, b: np.ndarray, least: int, depth: int = 3) -> boo
             and may_overlap(a[i:], b[j:], least - left, depth - 1))
 
 
-def _linked(percent: int):
+def _close(percent: int):
+    """Pairs that may be linked by their signatures."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_apart(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                     for x, y in zip(batch["signature_a"], batch["signature_b"])]
+            most = (100 - percent) * (batch["n_a"].to_numpy() + batch["n_b"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * np.array(apart, np.int64) <= most))
+    return rows
+
+
+def _linked(n: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch["grams_a"], batch["grams_b"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for (_, x), (_, y) in zip(text_sets(batch["text_a"], n), text_sets(batch["text_b"], n)):
                 least = -(-percent * (len(x) + len(y)) // (100 + percent))
                 keep.append(may_overlap(x, y, least) and len(np.intersect1d(x, y, assume_unique=True)) >= least)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return rows
 
 
-def _likely(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Positional filter over all prefix n-grams that two sets share: those found and all that may follow the last."""
-    a, b = (shared.select(F.col("node").alias(x), "gram", F.col("n").alias(f"n_{x}"), F.col("at").alias(f"at_{x}")) for x in "ab")
-    common = pairs.join(a, "a").join(b, ["b", "gram"]).groupBy("a", "b").agg(
-        F.count("*").alias("found"), *[F.max(c).alias(c) for c in ("n_a", "n_b", "at_a", "at_b")])
-    most = F.col("found") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
-    return common.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
 def _possible(percent: int, a: str, b: str) -> Column:
-    """Length and positional filter for two sets with a common n-gram at known places in their order."""
+    """Length and positional filter: whether two sets can be linked if this is their first common n-gram.
+
+    Every linked pair passes at its first common n-gram, so the others need not let it pass.
+    """
     n_a, n_b, at_a, at_b = (F.col(x) for x in (f"{a}.n", f"{b}.n", f"{a}.at", f"{b}.at"))
-    most = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
     return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-            & ((100 + percent) * most >= percent * (n_a + n_b)))
-
-
-def _close(percent: int, a: str, b: str) -> Column:
-    """Suffix filter on signatures: each differing bit stands for at least one n-gram that only one set has."""
-    differing = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(SIGNATURE_WORDS))
-    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+            & ((100 + percent) * F.least(n_a - at_a, n_b - at_b) >= percent * (n_a + n_b)))
 
 
 def _pairs(joined: DataFrame, a: str, b: str) -> DataFrame:
@@ -171,52 +193,59 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     weight = count_ngrams(texts.select("text"), n)
     sets = work.save(texts.mapInArrow(_prefix_rows(n, percent, weight),
                                       f"id {id_type}, key bigint, n_shingles bigint, node bigint, prefix array<bigint>, "
-                                      "signature array<bigint>"), "sets")
+                                      "signature binary"), "sets")
     same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "size_class")
     # The least altered copy of a group has the fewest rarer n-grams before a shared one, and links to most others.
     leader = F.struct("at", F.xxhash64("node").alias("draw"), "node", "n")
-    shared = work.save(
+    # Of two linked sets, the smaller has their first common n-gram this early.
+    early = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
+
+    def shared_ngrams(part: int) -> DataFrame:
+        """Prefix n-grams of one part of all hash values that stand in several sets."""
+        rows = sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram"))
         # Dealt before the window columns are made, so that only four numbers a row travel.
-        sets.select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "gram")).repartition("gram")
-        .withColumn("size_class", F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n"))
-        .withColumn("leader", F.min(leader).over(alike))
-        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-        .where("low <> high").select("gram", "node", "n", "at", "leader").distinct(), "shared")
+        return (rows.where(F.col("gram").bitwiseAND(SHUFFLES - 1) == part).repartition("gram")
+                .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "early": F.max(early).over(same)})
+                .where("low <> high and early").select("gram", "node", "n", "at").distinct()
+                .withColumn("size_class", F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n"))
+                .withColumn("leader", F.min(leader).over(alike)).drop("size_class"))
 
+    shared = reduce(DataFrame.unionByName, [work.save(shared_ngrams(part), "shared") for part in range(SHUFFLES)])
     labels = work.save(sets.select("id", "key", "n_shingles", "node"), "labels")
-    signatures = work.save(sets.where("node is not null").select("node", "signature").distinct(), "signatures")
+    signatures = work.save(sets.where("node is not null").select("node", F.col("n_shingles").alias("n"), "signature")
+                           .dropDuplicates(["node"]), "signatures")
     work.drop("sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Pairs that are linked. Sets are read again only for pairs that pass the positional filter."""
-        pairs = work.save(_likely(pairs, shared, percent), f"{name}-pairs")
+        """Pairs that are linked. Texts are read again only for pairs whose signatures are close."""
+        sides = [signatures.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}")) for x in "ab"]
+        pairs = work.save(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_close(percent), "a bigint, b bigint"), f"{name}-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = labels.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key"))
-        # Repeated rows go by the key that they were joined on, before their sets are made.
-        grams = work.save(texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text").mapInArrow(
-            _set_rows(n), "node bigint, grams binary"), f"{name}-grams")
-        sides = [grams.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
-        links = work.save(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
-            _linked(percent), "a bigint, b bigint"), f"{name}-links")
-        work.drop(f"{name}-pairs", f"{name}-grams")
+        wanted = work.save(labels.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")), f"{name}-wanted")
+        few = texts.select("key", "text").mapInArrow(_marked_rows(marked(wanted)), "key bigint, text string")
+        found = work.save(few.join(wanted, "key").dropDuplicates(["key"]).select("node", "text"), f"{name}-texts")
+        sides = [found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+        links = work.save(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
+            _linked(n, percent), "a bigint, b bigint"), f"{name}-links")
+        work.drop(f"{name}-pairs", f"{name}-wanted", f"{name}-texts")
         return links
 
     met = work.save(_pairs(shared.select(F.struct("node", "n", "at").alias("x"), "leader")
                            .where("x.node <> leader.node").where(_possible(percent, "x", "leader")), "x", "leader"), "met")
-    links = verified(met, "first")
-    groups = connected_components(links, work)
-    rows = work.save(shared.drop("leader").join(groups, "node", "left").join(signatures, "node")
-                     .withColumn("component", F.coalesce("component", "node")), "rows")
-    work.drop("signatures")
+    # One round leaves few groups in parts; those are joined by the pairs compared next, or at the end.
+    links = contracted(verified(met, "first"), work, "links")
+    groups = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    rows = work.save(shared.drop("leader").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rows")
+    work.drop("shared")
     # Pairs within a group need no comparison, so one side is always outside the n-gram's largest group.
     largest = (rows.groupBy("gram", "component").count().groupBy("gram")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").select("gram", "largest"))
     outside = rows.join(largest, "gram").where("component <> largest")
     apart = outside.alias("x").join(rows.alias("y"), "gram").where(
-        (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y") & _close(percent, "x", "y"))
+        (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y"))
     more = verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti"), "second")
-    work.drop("shared", "rows", "met")
+    work.drop("rows", "met", "signatures")
     groups = connected_components(links.unionByName(more), work)
 
     labels = labels.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("component"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from feedstar.llm.similar_texts import group_similar_texts
+import numpy as np
+
+from feedstar.llm.similar_texts import group_similar_texts, least_apart, signature
+from feedstar.llm.storage import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -73,3 +76,28 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in group_similar_texts(df).collect())
     assert got == [(0, 0, 0), (0, 1, 4), (2, 1, 2), (4, 1, 4), (4, 1, 4)]
     assert group_similar_texts(df.limit(0)).collect() == []
+
+
+def test_signatures_never_part_more_than_the_sets_do():
+    draw = np.random.default_rng(3)
+    for size in (1, 5, 64, 65, 700, 3000):
+        a = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        for kept in (0, size // 2, size):
+            b = np.unique(np.r_[a[:kept], draw.integers(0, 1 << 63, size // 3 + 1, dtype=np.uint64)])
+            assert least_apart(signature(a), signature(b)) <= len(np.setxor1d(a, b))
+
+
+def test_long_texts_that_share_a_passage_are_not_read_again(spark, monkeypatch):
+    rng, compared, save = random.Random(7), [], Workspace.save
+
+    def counted(work, df, name):
+        saved = save(work, df, name)
+        if name.endswith("-pairs"):
+            compared.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", counted)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"u{rng.randrange(10 ** 6)}" for _ in range(1000)]) for _ in range(12)]
+    assert {i: c for i, (_, c) in groups(spark, texts).items()} == {i: i for i in range(12)}
+    assert compared and sum(compared) == 0
