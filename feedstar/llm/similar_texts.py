@@ -2,14 +2,14 @@
 
 A text is the set of its n-grams. Sets are ordered rare-first by a fixed-size
 count of all n-grams, so two sets of the wanted similarity must share an n-gram
-in their short prefixes. Sets join on those n-grams only. Length, positional and
-suffix filters discard most pairs; each remaining pair is verified once, exactly.
+in their short prefixes. Sets join on those n-grams only. Length and positional
+filters and signatures discard most pairs; for the rest the texts are read again
+and compared exactly.
 
 Equal sets are one node. Links are found in two steps, so that a large group of
 alike texts costs in proportion to its size: each set first meets one leader per
 shared n-gram and size class, which joins most groups. Then every pair that shares an n-gram but
-is not yet in one group is compared, so no link between groups is lost. Small
-signatures rule out most of these pairs before they leave the join.
+is not yet in one group is compared, so no link between groups is lost.
 """
 
 from __future__ import annotations
