@@ -9,7 +9,8 @@ and compared exactly.
 Equal sets are one node. Links are found in two steps, so that a large group of
 alike texts costs in proportion to its size: each set first meets one leader per
 shared n-gram and size class, which joins most groups. Then every pair that shares an n-gram but
-is not yet in one group is compared, so no link between groups is lost.
+is not yet in one group is compared, so no link between groups is lost. Such a pair
+meets at about one n-gram, however many it shares, and only if its sketches are close.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.llm.components import connected_components, contracted
+from feedstar.llm.components import connected_components
 from feedstar.llm.storage import Workspace
 from feedstar.llm.words import mix, ngram_hashes, split_words
 
@@ -33,6 +34,10 @@ COUNT_BITS, COUNT_PARTS = 18, 1024
 SHUFFLES = 4
 #: Bits that mark the texts to be read again.
 MARK_BITS = 1 << 26
+#: Bits of the shortest signature. Longer ones are laid over each other to this length for a set's sketch.
+SKETCH_BITS = 1024
+#: How many earlier n-grams are looked at to tell that two sets have met before.
+BEFORE = 8
 
 
 def text_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -75,10 +80,15 @@ def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
 
 def signature(grams: np.ndarray) -> np.ndarray:
     """One to two bits per n-gram, each telling if an odd number of n-grams fall on it."""
-    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    bits = max(SKETCH_BITS, 1 << (len(grams) - 1).bit_length())
     return np.packbits((np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """The signature's length of SKETCH_BITS, as 64-bit numbers that Spark can compare while it joins."""
+    return np.bitwise_xor.reduce(signature.reshape(-1, SKETCH_BITS // 8)).view(np.int64)
+
+
 def least_apart(a: np.ndarray, b: np.ndarray) -> int:
     """How many n-grams at least stand in only one of two sets, by their signatures: each differing bit needs one."""
     while len(a) != len(b):  # half of a signature laid over the other half is the next smaller one
@@ -90,20 +100,23 @@ def least_apart(a: np.ndarray, b: np.ndarray) -> int:
 def _prefix_rows(n: int, percent: int, weight: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, ids, prefixes, signatures = [], [], [], []
+            size, ids, prefixes, signatures, sketches = [], [], [], [], []
             for _, grams in text_sets(batch["text"], n):
                 order = (weight[grams >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
                 m = len(grams)
                 length = m - -(-percent * m // 100) + 1 if m else 0
                 prefixes.append(grams[np.argsort(order, kind="stable")[:length]].view(np.int64))
-                signatures.append(signature(grams).tobytes() if m else None)
+                bits = signature(grams)
+                signatures.append(bits.tobytes() if m else None)
+                sketches.append(sketch(bits))
                 size.append(m)
                 ids.append(mix(mix(grams + np.uint64(m)).sum(keepdims=True)).view(np.int64)[0] if m else None)
             ends = np.r_[0, np.cumsum([len(x) for x in prefixes])].astype(np.int32)
             grams = pa.array(np.concatenate(prefixes or [np.empty(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["key"], pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), grams),
-                 pa.array(signatures, pa.binary())], ["id", "key", "n_shingles", "node", "prefix", "signature"])
+                 pa.array(signatures, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "key", "n_shingles", "node", "prefix", "signature", "sketch"])
     return rows
 
 
@@ -171,6 +184,29 @@ def _possible(percent: int, a: str, b: str) -> Column:
             & ((100 + percent) * F.least(n_a - at_a, n_b - at_b) >= percent * (n_a + n_b)))
 
 
+def _sketches_close(percent: int, a: str, b: str) -> Column:
+    """Whether two sets can be linked by their sketches: each differing bit needs an n-gram that only one of them has."""
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)])
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def first_meetings(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The n-grams at which sets of different components can meet first, from rows (gram, node, n, at, component).
+
+    Of n-grams that stand in the same sets, as those of a repeated passage do, only the first
+    can be the first common one of any two sets. ``before`` holds the n-grams left that precede
+    a row's own in its set: sets that share one of them have met there.
+    """
+    sets = (F.bit_xor(F.xxhash64("node")).alias("sets"), F.min(F.struct("node", "at")).alias("least"))
+    grams = (rows.groupBy("gram", "component").agg(F.count("*").alias("count"), *sets).groupBy("gram")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("count"), F.count("*").alias("groups"),
+                  F.bit_xor("sets").alias("sets"), F.min("least").alias("least")).where("groups > 1"))
+    first = (grams.groupBy("sets", "count", "least.node").agg(F.min_by(F.struct("gram", "largest"), "least.at").alias("first"))
+             .select("first.gram", "first.largest"))
+    earlier = Window.partitionBy("node").orderBy("at").rowsBetween(-BEFORE, -1)
+    return rows.join(first, "gram").withColumn("before", F.collect_list("gram").over(earlier)).join(sketches, "node")
+
+
 def _pairs(joined: DataFrame, a: str, b: str) -> DataFrame:
     a, b = F.col(f"{a}.node"), F.col(f"{b}.node")
     return joined.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
@@ -193,7 +229,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
     weight = count_ngrams(texts.select("text"), n)
     sets = work.save(texts.mapInArrow(_prefix_rows(n, percent, weight),
                                       f"id {id_type}, key bigint, n_shingles bigint, node bigint, prefix array<bigint>, "
-                                      "signature binary"), "sets")
+                                      "signature binary, sketch array<bigint>"), "sets")
     same, alike = Window.partitionBy("gram"), Window.partitionBy("gram", "size_class")
     # The least altered copy of a group has the fewest rarer n-grams before a shared one, and links to most others.
     leader = F.struct("at", F.xxhash64("node").alias("draw"), "node", "n")
@@ -212,7 +248,7 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
 
     shared = reduce(DataFrame.unionByName, [work.save(shared_ngrams(part), "shared") for part in range(SHUFFLES)])
     labels = work.save(sets.select("id", "key", "n_shingles", "node"), "labels")
-    signatures = work.save(sets.where("node is not null").select("node", F.col("n_shingles").alias("n"), "signature")
+    signatures = work.save(sets.where("node is not null").select("node", F.col("n_shingles").alias("n"), "signature", "sketch")
                            .dropDuplicates(["node"]), "signatures")
     work.drop("sets")
 
@@ -232,21 +268,18 @@ def group_similar_texts(documents: DataFrame, text: str = "text", id: str = "doc
 
     met = work.save(_pairs(shared.select(F.struct("node", "n", "at").alias("x"), "leader")
                            .where("x.node <> leader.node").where(_possible(percent, "x", "leader")), "x", "leader"), "met")
-    # One round leaves few groups in parts; those are joined by the pairs compared next, or at the end.
-    links = contracted(verified(met, "first"), work, "links")
-    groups = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    groups = connected_components(verified(met, "first"), work)
     rows = work.save(shared.drop("leader").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rows")
     work.drop("shared")
+    meetings = work.save(first_meetings(rows, signatures.select("node", "sketch")), "meetings")
+    work.drop("rows")
     # Pairs within a group need no comparison, so one side is always outside the n-gram's largest group.
-    largest = (rows.groupBy("gram", "component").count().groupBy("gram")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1").select("gram", "largest"))
-    outside = rows.join(largest, "gram").where("component <> largest")
-    apart = outside.alias("x").join(rows.alias("y"), "gram").where(
-        (F.col("x.component") != F.col("y.component")) & _possible(percent, "x", "y"))
+    apart = meetings.where("component <> largest").alias("x").join(meetings.alias("y"), "gram").where(
+        (F.col("x.component") != F.col("y.component")) & (F.expr("y.component = y.largest") | (F.col("x.node") < F.col("y.node")))
+        & _possible(percent, "x", "y") & _sketches_close(percent, "x", "y") & ~F.arrays_overlap("x.before", "y.before"))
     more = verified(_pairs(apart, "x", "y").join(met, ["a", "b"], "left_anti"), "second")
-    work.drop("rows", "met", "signatures")
-    groups = connected_components(links.unionByName(more), work)
+    work.drop("meetings", "met", "signatures")
+    groups = connected_components(groups.toDF("a", "b").unionByName(more), work)
 
     labels = labels.join(groups, "node", "left").select("id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = labels.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))

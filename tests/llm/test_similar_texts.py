@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from feedstar.llm import similar_texts
 from feedstar.llm.similar_texts import group_similar_texts, least_apart, signature
 from feedstar.llm.storage import Workspace
 
@@ -101,3 +102,21 @@ def test_long_texts_that_share_a_passage_are_not_read_again(spark, monkeypatch):
     texts = [" ".join(passage + [f"u{rng.randrange(10 ** 6)}" for _ in range(1000)]) for _ in range(12)]
     assert {i: c for i, (_, c) in groups(spark, texts).items()} == {i: i for i in range(12)}
     assert compared and sum(compared) == 0
+
+
+def test_alike_texts_without_links_are_hardly_paired(spark, monkeypatch):
+    paired, pairs = [], similar_texts._pairs
+
+    def counted(joined, a, b):
+        paired.append(joined.count())
+        return pairs(joined, a, b)
+
+    monkeypatch.setattr(similar_texts, "_pairs", counted)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(40):  # each differs from the base in four places of its own, so any two are just too far apart
+        words = list(base)
+        for k in range(4):
+            words[5 + i + 48 * k] = f"u{i}x{k}"
+        texts.append(" ".join(words))
+    assert groups(spark, texts) == brute_force(texts)
+    assert len(paired) == 2 and paired[1] <= 2 * len(texts)
