@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.llm.components import connected_components
-from feedstar.llm.storage import Workspace
+from feedstar.llm.storage import Workspace, sparing
 from feedstar.llm.words import mix, ngram_hashes, split_words
 
 COUNT_BITS, COUNT_PARTS = 18, 1024
@@ -73,7 +73,8 @@ def _added(group: pd.DataFrame) -> pd.DataFrame:
 def count_ngrams(texts: DataFrame, n: int) -> np.ndarray:
     """Order of magnitude of each hash bucket's n-gram count over all texts (1 MB, whatever the input)."""
     schema = "part int, counts binary"
-    rows = texts.mapInArrow(_count_rows(n), schema).groupBy("part").applyInPandas(_added, schema).collect()
+    with sparing(texts.sparkSession):
+        rows = texts.mapInArrow(_count_rows(n), schema).groupBy("part").applyInPandas(_added, schema).collect()
     counts = b"".join(bytes(r.counts) for r in sorted(rows))
     return np.log2(np.frombuffer(counts, np.float32) + 1).astype(np.uint8)
 
